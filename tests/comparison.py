@@ -1,13 +1,13 @@
 """Compare Spark results with DuckDB's, and build small folders of input tables."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,12 @@ def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
 
 
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string") -> list:
+    """A column function's result for each value, in order."""
+    rows = spark.createDataFrame(pa.table({"value": list(values)}), f"value {kind}")
+    return [row[0] for row in rows.select(function(rows.value)).collect()]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:

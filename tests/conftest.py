@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING
 
 
@@ -28,6 +29,22 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["given", "odd"])
+def any_dir(request) -> str:
+    """The given tables, and the odd ones under the plans of large inputs."""
+    if request.param == "given":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("odd_dir")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -44,7 +61,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the plans of large ones: shuffled joins and several partitions per shuffle."""
+    """Make small inputs take the plans of large ones: nothing broadcast by size, no partitions merged."""
+    configure(BROADCAST_LIMIT_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

@@ -12,10 +12,13 @@ from versemill.functions import arrays
 from versemill.functions.porter2 import stem
 from versemill.runtime import arrow_call
 
+# Read alike by Java and by Arrow, whose \s lacks the vertical tab.
+_PUNCTUATION = r"[^\w\s\x0b]+"
+
 
 def strip_punctuation(text: Column | str) -> Column:
     """Trim spaces, then keep only ASCII letters, digits, underscores and ASCII white space."""
-    return F.regexp_replace(F.trim(text), r"[^\w\s]+", "")
+    return F.regexp_replace(F.trim(text), _PUNCTUATION, "")
 
 
 def cleanse_text(text: Column | str) -> Column:
@@ -53,7 +56,7 @@ def stem_tokens(tokens: Column | str) -> Column:
 def text_stems(text: Column | str, stop_words: Collection[str]) -> Column:
     """Cleanse, tokenize, drop stop words and stem, in one step.
 
-    Equals the four functions in a row, but is about twice as fast: each text crosses to the worker as
+    Equals the four functions in a row, but is over twice as fast: each text crosses to the worker as
     one string, and only the distinct words of a batch are looked up and stemmed.
     """
     dropped = frozenset(stop_words)
@@ -61,7 +64,7 @@ def text_stems(text: Column | str, stop_words: Collection[str]) -> Column:
     def stems(texts: pa.Array) -> pa.Array:
         return _stem_lists(*split_words(texts), texts.is_null(), dropped)
 
-    return arrow_call(stems, "array<string>", strip_punctuation(text))
+    return arrow_call(stems, "array<string>", text)
 
 
 def word_stems(text: Column | str, stop_words: Collection[str]) -> Column:
@@ -70,9 +73,10 @@ def word_stems(text: Column | str, stop_words: Collection[str]) -> Column:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Inside a task, the tokens of a batch of ``strip_punctuation`` results, and each text's offsets."""
-    trimmed = pc.ascii_rtrim_whitespace(pc.ascii_lower(texts))
-    is_blank = pc.and_(pc.equal(trimmed, ""), pc.not_equal(texts, ""))
+    """``tokenize(cleanse_text(...))`` inside a task: all tokens of a batch, and each text's offsets."""
+    cleansed = pc.ascii_lower(pc.replace_substring_regex(pc.ascii_trim(texts, " "), _PUNCTUATION, ""))
+    trimmed = pc.ascii_rtrim_whitespace(cleansed)
+    is_blank = pc.and_(pc.equal(trimmed, ""), pc.not_equal(cleansed, ""))
     return arrays.flatten(pc.ascii_split_whitespace(pc.if_else(is_blank, None, trimmed)))
 
 

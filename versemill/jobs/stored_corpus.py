@@ -38,6 +38,8 @@ class GrowingCorpus:
 
     def append(self, collected: DataFrame, batch: str) -> None:
         """Clean a batch against itself and the earlier ones. Of those, only digests and titles are read."""
+        if self._table.has(batch):
+            return
         stored = self._table.read()
         taken_texts = stored.select("taken_text").dropna()
         taken_titles = stored.where(F.col("source") == "new").select(F.col("track_name").alias("taken_title"))

@@ -17,10 +17,9 @@ from versemill.operators.embedding import WordVectors
 # Takes songs, their word lists and the columns to keep; adds ``prediction`` and a ``probability`` per label.
 Scorer = Callable[[DataFrame, Column, Sequence[str]], DataFrame]
 
-# Every iteration of a fit is a Spark job, and tasks smaller than this cost more to start than to run.
-_MIN_ROWS_PER_TASK = 8_000
-# Stands in for the infinite intercept that MLlib gives the only class of a one-class corpus.
-_CERTAIN_INTERCEPT = 50.0
+# Smaller tasks cost more to start than to run; larger ones cache over 200 MB of 500-dimensional vectors.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 50_000
+_ABSENT_MARGIN = 50.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,9 +43,8 @@ class LinearClassifier:
             return odds / odds.sum(1, keepdims=True)
 
         def score(songs: DataFrame, words: Column, keep: Sequence[str]) -> DataFrame:
-            probability = F.col("features")
-            scored = class_scores.embed(songs, words, keep, softmax)
-            return scored.select(*keep, likeliest_label(probability).alias("prediction"), probability.alias("probability"))
+            scored = class_scores.embed(songs, words, keep, softmax).withColumnRenamed("features", "probability")
+            return scored.select(*keep, likeliest_label(F.col("probability")).alias("prediction"), "probability")
 
         return score
 
@@ -64,15 +62,14 @@ class MLlibClassifier:
         def score(songs: DataFrame, words: Column, keep: Sequence[str]) -> DataFrame:
             scored = self.model.transform(with_ml_vectors(vectors.embed(songs, words, keep)))
             prediction = F.lit(list(self.labels))[F.col("prediction").cast("int")]
-            probability = self._by_label(vector_to_array(F.col("probability"))) if "probability" in scored.columns else None
-            return scored.select(
-                *keep, prediction.alias("prediction"), F.lit(probability).cast("array<double>").alias("probability")
-            )
+            has_probability = "probability" in scored.columns
+            probability = self._by_label(F.col("probability")) if has_probability else F.lit(None).cast("array<double>")
+            return scored.select(*keep, prediction.alias("prediction"), probability.alias("probability"))
 
         return score
 
     def _by_label(self, by_class: Column) -> Column:
-        entries = {label: by_class[index] for index, label in enumerate(self.labels)}
+        entries = {label: vector_to_array(by_class)[index] for index, label in enumerate(self.labels)}
         return F.array(*(entries.get(label, F.lit(0.0)) for label in range(max(self.labels) + 1)))
 
 
@@ -89,22 +86,28 @@ def with_ml_vectors(embedded: DataFrame) -> DataFrame:
     return embedded.withColumn("features", array_to_vector(F.col("features")))
 
 
-def for_iteration(examples: DataFrame, count: int) -> DataFrame:
-    """Join the partitions of ``count`` cached rows if they are too small to be worth a task per iteration."""
-    return examples.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK))
+def for_iteration(embedded: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` rows into even partitions, because every iteration of a fit waits for the largest."""
+    cores = embedded.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
+    return embedded.repartition(max(tasks, 1))
 
 
-def fit_classifier(examples: DataFrame, estimator: Estimator) -> Classifier:
-    """Fit an MLlib estimator with default column names on cached ``label`` and ML-vector ``features``."""
-    songs_per_label = dict(examples.groupBy("label").count().collect())
-    if not songs_per_label:
-        raise ValueError("there are no songs with lyrics to train on")
-    examples = for_iteration(examples, sum(songs_per_label.values()))
+def fit_classifier(examples: DataFrame, labels: Sequence[int], estimator: Estimator) -> Classifier:
+    """Fit an MLlib estimator with default column names on ML-vector ``features`` and the ``labels`` that occur."""
     if isinstance(estimator, LogisticRegression):
         fitted = estimator.fit(examples, {estimator.family: "multinomial"})
-        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=_CERTAIN_INTERCEPT)
-        return LinearClassifier(intercepts, np.ascontiguousarray(fitted.coefficientMatrix.toArray()))
+        return _rule_out_absent(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray(), list(labels))
     # Some estimators, such as naive Bayes, predict a class's position, so the classes must have no gaps.
-    labels = sorted(songs_per_label)
-    gapless = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
+    gapless = examples.withColumn("label", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
     return MLlibClassifier(PipelineModel([estimator.fit(gapless)]), tuple(labels))
+
+
+def _rule_out_absent(intercepts: np.ndarray, coefficients: np.ndarray, present: list[int]) -> LinearClassifier:
+    """Score each label without training songs far below the mean of the others, so that it can never win."""
+    # MLlib gives the only class of a one-class corpus an infinite intercept.
+    weights = np.column_stack([np.nan_to_num(intercepts, posinf=0), coefficients])
+    absent = np.setdiff1d(np.arange(len(weights)), present)
+    weights[absent] = weights[present].mean(0)
+    weights[absent, 0] -= _ABSENT_MARGIN
+    return LinearClassifier(weights[:, 0].copy(), weights[:, 1:].copy())

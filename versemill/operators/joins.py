@@ -32,8 +32,8 @@ def salted_lookup(
     row_hash = F.xxhash64(*row_id)
     has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
 
-    dealt = rows.select("*", key_hash).join(hot, "_key", "left")
-    dealt = dealt.select(*rows.columns, F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, salts)).alias("_salt"))
+    salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, salts))
+    dealt = rows.select("*", key_hash).join(hot, "_key", "left").select(*rows.columns, salt.alias("_salt"))
     copied = table.select("*", key_hash).join(hot, "_key", "left")
     copied = copied.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

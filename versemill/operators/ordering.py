@@ -1,8 +1,8 @@
 """First rows, top rows, row numbers and running totals that hold up when one group is huge."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from versemill.runtime import materialize
@@ -26,7 +26,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Order, *totals: Colum
     return _keep_one(F.max_by, rows, keys, order, totals)
 
 
-def _keep_one(choose, rows: DataFrame, keys: Sequence[str], order: Order, totals: Sequence[Column]) -> DataFrame:
+def _keep_one(
+    choose: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Order, totals: Sequence[Column]
+) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     groups = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"), *totals)
     computed = groups.drop("_row").columns
@@ -64,7 +66,7 @@ def number_runs(rows: DataFrame, name: str, *run: Column) -> DataFrame:
     runs = marked.groupBy("_run").agg(F.count("*").alias("_rows"), F.min("_position").alias("_start"))
     # One row per partition or file: no more than Spark already tracks to schedule the scan.
     shifts = runs.select("_run", (_sum_before("_rows", Window.orderBy("_run")) - F.col("_start")).alias("_shift"))
-    numbered = marked.join(F.broadcast(shifts), "_run")
+    numbered = marked.join(F.broadcast(materialize(shifts)), "_run")
     return numbered.select((F.col("_position") + F.col("_shift")).alias(name), *rows.columns)
 
 
@@ -88,5 +90,5 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column],
     return ranged.join(offsets, [*keys, "_range"]).withColumns(running).drop("_range")
 
 
-def _sum_before(amount: str, ordered) -> Column:
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
     return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)

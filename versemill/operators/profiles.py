@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versemill.functions.cleaning import name_key
@@ -32,8 +32,7 @@ def corpus_profile(songs: DataFrame, genres: Genres) -> DataFrame:
         F.count_if(F.isnull("chars")).alias("without_lyrics"),
         F.avg("chars").alias("mean_chars"),
     )
-    # The window sees one row per genre and decade, and the largest of them is the overall total.
-    share = F.col("songs") / F.max("songs").over(Window.partitionBy())
+    share = F.col("songs") / songs.agg(F.count("*")).scalar()
     return groups.fillna(ALL, ["genre", "decade"]).withColumn("share", share)
 
 

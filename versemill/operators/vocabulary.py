@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from versemill.functions import arrays
 from versemill.functions.cleaning import text_status
 from versemill.functions.porter2 import stem
-from versemill.functions.tokens import split_words, strip_punctuation, word_stems
+from versemill.functions.tokens import split_words, word_stems
 from versemill.operators.embedding import WordTable
 from versemill.operators.model import Preparation
 from versemill.operators.ordering import running_totals, top_per_group
@@ -37,12 +37,11 @@ def stem_counts(songs: DataFrame, stop_words: Collection[str], group: Column) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["group"].unique():
-                counts = _count_stems(batch["text"].filter(pc.equal(batch["group"], name)), dropped)
+                counts = _count_stems(batch["lyrics"].filter(pc.equal(batch["group"], name)), dropped)
                 yield from counts.add_column(0, "group", pa.repeat(name, len(counts))).to_batches()
 
     ship_package(songs.sparkSession)
-    texts = songs.select(group.alias("group"), strip_punctuation("lyrics").alias("text"))
-    return texts.mapInArrow(
+    return songs.select(group.alias("group"), "lyrics").mapInArrow(
         count, "group string, stem string, occurrences bigint, songs bigint, forms array<string>, batch_total bigint"
     )
 
@@ -78,20 +77,21 @@ def vocabulary_counts(songs: DataFrame, stop_words: Collection[str]) -> DataFram
     per_stem = per_form.groupBy("stem").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("songs").alias("songs"), F.count("*").alias("word_forms")
     )
-    ranked = running_totals(per_stem, [F.desc("occurrences"), "stem"], {"place": F.lit(1), "covered": F.col("occurrences")})
-    return ranked.select(*per_stem.columns, "place", (F.col("covered") / F.col("covered_overall")).alias("running_share"))
+    ranked = running_totals(per_stem, _commonest_first(), {"place": F.lit(1), "covered": F.col("occurrences")})
+    running_share = (F.col("covered") / F.col("covered_overall")).alias("running_share")
+    return ranked.select(*per_stem.columns, "place", running_share)
 
 
 def top_stems_by_genre(songs: DataFrame, preparation: Preparation, count: int = 20) -> DataFrame:
     """Each genre's commonest stems. ``lift`` is a stem's share of the genre over its share of the corpus."""
     counts = _sum_occurrences(_genre_stem_counts(songs, preparation), "occurrences", "genre", "stem")
-    in_corpus = F.sum("occurrences").over(Window.partitionBy("stem"))
-    leaders = top_per_group(counts.withColumn("in_corpus", in_corpus), ["genre"], [F.desc("occurrences"), "stem"], count)
+    with_corpus_counts = counts.withColumn("in_corpus", F.sum("occurrences").over(Window.partitionBy("stem")))
+    leaders = top_per_group(with_corpus_counts, ["genre"], _commonest_first(), count)
+    # One row per listed genre, so it is safe to window as a whole and to broadcast.
     totals = _sum_occurrences(counts, "total", "genre")
-    totals = totals.withColumn("genre_share", F.col("total") / F.sum("total").over(Window.partitionBy()))
-    lift = F.col("occurrences") / F.col("in_corpus") / F.col("genre_share")
-    # The totals have one row per listed genre.
-    return leaders.join(F.broadcast(totals), "genre").select("genre", "place", "stem", "occurrences", lift.alias("lift"))
+    shares = F.broadcast(totals.withColumn("genre_share", F.col("total") / F.sum("total").over(Window.partitionBy())))
+    lift = (F.col("occurrences") / F.col("in_corpus") / F.col("genre_share")).alias("lift")
+    return leaders.join(shares, "genre").select("genre", "place", "stem", "occurrences", lift)
 
 
 def frequent_stems(
@@ -159,6 +159,10 @@ def _find_unknown(word_lists: pa.Array, vocabulary: pa.Table) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(np.diff(offsets), pa.int32()), unknown], ["stems", "unknown"])
 
 
+def _commonest_first() -> list[Column]:
+    return [F.desc("occurrences"), F.asc("stem")]
+
+
 def _genre_stem_counts(songs: DataFrame, preparation: Preparation) -> DataFrame:
     genre = preparation.genres.listed(F.col("genre"))
     return stem_counts(songs, preparation.stop_words, genre).withColumnRenamed("group", "genre")

@@ -9,7 +9,7 @@ from versemill.operators import scoring
 from versemill.runtime import new_work_folder
 from versemill.sources.models import load_model
 from versemill.sources.quarantine import write_outcomes
-from versemill.sources.tables import read_table, read_texts
+from versemill.sources.tables import read_table, read_texts, table_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def prediction_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy on the whole base corpus."""
-    return evaluate_model(spark, read_table(spark, data_dir, "base_songs"), model=data_dir)
+    return evaluate_model(spark, table_path(data_dir, "base_songs"), model=data_dir)
 
 
 def label_unknown_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -14,12 +17,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def list_names(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names in a folder; a file gives its own name, and a missing location none."""
-    file_system, path = _locate(spark, location)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def find(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, in descending order. Each is fetched only when it is asked for."""
+    file_system, path = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(path) or []):
+        yield status.getPath().getName()
 
 
 def create(spark: SparkSession, location: str, content: bytes = b"") -> None:

@@ -56,10 +56,11 @@ def load_model(spark: SparkSession, location: GenreModel | str) -> GenreModel:
         return location
     newest = WriteLog(spark, location).latest()
     folder = newest.folder if newest else location
-    has_description = files.list_names(spark, f"{folder}/{_DESCRIPTION}")
+    has_description = any(files.find(spark, f"{folder}/{_DESCRIPTION}"))
     description = json.loads(files.read_bytes(spark, f"{folder}/{_DESCRIPTION}")) if has_description else {}
     if "classifier_labels" in description:
-        classifier = MLlibClassifier(PipelineModel.load(f"{folder}/classifier"), tuple(description["classifier_labels"]))
+        labels = tuple(description["classifier_labels"])
+        classifier = MLlibClassifier(PipelineModel.load(f"{folder}/classifier"), labels)
         vectors = load_vectors(spark, folder)
     else:
         weights = sorted(read_dictionary(spark, folder, "model_weights"), key=lambda row: row.label)

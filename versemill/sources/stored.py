@@ -33,17 +33,16 @@ class WriteLog:
     spark: SparkSession
     folder: str
 
-    def finished(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        writes = []
-        for name in files.list_names(self.spark, f"{self.folder}/_complete"):
-            number, kind, _, batch = name.split("-", 3)
-            writes.append(Write(int(number), kind == "snapshot", batch, f"{self.folder}/{name}"))
-        return writes
-
-    def latest(self) -> Write | None:
-        """The newest finished write; none for a missing, empty or half-written folder."""
-        return max(self.finished(), default=None)
+    def finished(self, batch: str | None = None) -> Iterator[Write]:
+        """All finished writes, or those of one batch, newest first."""
+        for name in files.find(self.spark, f"{self.folder}/_complete/*-{batch or '*'}"):
+            number, kind, _, its_batch = name.split("-", 3)
+            if batch in (None, its_batch):
+                yield Write(int(number), kind == "snapshot", its_batch, f"{self.folder}/{name}")
+
+    def latest(self, batch: str | None = None) -> Write | None:
+        """The newest such write; none for a missing, empty or half-written folder."""
+        return next(self.finished(batch), None)
 
     @contextmanager
     def writing(self, batch: str, is_snapshot: bool = True) -> Iterator[str]:
@@ -51,7 +50,8 @@ class WriteLog:
         if quote(batch, safe="") != batch:
             raise ValueError(f"batch name {batch!r} is not usable in a file name")
         kind = "snapshot" if is_snapshot else "delta"
-        name = f"{len(self.finished()) + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}-{batch}"
+        number = previous.number + 1 if (previous := self.latest()) else 1
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{batch}"
         yield f"{self.folder}/{name}"
         files.create(self.spark, f"{self.folder}/_complete/{name}")
 
@@ -78,11 +78,15 @@ class StoredTable:
 
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
-        return [write.batch for write in self._log.finished()]
+        return [write.batch for write in self._log.finished()][::-1]
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name is complete."""
+        return self._log.latest(batch) is not None
 
     def add(self, rows: DataFrame, batch: str) -> bool:
         """Store a batch, unless one of that name is complete already. Returns whether it was stored."""
-        if batch in self.batches():
+        if self.has(batch):
             return False
         rewrite = self._combine is not None and len(self._parts()) >= self._max_parts
         if rewrite:
@@ -100,6 +104,9 @@ class StoredTable:
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def _parts(self) -> list[str]:
-        writes = self._log.finished()
-        last_snapshot = max((write.number for write in writes if write.is_snapshot), default=0)
-        return [write.folder for write in writes if write.number >= last_snapshot]
+        parts = []
+        for write in self._log.finished():
+            parts.append(write.folder)
+            if write.is_snapshot:
+                break
+        return parts

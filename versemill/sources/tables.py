@@ -55,11 +55,15 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 1 << 40) -> DataFrame:
-    """Read a table's files as they arrive, with its declared schema; a backlog is cut into batches."""
+def open_stream(spark: SparkSession, location: str, name: str, max_batch_bytes: int = 1 << 40) -> DataFrame:
+    """Read Parquet files as they arrive, with the declared schema of table ``name``; a backlog is cut into batches."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(location)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream one table of a folder of tables."""
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    pattern = table_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return open_stream(spark, table_path(folder, f"{{{name}}}"), name)
 
 
 def read_dictionary(spark: SparkSession, folder: str, name: str) -> list[Row]:

@@ -62,7 +62,7 @@ class StreamingJob(ABC):
         return self.result()
 
     def _deliver(self, rows: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.table.batches():
+        if self.table.has(str(batch_id)):
             # The output exists, but Spark commits the batch's state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:

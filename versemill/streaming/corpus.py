@@ -13,7 +13,7 @@ from versemill.operators.lyrics import SONG_KEY, provider_texts, with_song_key
 from versemill.operators.ordering import keep_first
 from versemill.operators.rejects import split_rejects
 from versemill.operators.tracks import LISTING_ORDER, check_entries
-from versemill.runtime import cached
+from versemill.runtime import cached, materialize
 from versemill.sources.stored import StoredTable
 from versemill.streaming.base import StreamingJob, first_deliveries
 
@@ -43,17 +43,15 @@ class ListedSongs(QuarantiningJob):
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
         super().__init__(spark, folder)
-        self._lookup = lookup
+        self._texts = materialize(provider_texts(lookup).dropna(subset=["lyrics"]))
 
     def select(self, stream: DataFrame) -> DataFrame:
         return check_entries(stream)
 
     def accept(self, good: DataFrame) -> DataFrame:
         tracks = keep_first(with_song_key(good), SONG_KEY, _FETCH_ORDER, F.count("*").alias("listings"))
-        # Narrowing the lookup first spares shuffling all of its texts for every small batch.
-        wanted = with_song_key(self._lookup).join(tracks, SONG_KEY, "left_semi")
-        songs = tracks.join(provider_texts(wanted).dropna(subset=["lyrics"]), SONG_KEY)
-        return songs.withColumn("lyrics", lyrics_body("lyrics")).select("lyrics_id", *SONG_COLUMNS, "listings", *_FETCH_ORDER)
+        songs = tracks.join(self._texts, SONG_KEY).withColumn("lyrics", lyrics_body("lyrics"))
+        return songs.select("lyrics_id", *SONG_COLUMNS, "listings", *_FETCH_ORDER)
 
     def combine(self, songs: DataFrame) -> DataFrame:
         return keep_first(songs, ["lyrics_id"], _FETCH_ORDER, F.sum("listings").alias("listings"))
