@@ -1,10 +1,11 @@
 """The approximate reports, against exact counts."""
 
+import itertools
 import math
 
 from tests.comparison import run_sql
 from versemill.plans import corpus, text
-from versemill.plans.shared_sql import SONG_TEXTS, STEMS, TOKENS
+from versemill.plans.shared_sql import SONG_TEXTS, STEMS, TOKENS, listed
 
 
 def exact(sql, folder):
@@ -17,7 +18,7 @@ def test_distinct_counts_are_within_three_percent(spark, any_dir):
         SELECT coalesce(class, 'all') AS genre, count(DISTINCT row_id) AS songs, count(DISTINCT artist_name) AS artists,
             count(DISTINCT track_name) AS titles, count(DISTINCT lyrics) AS texts,
             count(DISTINCT nullif(stem, '')) AS stems
-        FROM (SELECT *, if(label IS NULL, 'unknown', genre) AS class FROM base_songs LEFT JOIN genre_labels USING (genre))
+        FROM (SELECT *, {listed("genre")} AS class FROM base_songs)
         LEFT JOIN stems ON id = row_id GROUP BY ROLLUP (class)""",
         any_dir,
     )
@@ -36,7 +37,7 @@ def test_length_quantiles_stand_at_their_ranks(spark, any_dir):
         any_dir,
     )
     quantiles = corpus.approx_length_quantiles(spark, any_dir).collect()
-    assert sorted(row[:2] for row in quantiles) == [(g, pct) for g in sorted(expected) for pct in (1, 25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in quantiles) == sorted(itertools.product(expected, (1, 25, 50, 75, 90, 99)))
     for row in quantiles:
         lengths = expected[row.genre]["lengths"]
         rank, slack = len(lengths) * row.pct / 100, 0.001 * len(lengths) + 1

@@ -66,7 +66,8 @@ def test_a_growing_corpus_equals_a_rebuild_wherever_batches_end(spark, odd_dir,
         corpus.append(with_earlier_rows, str(number))
     assert corpus.batches() == ["base", "0", "1", "2", "3"]
     assert_matches_sql(corpus.songs().where("source = 'new'").drop("source"), CLEANED_SONGS_SQL, odd_dir)
-    assert_same_rows(corpus.songs().where("source = 'base'").drop("source"), base.select("row_id", *SONG_COLUMNS).collect())
+    stored_base = corpus.songs().where("source = 'base'").drop("source")
+    assert_same_rows(stored_base, base.select("row_id", *SONG_COLUMNS).collect())
 
 
 def test_merges_may_be_stopped_repeated_and_reordered(spark, odd_dir, tmp_path, stopped):

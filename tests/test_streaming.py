@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, write_table
+from tests.comparison import assert_matches_sql, assert_same_rows, write_table
 from tests.toy_corpus import PREPARATION, SETTINGS, toy_songs, verse
 from versemill.functions.genres import Genres
 from versemill.plans import streams_sql
@@ -63,7 +63,8 @@ def test_request_counts(rough_run, odd_dir):
 
 
 def test_genre_trends(rough_run, odd_dir):
-    assert_matches_sql(rough_run("genre_requests", GenreTrends, odd_dir).result(), streams_sql.GENRE_TRENDS_SQL, odd_dir)
+    job = rough_run("genre_requests", GenreTrends, odd_dir)
+    assert_matches_sql(job.result(), streams_sql.GENRE_TRENDS_SQL, odd_dir)
 
 
 def test_running_accuracy(rough_run, odd_dir):
@@ -77,7 +78,8 @@ def test_unique_songs(rough_run, odd_dir):
 def test_listed_songs_and_their_quarantine(spark, rough_run, odd_dir):
     job = rough_run("search_pages", ListedSongs, read_table(spark, odd_dir, "lyrics_lookup"))
     assert_matches_sql(job.result(), streams_sql.LISTED_SONGS_SQL, odd_dir)
-    assert_matches_sql(job.quarantine.read().select("page_id", "item_pos", "genre", "reason"), REJECTED_TRACKS_SQL, odd_dir)
+    rejects = job.quarantine.read().select("page_id", "item_pos", "genre", "reason")
+    assert_matches_sql(rejects, REJECTED_TRACKS_SQL, odd_dir)
 
 
 def test_delivered_songs_and_their_quarantine(rough_run, odd_dir):

@@ -68,7 +68,8 @@ def test_awkward_pages(spark):
 
 def test_other_classes_can_be_named(spark):
     pages = ['<div class="a verse">x</div>', '<div class="a b">y</div>']
-    assert apply_to(spark, lambda page: page_lyrics(page, "verse", "a b"), pages) == [("primary", "x"), ("fallback", "y")]
+    found = apply_to(spark, lambda page: page_lyrics(page, "verse", "a b"), pages)
+    assert found == [("primary", "x"), ("fallback", "y")]
 
 
 def test_extract_page_text(spark, any_dir):

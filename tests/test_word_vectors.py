@@ -42,7 +42,8 @@ def test_every_stem_gets_a_vector_near_those_of_its_theme(examples, counts, shar
 def test_vectors_do_not_depend_on_row_order_or_partitions(examples):
     settings = SkipGram(size=8, shard_tokens=15_000)
     shuffled = examples.orderBy(F.desc("row_id")).repartition(5)
-    assert sorted(fit_word_vectors(examples, settings).collect()) == sorted(fit_word_vectors(shuffled, settings).collect())
+    first, second = (sorted(fit_word_vectors(songs, settings).collect()) for songs in (examples, shuffled))
+    assert first == second
 
 
 def test_a_minimum_count_applies_across_shards(examples, counts):

@@ -31,7 +31,8 @@ _ARGUMENT_HELP = {
 
 def _build_corpus(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Collect new songs and write them, and the merged corpus, as CSV."""
-    return {"songs": corpus.build_corpus(spark, options.pages, options.lookup, options.base, options.output).count()}
+    sources = options.pages, options.lookup, options.base
+    return {"songs": corpus.build_corpus(spark, *sources, options.output, options.tracks_per_genre).count()}
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -95,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{argument}", required=True, help=_ARGUMENT_HELP[argument])
         return command
 
-    add("build-corpus", _build_corpus, "pages", "lookup", "base", "output")
+    building = add("build-corpus", _build_corpus, "pages", "lookup", "base", "output")
+    building.add_argument("--tracks-per-genre", type=int, help="take only each genre's first search hits")
     _add_training_options(add("train", _train, "corpus", "model"))
     _add_training_options(add("start-up", _start_up, "corpus", "model"))
     add("evaluate", _evaluate, "corpus", "model")

@@ -1,5 +1,6 @@
 """From lyrics to the stems that the genre model reads."""
 
+import string
 from collections.abc import Collection
 
 import numpy as np
@@ -12,8 +13,8 @@ from versemill.functions import arrays
 from versemill.functions.porter2 import stem
 from versemill.runtime import arrow_call
 
-# Read alike by Java and by Arrow, whose \s lacks the vertical tab.
-_PUNCTUATION = r"[^\w\s\x0b]+"
+# Spelled out, the class means the same to Java and to Arrow, and Java matches it by one table lookup.
+_PUNCTUATION = f"[^{string.ascii_letters}{string.digits}_{string.whitespace}]+"
 
 
 def strip_punctuation(text: Column | str) -> Column:

@@ -4,7 +4,7 @@ A batch is applied whole or not at all, and a batch name is applied only once, s
 enough to send the batches again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versemill.functions.cleaning import lyrics_body, plain_lyrics, release_year
@@ -72,17 +72,15 @@ class UpsertedCorpus:
 
     def start(self, base: DataFrame) -> None:
         """Store the base songs uncleaned, rejecting those without an artist or a title."""
-        never_collected = F.lit(None).cast("timestamp_ntz")
-        checked = base.withColumns({"collected_at": never_collected, "reason": first_missing(_REQUIRED_NAMES)})
-        self._store(checked, _BASE_BATCH)
+        undated = base.withColumn("collected_at", F.lit(None).cast("timestamp_ntz"))
+        self._store(self._quarantine(undated, first_missing(_REQUIRED_NAMES), _BASE_BATCH), _BASE_BATCH)
 
     def merge(self, collected: DataFrame, batch: str) -> None:
         """Clean collected songs and merge them in, rejecting those without a name, lyrics or a real date."""
-        cleaned = collected.withColumns(
-            {"release_date": release_year(F.col("release_date")), "lyrics": plain_lyrics(lyrics_body("lyrics"))}
-        )
-        reason = first_missing({**_REQUIRED_NAMES, "lyrics": "no_lyrics", "release_date": "bad_date"})
-        self._store(cleaned.withColumn("reason", reason), batch)
+        reason = first_missing({**_REQUIRED_NAMES, "lyrics": "no_lyrics", "year": "bad_date"})
+        good = self._quarantine(collected.withColumn("year", release_year(F.col("release_date"))), reason, batch)
+        cleaned = {"release_date": F.col("year"), "lyrics": plain_lyrics(lyrics_body("lyrics"))}
+        self._store(good.withColumns(cleaned), batch)
 
     def songs(self) -> DataFrame:
         """The stored songs, each with its ``action`` since the start: ``kept``, ``updated`` or ``inserted``."""
@@ -93,10 +91,16 @@ class UpsertedCorpus:
         """The rejected rows, with their ``batch`` and ``reason``."""
         return self._rejects.read()
 
-    def _store(self, checked: DataFrame, batch: str) -> None:
-        good, rejects = split_rejects(checked.select("row_id", *SONG_COLUMNS, "collected_at", "reason"))
-        self._rejects.add(rejects.withColumn("batch", F.lit(batch)), batch)
-        self._songs.add(with_song_key(good).withColumn("in_base", F.isnull("collected_at")), batch)
+    def _quarantine(self, songs: DataFrame, reason: Column, batch: str) -> DataFrame:
+        """Store the rows that have a reason as they came, and return the others."""
+        good, rejects = split_rejects(songs.withColumn("reason", reason))
+        as_text = (F.col(name).cast("string") for name in SONG_COLUMNS)
+        self._rejects.add(rejects.select(F.lit(batch).alias("batch"), "row_id", *as_text, "reason"), batch)
+        return good
+
+    def _store(self, songs: DataFrame, batch: str) -> None:
+        versions = songs.select("row_id", *SONG_COLUMNS, "collected_at", F.isnull("collected_at").alias("in_base"))
+        self._songs.add(with_song_key(versions), batch)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

@@ -116,4 +116,4 @@ class WordVectors(WordTable):
 
 def is_nonzero(vector: Column | str) -> Column:
     """Whether a vector has a direction."""
-    return F.exists(vector, lambda entry: entry != 0)
+    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)

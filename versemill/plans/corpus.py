@@ -42,6 +42,12 @@ def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_jobs.build_corpus(spark, *sources, new_work_folder(spark, "corpus"))
 
 
+def merge_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base corpus followed by the cleaned songs of earlier collection runs, numbered from 0."""
+    new_songs = corpus.clean_songs(read_texts(spark, data_dir, "raw_songs"))
+    return corpus.merge_corpora(read_table(spark, data_dir, "base_songs"), new_songs)
+
+
 def upsert_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored corpus of one row per song, after the collected songs were merged into the base songs."""
     stored = UpsertedCorpus(spark, new_work_folder(spark, "upserted"))

@@ -28,6 +28,12 @@ SELECT row_number() OVER (ORDER BY source, row_id, page_id, item_pos) - 1 AS row
 FROM (SELECT 'base' AS source, * FROM base_songs UNION ALL BY NAME SELECT 'new' AS source, * FROM ({NEW_SONGS_SQL}))
 """
 
+BASE_AND_COLLECTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY source, row_id) - 1 AS row_no,
+    source, artist_name, track_name, release_date, genre, lyrics
+FROM (SELECT 'base' AS source, * FROM base_songs UNION ALL BY NAME SELECT 'new' AS source, * FROM ({CLEANED_SONGS_SQL}))
+"""
+
 UPSERTED_CORPUS_SQL = f"""
 WITH starting AS (
     SELECT {_SONG_KEY}, row_id, release_date, genre, lyrics FROM base_songs WHERE artist_name || track_name IS NOT NULL

@@ -34,7 +34,9 @@ files AS (
     ] AS lacking
     FROM corpus_files LEFT JOIN (SELECT * FROM csv_lines WHERE record_no = 0) USING (file_id)
 ),
-records AS (SELECT *, len(fields) <> len(header) AS ragged FROM files JOIN csv_lines USING (file_id) WHERE record_no > 0),
+records AS (
+    SELECT *, len(fields) <> len(header) AS ragged FROM files JOIN csv_lines USING (file_id) WHERE record_no > 0
+),
 accepted AS (
     SELECT file_id, delivered_at, record_no, map(header, [nullif(field, '') FOR field IN fields]) AS song
     FROM records WHERE lacking = [] AND NOT ragged

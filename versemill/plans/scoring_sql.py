@@ -1,6 +1,6 @@
 """The results of the queries that apply the saved model, in DuckDB's SQL."""
 
-from versemill.plans.shared_sql import ANSWERS, REQUEST_TEXTS, SONG_TEXTS, status
+from versemill.plans.shared_sql import ANSWERS, REQUEST_TEXTS, SONG_TEXTS, key, status
 
 REQUEST_CHECKS_SQL = f"""
 SELECT request_id, status, if(status = 'ok', NULL, 'No lyrics provided') AS error, count(*) AS deliveries
@@ -39,10 +39,11 @@ FROM texts JOIN answers USING (id) WHERE predicted_genre <> class_genre QUALIFY
 ARTIST_GENRES_SQL = f"""
 WITH {SONG_TEXTS}, {ANSWERS},
 means AS (
-    SELECT lower(trim(artist_name, ' ')) AS artist_key, chances.genre, label, count(*) AS songs, avg(probability) AS mean
+    SELECT {key("artist_name")} AS artist_key, chances.genre, label, count(*) AS songs, avg(probability) AS mean
     FROM texts JOIN chances USING (id) WHERE artist_name IS NOT NULL GROUP BY ALL
 )
 SELECT artist_key, songs, genre AS main_genre, mean AS main_probability,
     lead(genre) OVER likeliest AS second_genre, lead(mean) OVER likeliest AS second_probability
-FROM means WINDOW likeliest AS (PARTITION BY artist_key ORDER BY mean DESC, label) QUALIFY row_number() OVER likeliest = 1
+FROM means WINDOW likeliest AS (PARTITION BY artist_key ORDER BY mean DESC, label)
+QUALIFY row_number() OVER likeliest = 1
 """

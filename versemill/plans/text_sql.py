@@ -34,7 +34,9 @@ FROM stems WHERE stem <> '' GROUP BY stem WINDOW commonest AS (ORDER BY count(*)
 
 TOP_STEMS_SQL = f"""
 WITH {SONG_TEXTS}, {STEMS},
-counts AS (SELECT class_genre AS genre, stem, count(*) AS n FROM texts JOIN stems USING (id) WHERE stem <> '' GROUP BY ALL)
+counts AS (
+    SELECT class_genre AS genre, stem, count(*) AS n FROM texts JOIN stems USING (id) WHERE stem <> '' GROUP BY ALL
+)
 SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY n DESC, stem))::INT AS place, stem, n AS occurrences,
     (n / sum(n) OVER (PARTITION BY genre)) / (sum(n) OVER (PARTITION BY stem) / sum(n) OVER ()) AS lift
 FROM counts QUALIFY place <= 20
