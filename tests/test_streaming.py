@@ -1,7 +1,8 @@
 """Streams under late, repeated and reordered arrivals, and stops at the worst moments."""
 
+import os
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,13 +38,15 @@ def stop_during_batch(job, stream, after_storing):
 
 @pytest.fixture
 def rough_run(spark, odd_dir, tmp_path):
-    """Deliver a table in three shuffled waves, stopping the job in the first two, and return the last job."""
+    """Deliver a table in three shuffled, backdated waves, stopping the job in the first two, and return the last job."""
 
     def run(table, job_type, *arguments):
         rows = [tuple(row) for row in read_table(spark, odd_dir, table).collect()]
         random.Random(3).shuffle(rows)
         for wave in range(3):
-            write_table(tmp_path / f"{table}.parquet" / f"wave-{wave}.parquet", table, rows[wave::3])
+            delivery = tmp_path / f"{table}.parquet" / f"wave-{wave}.parquet"
+            write_table(delivery, table, rows[wave::3])
+            os.utime(delivery, (0, (NOON - timedelta(days=30 * wave)).timestamp()))
             job, stream = job_type(spark, str(tmp_path / "job"), *arguments), stream_table(spark, str(tmp_path), table)
             if wave < 2:
                 stop_during_batch(job, stream, after_storing=wave == 0)

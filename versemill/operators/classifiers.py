@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +76,6 @@ class MLlibClassifier:
 Classifier = LinearClassifier | MLlibClassifier
 
 
-def logistic_regression(reg_param: float = 0.01, max_iter: int = 100) -> LogisticRegression:
-    """The default classifier: multinomial, with an L2 penalty on standardized features."""
-    return LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter)
-
-
 def with_ml_vectors(embedded: DataFrame) -> DataFrame:
     """Turn ``features`` from a list into the vector type that MLlib reads."""
     return embedded.withColumn("features", array_to_vector(F.col("features")))
@@ -95,19 +90,19 @@ def for_iteration(embedded: DataFrame, count: int) -> DataFrame:
 
 def fit_classifier(examples: DataFrame, labels: Sequence[int], estimator: Estimator) -> Classifier:
     """Fit an MLlib estimator with default column names on ML-vector ``features`` and the ``labels`` that occur."""
-    if isinstance(estimator, LogisticRegression):
-        fitted = estimator.fit(examples, {estimator.family: "multinomial"})
-        return _rule_out_absent(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray(), list(labels))
-    # Some estimators, such as naive Bayes, predict a class's position, so the classes must have no gaps.
+    # Classes are renumbered without gaps, because some estimators, such as naive Bayes, predict a position.
     gapless = examples.withColumn("label", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
+    if isinstance(estimator, LogisticRegression):
+        return _weights_by_label(estimator.fit(gapless, {estimator.family: "multinomial"}), list(labels))
     return MLlibClassifier(PipelineModel([estimator.fit(gapless)]), tuple(labels))
 
 
-def _rule_out_absent(intercepts: np.ndarray, coefficients: np.ndarray, present: list[int]) -> LinearClassifier:
-    """Score each label without training songs far below the mean of the others, so that it can never win."""
+def _weights_by_label(fitted: LogisticRegressionModel, labels: list[int]) -> LinearClassifier:
+    """Labels without training songs score far below the mean of the others, so they can never win."""
     # MLlib gives the only class of a one-class corpus an infinite intercept.
-    weights = np.column_stack([np.nan_to_num(intercepts, posinf=0), coefficients])
-    absent = np.setdiff1d(np.arange(len(weights)), present)
-    weights[absent] = weights[present].mean(0)
-    weights[absent, 0] -= _ABSENT_MARGIN
-    return LinearClassifier(weights[:, 0].copy(), weights[:, 1:].copy())
+    intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=0)
+    by_class = np.column_stack([intercepts, fitted.coefficientMatrix.toArray()])
+    by_label = np.tile(by_class.mean(0), (max(labels) + 1, 1))
+    by_label[:, 0] -= _ABSENT_MARGIN
+    by_label[labels] = by_class
+    return LinearClassifier(by_label[:, 0].copy(), by_label[:, 1:].copy())

@@ -16,7 +16,7 @@ from versemill.runtime import arrow_call, materialize, ship_package
 
 BROADCAST_LIMIT_SETTING = "spark.versemill.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
-_SONGS_PER_BLOCK = 16_384
+_BLOCK_SONGS, _BLOCK_WORDS = 1 << 14, 1 << 22
 
 # Takes a batch of word lists and table rows that include all its known words; gives one struct per list.
 Lookup = Callable[[pa.Array, pa.Table], pa.StructArray]
@@ -61,9 +61,8 @@ class WordTable:
         def look_up(block: pa.Table, entries: pa.Table) -> pa.Table:
             return block.select(kept.names).append_column("_found", lookup(block["_words"].combine_chunks(), entries))
 
-        # Block numbers are positions, so they are fixed in storage before two branches rely on them.
-        block = F.monotonically_increasing_id().bitwiseAND(-_SONGS_PER_BLOCK)
-        blocks = materialize(songs.withColumn("_block", block))
+        # Blocks follow row positions, so they are fixed in storage before two branches rely on them.
+        blocks = materialize(songs.withColumn("_block", _block_of(F.array_size("_words"))))
         wanted = blocks.select(F.col("_block").alias("_wanted_by"), F.explode("_words").alias("word")).distinct()
         entries = wanted.join(self.rows.hint("merge"), "word")
         ship_package(songs.sparkSession)
@@ -117,3 +116,10 @@ class WordVectors(WordTable):
 def is_nonzero(vector: Column | str) -> Column:
     """Whether a vector has a direction."""
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
+
+
+def _block_of(words: Column) -> Column:
+    """Group nearby songs of similar length; the longer they are, the fewer share a block."""
+    length_class = F.ceil(F.log2(F.greatest(words, F.lit(_BLOCK_WORDS // _BLOCK_SONGS))))
+    stretch = F.floor(F.monotonically_increasing_id() * F.pow(2, length_class) / _BLOCK_WORDS)
+    return F.xxhash64(length_class, stretch)

@@ -1,11 +1,12 @@
 """The genre model: text preparation, word vectors and a classifier as one unit."""
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ class Settings:
     max_iter: int = 100
     estimator: Estimator | None = None
 
+    def classifier(self) -> Estimator:
+        """The estimator to fit: by default logistic regression with an L2 penalty on standardized features."""
+        return self.estimator or LogisticRegression(regParam=self.reg_param, maxIter=self.max_iter)
+
+    def summary(self) -> dict:
+        """The settings as plain data, to be saved with a model."""
+        estimator = self.classifier()
+        params = {param.name: value for param, value in estimator.extractParamMap().items()}
+        return {
+            "vectors": asdict(self.vectors),
+            "classifier": type(estimator).__name__,
+            "params": {name: value for name, value in params.items() if isinstance(value, int | float)},
+        }
+
 
 class FoldScore(NamedTuple):
     """How one setting did on one held-out fold."""
@@ -63,17 +78,12 @@ class FoldScore(NamedTuple):
 
 @dataclass(frozen=True)
 class Tuning:
-    """The settings that were tried for a model, their fold scores, and the one it was fitted with."""
+    """The ``Settings.summary`` of every setting tried for a model, their fold scores, and the one chosen."""
 
-    grid: tuple[Settings, ...]
+    grid: tuple[dict, ...]
     scores: tuple[FoldScore, ...] = ()
     chosen: int = 0
 
-    @property
-    def settings(self) -> Settings:
-        """The settings of the fitted model."""
-        return self.grid[self.chosen]
-
     @property
     def cv_accuracy(self) -> float | None:
         """The chosen setting's mean fold accuracy; none if it was not cross-validated."""
@@ -82,7 +92,7 @@ class Tuning:
 
 
 class ModelStatistics(NamedTuple):
-    """What a model says about itself. Only the vector size is known for a model that was fitted elsewhere."""
+    """What a model says about itself; none for what its classifier lacks, or was not recorded."""
 
     vector_size: int
     reg_param: float | None = None
@@ -109,8 +119,8 @@ class GenreModel:
         """Vector size, penalty, iteration limit and mean fold accuracy."""
         if self.tuning is None:
             return ModelStatistics(self.vectors.size)
-        settings = self.tuning.settings
-        return ModelStatistics(self.vectors.size, settings.reg_param, settings.max_iter, self.tuning.cv_accuracy)
+        params, cv_accuracy = self.tuning.grid[self.tuning.chosen]["params"], self.tuning.cv_accuracy
+        return ModelStatistics(self.vectors.size, params.get("regParam"), params.get("maxIter"), cv_accuracy)
 
     def score(self, texts: DataFrame, text: str = "lyrics") -> DataFrame:
         """Replace the raw ``text`` column by ``prediction`` and ``probability``. No genre column is needed."""

@@ -6,7 +6,6 @@ Each save adds such a folder to its location as a new version, so a stopped save
 """
 
 import json
-from dataclasses import asdict, replace
 from functools import partial
 
 import numpy as np
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 from versemill.functions.genres import Genres
 from versemill.operators.classifiers import LinearClassifier, MLlibClassifier
 from versemill.operators.embedding import WordVectors
-from versemill.operators.model import FoldScore, GenreModel, Preparation, Settings, Tuning
-from versemill.operators.skipgram import SkipGram
+from versemill.operators.model import FoldScore, GenreModel, Preparation, Tuning
 from versemill.runtime import run_concurrently
 from versemill.sources import files
 from versemill.sources.stored import WriteLog
@@ -118,7 +116,7 @@ def _describe(model: GenreModel) -> dict:
     if isinstance(model.classifier, MLlibClassifier):
         description["classifier_labels"] = model.classifier.labels
     if model.tuning:
-        description["grid"] = [asdict(replace(settings, estimator=None)) for settings in model.tuning.grid]
+        description["grid"] = model.tuning.grid
         description["fold_scores"] = [score._asdict() for score in model.tuning.scores]
         description["chosen"] = model.tuning.chosen
     return description
@@ -127,5 +125,5 @@ def _describe(model: GenreModel) -> dict:
 def _read_tuning(description: dict) -> Tuning | None:
     if "grid" not in description:
         return None
-    grid = tuple(Settings(**{**point, "vectors": SkipGram(**point["vectors"])}) for point in description["grid"])
-    return Tuning(grid, tuple(FoldScore(**score) for score in description["fold_scores"]), description["chosen"])
+    scores = tuple(FoldScore(**score) for score in description["fold_scores"])
+    return Tuning(tuple(description["grid"]), scores, description["chosen"])

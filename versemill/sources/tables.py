@@ -57,7 +57,9 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def open_stream(spark: SparkSession, location: str, name: str, max_batch_bytes: int = 1 << 40) -> DataFrame:
     """Read Parquet files as they arrive, with the declared schema of table ``name``; a backlog is cut into batches."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(location)
+    # By default Spark would skip a file whose modification time is a week behind the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(location)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -78,7 +78,7 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
 
     ship_package(stream.sparkSession)
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
