@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from versemill.functions.arrays import from_matrix, unit_length

@@ -38,7 +38,7 @@ def stop_during_batch(job, stream, after_storing):
 
 @pytest.fixture
 def rough_run(spark, odd_dir, tmp_path):
-    """Deliver a table in three shuffled, backdated waves, stopping the job in the first two, and return the last job."""
+    """Deliver a table in three shuffled, backdated waves, stop the job in the first two, and return it."""
 
     def run(table, job_type, *arguments):
         rows = [tuple(row) for row in read_table(spark, odd_dir, table).collect()]

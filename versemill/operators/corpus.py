@@ -16,6 +16,7 @@ from versemill.functions.genres import Genres
 from versemill.operators.joins import salted_lookup
 from versemill.operators.lyrics import SONG_KEY, provider_texts, with_song_key
 from versemill.operators.ordering import Order, keep_first, number_rows
+from versemill.operators.rejects import drop_missing
 from versemill.operators.tracks import LISTING_ORDER
 from versemill.runtime import materialize
 
@@ -43,7 +44,7 @@ def text_digest(text: Column | str) -> Column:
 def usable_songs(collected: DataFrame) -> DataFrame:
     """Reduce dates to years and lyrics to their bodies, and drop songs that lack either. Empty texts stay."""
     dated = collected.withColumn("release_date", release_year(F.col("release_date")))
-    return dated.dropna(subset=["release_date", "lyrics"]).withColumn("lyrics", lyrics_body("lyrics"))
+    return drop_missing(dated, "release_date", "lyrics").withColumn("lyrics", lyrics_body("lyrics"))
 
 
 def dedup_text(songs: DataFrame, order: Order = ("row_id",)) -> DataFrame:
@@ -98,7 +99,7 @@ def merge_corpora(base: DataFrame, new: DataFrame, new_order: Sequence[str] = ("
 def dedup_outcomes(songs: DataFrame) -> DataFrame:
     """Each song's ``outcome`` in de-duplication by text and then by title, and the ``winner_id`` it lost to."""
     narrow = materialize(songs.select("row_id", text_digest("lyrics").alias("text"), "track_name"))
-    text_winners = keep_first(narrow, ["text"], ["row_id"])
+    text_winners = materialize(keep_first(narrow, ["text"], ["row_id"]))
     title_winners = dedup_title(text_winners.drop("text"))
     has_lost = F.col("row_id") != F.col("winner_id")
     by_text = _with_winner(narrow, text_winners, "text").where(has_lost).withColumn("outcome", F.lit("same_text"))

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
-# Any key beyond the commonest 10,000 holds less than a ten-thousandth of the rows and needs no salt.
-_MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 2_000
+# Both limits leave at most a ten-thousandth of the rows on one key and salt; neither affects the result.
+_MAX_HOT_KEYS = _MAX_SALTS = 10_000
 
 
 def salted_lookup(
@@ -20,20 +20,22 @@ def salted_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, as an ``inner`` or ``left`` join.
 
-    The rows of a hot key are dealt by their ``row_id`` columns over as many salts as its size calls for,
-    and only the table rows of hot keys are copied. Adaptive execution cannot split such a join by itself,
-    because the table side comes straight out of an aggregate. Rows with a null key match nothing and are
-    dealt over all partitions.
+    The keys are counted first. The rows of a hot key, null included, are then dealt by their ``row_id``
+    columns over as many salts as its size calls for, and only the table rows of hot keys are copied. Adaptive
+    execution cannot split such a join by itself, because the table side comes straight out of an aggregate.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
-    sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = F.broadcast(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_key").limit(_MAX_HOT_KEYS))
-    salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*row_id)
-    has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
-
-    salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, salts))
-    dealt = rows.select("*", key_hash).join(hot, "_key", "left").select(*rows.columns, salt.alias("_salt"))
-    copied = table.select("*", key_hash).join(hot, "_key", "left")
-    copied = copied.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    sizes = rows.groupBy(key_hash).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    hot_keys = sizes.orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS).toArrow()
+    if len(hot_keys) == 0:
+        return rows.join(table, list(keys), how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(_MAX_SALTS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_key", "left").select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -15,6 +15,7 @@ from versemill.functions.genres import Genres
 from versemill.functions.tokens import text_stems
 from versemill.operators.classifiers import Classifier, Scorer
 from versemill.operators.embedding import WordVectors
+from versemill.operators.rejects import drop_missing
 from versemill.operators.skipgram import SkipGram
 
 TRAINING_COLUMNS = ("row_id", "genre", "lyrics")
@@ -39,7 +40,7 @@ class Preparation:
     def examples(self, songs: DataFrame) -> DataFrame:
         """The songs that have lyrics, with ``label`` and ``stems`` in place of ``genre`` and ``lyrics``."""
         prepared = {"label": self.genres.encode(F.col("genre")), "stems": self.stems()}
-        return songs.dropna(subset=["lyrics"]).withColumns(prepared).drop("genre", "lyrics")
+        return drop_missing(songs, "lyrics").withColumns(prepared).drop("genre", "lyrics")
 
 
 @dataclass(frozen=True)

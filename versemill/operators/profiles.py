@@ -10,6 +10,7 @@ from versemill.functions.genres import Genres
 from versemill.functions.tokens import word_count
 from versemill.operators.corpus import text_digest
 from versemill.operators.lyrics import NAMES, SONG_KEY, with_song_key
+from versemill.operators.rejects import drop_missing
 
 ALL = "all"
 LENGTH_PERCENTILES = (1, 25, 50, 75, 90, 99)
@@ -38,7 +39,7 @@ def corpus_profile(songs: DataFrame, genres: Genres) -> DataFrame:
 
 def length_quantiles(songs: DataFrame, genres: Genres, percentiles: Sequence[int] = LENGTH_PERCENTILES) -> DataFrame:
     """Estimated percentiles of the words per song, by genre and overall; ranks are off by at most 0.01%."""
-    lengths = songs.dropna(subset=["lyrics"]).select(
+    lengths = drop_missing(songs, "lyrics").select(
         genres.listed(F.col("genre")).alias("genre"), word_count("lyrics").alias("words")
     )
     quantiles = F.percentile_approx("words", [pct / 100 for pct in percentiles], accuracy=10_000)
@@ -49,7 +50,7 @@ def length_quantiles(songs: DataFrame, genres: Genres, percentiles: Sequence[int
 
 def title_collisions(collected: DataFrame) -> DataFrame:
     """Titles that several artists share, and how many other artists' songs de-duplication would discard."""
-    songs = collected.select("row_id", *NAMES).dropna().distinct()
+    songs = drop_missing(collected, *NAMES).select("row_id", *NAMES).distinct()
     per_artist = songs.groupBy("track_name", name_key("artist_name")).agg(
         F.count("*").alias("songs"), F.min(F.struct("row_id", "artist_name")).alias("first")
     )
@@ -67,7 +68,7 @@ def source_overlap(base: DataFrame, collected: DataFrame, genres: Genres) -> Dat
     """Songs that both sources hold, with each side's row count and first label, and whether those differ."""
 
     def labelled(songs: DataFrame) -> DataFrame:
-        keyed = with_song_key(songs.dropna(subset=NAMES))
+        keyed = with_song_key(drop_missing(songs, *NAMES))
         return keyed.select(*SONG_KEY, "row_id", genres.encode(F.col("genre")).alias("label"))
 
     def per_song(rows: DataFrame, side: str) -> DataFrame:

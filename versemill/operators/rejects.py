@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows with a null in any of the columns. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    for name in columns:
+        rows = rows.where(F.isnotnull(name))
+    return rows
+
+
 def first_missing(required: Mapping[str, str]) -> Column:
     """The reason listed for the first of the required columns that is null; null if none is."""
     return F.coalesce(*(F.when(F.isnull(name), reason) for name, reason in required.items()))

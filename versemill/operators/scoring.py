@@ -7,6 +7,7 @@ from versemill.functions.cleaning import name_key, text_status
 from versemill.functions.genres import UNKNOWN, Genres, confidence, percent, percent_text
 from versemill.operators.model import GenreModel
 from versemill.operators.ordering import top_per_group
+from versemill.operators.rejects import drop_missing
 
 # What a user is told when a request has no text.
 NO_LYRICS_ERROR = "No lyrics provided"
@@ -87,7 +88,7 @@ def label_unknown_songs(songs: DataFrame, model: GenreModel) -> DataFrame:
 def worst_mistakes(songs: DataFrame, model: GenreModel, count: int = 20) -> DataFrame:
     """For each genre, the ``count`` songs that the model gets wrong most confidently."""
     genre = model.genres.listed(F.col("genre")).alias("genre")
-    scored = model.score(songs.dropna(subset=["lyrics"]).select(genre, "row_id", "lyrics")).select(
+    scored = model.score(drop_missing(songs, "lyrics").select(genre, "row_id", "lyrics")).select(
         "genre",
         "row_id",
         model.genres.decode(F.col("prediction")).alias("predicted_genre"),
@@ -100,7 +101,7 @@ def worst_mistakes(songs: DataFrame, model: GenreModel, count: int = 20) -> Data
 
 def artist_genre_profile(songs: DataFrame, model: GenreModel) -> DataFrame:
     """Each artist's two likeliest genres, by the mean probabilities over the artist's songs."""
-    usable = songs.dropna(subset=["artist_name", "lyrics"])
+    usable = drop_missing(songs, "artist_name", "lyrics")
     scored = model.score(usable.select(name_key("artist_name").alias("artist_key"), "lyrics"))
     means = F.array(*(F.avg(F.get("probability", label)) for label in range(len(model.genres.names))))
     artists = scored.groupBy("artist_key").agg(F.count("*").alias("songs"), _ranked_classes(means).alias("ranked"))

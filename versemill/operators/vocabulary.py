@@ -16,6 +16,7 @@ from versemill.operators.embedding import WordTable
 from versemill.operators.model import Preparation
 from versemill.operators.ordering import running_totals, top_per_group
 from versemill.operators.profiles import ALL
+from versemill.operators.rejects import drop_missing
 from versemill.runtime import materialize, ship_package
 
 FREQUENT_SHARE = 0.002
@@ -108,7 +109,7 @@ def frequent_stems(
     counts = materialize(_sum_occurrences(partial.withColumn("stem", remembered), "estimate", "genre", "stem"))
     totals = counts.groupBy("genre").agg(F.sum("estimate").alias("total_stems"))
     # The totals have one row per listed genre.
-    named = counts.dropna(subset=["stem"]).join(F.broadcast(totals), "genre")
+    named = drop_missing(counts, "stem").join(F.broadcast(totals), "genre")
     return named.where(F.col("estimate") >= (share - error) * F.col("total_stems"))
 
 

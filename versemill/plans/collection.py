@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from versemill.functions.web_pages import page_lyrics
 from versemill.jobs import corpus as corpus_jobs
 from versemill.operators import lyrics, tracks
-from versemill.runtime import new_work_folder
+from versemill.runtime import materialize, new_work_folder
 from versemill.sources.quarantine import write_outcomes
 from versemill.sources.tables import read_table, read_texts
 
@@ -34,8 +34,8 @@ def select_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing for which the provider has a text, with that text."""
-    found = lyrics.attach_lyrics(_listings(spark, data_dir), read_table(spark, data_dir, "lyrics_lookup"))
-    return found.select(*tracks.LISTING_ORDER, *lyrics.NAMES, "lyrics_id", "lyrics")
+    listings = materialize(_listings(spark, data_dir).select(*tracks.LISTING_ORDER, *lyrics.NAMES))
+    return lyrics.attach_lyrics(listings, read_table(spark, data_dir, "lyrics_lookup"))
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

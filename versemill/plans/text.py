@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from versemill.functions import tokens
 from versemill.operators import vocabulary
+from versemill.operators.rejects import drop_missing
 from versemill.sources.models import read_preparation
 from versemill.sources.tables import read_genres, read_stop_words, read_table, read_texts
 
 
 def cleanse_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song's lyrics without punctuation, and as lower-case tokens."""
-    songs = _songs(spark, data_dir).dropna(subset=["lyrics"])
+    songs = drop_missing(_songs(spark, data_dir), "lyrics")
     cleansed = songs.select("row_id", tokens.cleanse_text("lyrics").alias("cleaned_lyrics"))
     return cleansed.withColumn("tokens", tokens.tokenize("cleaned_lyrics"))
 

@@ -11,7 +11,7 @@ from versemill.operators.corpus import SONG_COLUMNS
 from versemill.operators.deliveries import check_records
 from versemill.operators.lyrics import SONG_KEY, provider_texts, with_song_key
 from versemill.operators.ordering import keep_first
-from versemill.operators.rejects import split_rejects
+from versemill.operators.rejects import drop_missing, split_rejects
 from versemill.operators.tracks import LISTING_ORDER, check_entries
 from versemill.runtime import cached, materialize
 from versemill.sources.stored import StoredTable
@@ -43,7 +43,7 @@ class ListedSongs(QuarantiningJob):
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
         super().__init__(spark, folder)
-        self._texts = materialize(provider_texts(lookup).dropna(subset=["lyrics"]))
+        self._texts = materialize(drop_missing(provider_texts(lookup), "lyrics"))
 
     def select(self, stream: DataFrame) -> DataFrame:
         return check_entries(stream)
@@ -80,7 +80,7 @@ class UniqueSongs(StreamingJob):
     """From collected songs, keeps the lowest ``row_id`` for each text, even if it arrives last."""
 
     def select(self, stream: DataFrame) -> DataFrame:
-        songs = stream.dropna(subset=["lyrics"]).select("row_id", "artist_name", "track_name", "genre", "lyrics")
+        songs = drop_missing(stream, "lyrics").select("row_id", "artist_name", "track_name", "genre", "lyrics")
         return first_deliveries(songs, "row_id")
 
     def store(self, rows: DataFrame, batch: str) -> None:
