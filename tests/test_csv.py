@@ -44,6 +44,13 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), "id bigint"), [(0,), (1,)])
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(2), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     (tmp_path / "songs.csv").write_text('year,tempo,lyrics\n1999,1.5,"a,\nb"\n')
     assert read_csv(spark, str(tmp_path)).dtypes == [("year", "int"), ("tempo", "double"), ("lyrics", "string")]

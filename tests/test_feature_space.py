@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from versemill.functions.arrays import from_matrix, unit_length
@@ -94,8 +95,10 @@ def test_cluster_songs(spark, data_dir):
     assert rows.distance.sum() < 1.1 * min(k_means_cost(points, 8, seed) for seed in range(10))
 
 
-def test_empty_clusters_are_refilled_while_different_songs_remain(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(operators, "_fit_centres", lambda *_: np.zeros((8, 6)))
+@pytest.mark.parametrize("collapsed_centres", [False, True])
+def test_a_few_different_songs_each_get_a_cluster(spark, odd_dir, monkeypatch, collapsed_centres):
+    if collapsed_centres:
+        monkeypatch.setattr(operators, "_fit_centres", lambda *_: np.zeros((8, 6)))
     _, points = song_directions(odd_dir)
     rows = feature_space.cluster_songs(spark, odd_dir).toPandas()
     assert set(rows.cluster_id) == set(range(len(np.unique(points.round(12), axis=0))))

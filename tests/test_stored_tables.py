@@ -46,12 +46,14 @@ def test_a_batch_name_cannot_leave_the_folder(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).add(spark.range(1), "../elsewhere")
 
 
-def test_upserts_are_rewritten_as_one_part_from_time_to_time(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), lambda rows: sum_by(rows, "id"), max_parts=2)
-    for batch in range(1, 6):
-        table.add(spark.range(batch).withColumn("n", F.lit(1)), str(batch))
-        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 2
-    assert_same_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
+@pytest.mark.parametrize("combine", [None, lambda rows: sum_by(rows, "id")], ids=["append", "upsert"])
+def test_parts_are_merged_without_losing_or_doubling_rows(spark, tmp_path, combine):
+    table = StoredTable(spark, str(tmp_path), combine, fan_in=2)
+    for batch, parts in enumerate([1, 1, 2, 1, 2, 2, 3], 1):
+        table.add(spark.range(batch, numPartitions=1).withColumn("n", F.lit(1)), str(batch))
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == parts
+    totals = table.read() if combine else sum_by(table.read(), "id")
+    assert_same_rows(totals, [(key, 7 - key) for key in range(7)])
 
 
 @pytest.mark.parametrize("ends", [(21, 23, 25, BIG_ID), (-BIG_ID, 5, 30, BIG_ID)])

@@ -16,6 +16,11 @@ def flatten(lists: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     return items.combine_chunks() if isinstance(items, pa.ChunkedArray) else items, running_count(lengths)
 
 
+def row_of_items(offsets: np.ndarray) -> np.ndarray:
+    """For each flattened item, the number of the row that it came from."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def running_count(counts: np.ndarray) -> np.ndarray:
     """How much comes before each position, and after the last; indexed by offsets, it follows a filter."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -33,7 +33,7 @@ def _keep_one(
     groups = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"), *totals)
     computed = groups.drop("_row").columns
     names = dict.fromkeys([*rows.columns, *computed])
-    return groups.select(*(name if name in computed else F.col("_row")[name].alias(name) for name in names))
+    return groups.select(*(name if name in computed else f"_row.`{name}`" for name in names))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:

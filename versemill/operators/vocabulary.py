@@ -50,17 +50,19 @@ def stem_counts(songs: DataFrame, stop_words: Collection[str], group: Column) ->
 def _count_stems(texts: pa.Array, dropped: frozenset[str]) -> pa.Table:
     tokens, offsets = split_words(texts)
     words = tokens.dictionary_encode()
+    # Dropped words share the null stem, which is counted like any other and left out at the end.
     stems = pa.array([None if word in dropped else stem(word) for word in words.dictionary.to_pylist()], pa.string())
     stems = stems.dictionary_encode(null_encoding="encode")
     stem_of_word = stems.indices.to_numpy().astype(np.int64)
     stem_of_token = stem_of_word[words.indices.to_numpy()]
-    uses = np.sort(stem_of_token * len(texts) + np.repeat(np.arange(len(texts)), np.diff(offsets)))
+    stem_in_song = np.sort(stem_of_token * len(texts) + arrays.row_of_items(offsets))
+    is_first_use = np.diff(stem_in_song, prepend=-1) > 0
     forms = words.dictionary.take(np.argsort(stem_of_word))
     counts = pa.table(
         {
             "stem": stems.dictionary,
             "occurrences": np.bincount(stem_of_token),
-            "songs": np.bincount(uses[np.diff(uses, prepend=-1) > 0] // len(texts)),
+            "songs": np.bincount(stem_in_song[is_first_use] // len(texts)),
             "forms": arrays.to_lists(forms, arrays.running_count(np.bincount(stem_of_word))),
         }
     ).drop_null()

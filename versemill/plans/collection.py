@@ -21,14 +21,14 @@ def flatten_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good tracks and rejects apart, and tell why each page or entry was rejected."""
-    entries = tracks.check_entries(read_table(spark, data_dir, "search_pages"))
+    entries = tracks.check_entries(read_texts(spark, data_dir, "search_pages"))
     stored = write_outcomes(entries, new_work_folder(spark, "listings"))
     return stored.rejected.select(*tracks.LISTING_ORDER, "genre", "reason")
 
 
 def select_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 200 search hits of each genre, which is what one collection run takes."""
-    entries = tracks.check_entries(read_table(spark, data_dir, "search_pages"))
+    entries = tracks.check_entries(read_texts(spark, data_dir, "search_pages"))
     return tracks.select_tracks(entries.select(*_TRACK_COLUMNS))
 
 
@@ -70,9 +70,9 @@ def missing_lyrics_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, de-duplicated songs behind all search responses, also written as CSV."""
-    pages, lookup = read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "lyrics_lookup")
+    pages, lookup = read_texts(spark, data_dir, "search_pages"), read_table(spark, data_dir, "lyrics_lookup")
     return corpus_jobs.collect_new_songs(spark, pages, lookup, new_work_folder(spark, "collection"))
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.flatten_tracks(read_table(spark, data_dir, "search_pages"))
+    return tracks.flatten_tracks(read_texts(spark, data_dir, "search_pages"))

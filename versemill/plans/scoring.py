@@ -22,13 +22,13 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every request's likeliest genre and the probability of each genre."""
-    requests = read_table(spark, data_dir, "genre_requests")
+    requests = table_path(data_dir, "genre_requests")
     return answers.answer_requests(spark, requests, load_model(spark, data_dir), new_work_folder(spark, "answers"))
 
 
 def prediction_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every request's JSON response, and return it with what a client would read from it."""
-    requests = read_table(spark, data_dir, "genre_requests")
+    requests = table_path(data_dir, "genre_requests")
     stored = answers.write_responses(spark, requests, load_model(spark, data_dir), new_work_folder(spark, "responses"))
     parsed = stored.withColumn("response", F.from_json("body", scoring.RESPONSE_SCHEMA))
     top_probability = F.try_element_at("response.probabilities", "response.predicted_genre").alias("top_probability")

@@ -58,7 +58,8 @@ def approx_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how much of the submitted wording the saved model knows; a fall means retraining is due."""
-    requests, known = read_table(spark, data_dir, "genre_requests"), read_table(spark, data_dir, "model_vectors")
+    requests = read_texts(spark, data_dir, "genre_requests", "request_id")
+    known = read_table(spark, data_dir, "model_vectors")
     return vocabulary.vocabulary_coverage(requests, read_stop_words(spark, data_dir), known)
 
 

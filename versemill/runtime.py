@@ -65,10 +65,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of few files over all cores ahead of heavy text work. Large scans are not shuffled."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of few files over all cores ahead of heavy text work. Large scans are not shuffled.
+
+    Dealt by ``keys``, rows stay spread through a later aggregate on those keys.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

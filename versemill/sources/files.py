@@ -3,7 +3,9 @@
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_TRACES_OF_AN_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -24,6 +26,14 @@ def find(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in ``folder``. A folder of other files is refused, not wiped."""
+    spark = rows.sparkSession
+    if any(find(spark, f"{folder}/*")) and not any(find(spark, f"{folder}/{_TRACES_OF_AN_OUTPUT}")):
+        raise FileExistsError(f"{folder} holds files that are not an earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
     """Write a new small file; fails if it already exists."""
     file_system, path = _locate(spark, location)

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versemill.sources.files import replacing
+
 
 class Outcome(NamedTuple):
     """The stored halves of a checked table; only the rejected half keeps ``reason``."""
@@ -20,7 +22,7 @@ def write_outcomes(checked: DataFrame, folder: str) -> Outcome:
     parsed once and neither half can be newer than the other.
     """
     tagged = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    tagged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partitionBy="outcome")
+    replacing(tagged, folder).parquet(folder, partitionBy="outcome")
     stored = checked.sparkSession.read.schema(tagged.schema).parquet(folder)
     return Outcome(
         accepted=stored.where(F.col("outcome") == "accepted").drop("outcome", "reason"),

@@ -18,10 +18,10 @@ from versemill.sources import files
 
 
 class Write(NamedTuple):
-    """One finished write. A snapshot stands for itself and all earlier writes."""
+    """One finished write, numbered from 1. It holds the contents of the last ``span`` writes, its own included."""
 
     number: int
-    is_snapshot: bool
+    span: int
     batch: str
     folder: str
 
@@ -33,25 +33,34 @@ class WriteLog:
     spark: SparkSession
     folder: str
 
-    def finished(self, batch: str | None = None) -> Iterator[Write]:
-        """All finished writes, or those of one batch, newest first."""
-        for name in files.find(self.spark, f"{self.folder}/_complete/*-{batch or '*'}"):
-            number, kind, _, its_batch = name.split("-", 3)
-            if batch in (None, its_batch):
-                yield Write(int(number), kind == "snapshot", its_batch, f"{self.folder}/{name}")
+    def finished(self, pattern: str = "*") -> Iterator[Write]:
+        """The finished writes whose markers match a pattern, newest first."""
+        for name in files.find(self.spark, f"{self.folder}/_complete/{pattern}"):
+            number, span, _, batch = name.split("-", 3)
+            yield Write(int(number), int(span), batch, f"{self.folder}/{name}")
 
-    def latest(self, batch: str | None = None) -> Write | None:
-        """The newest such write; none for a missing, empty or half-written folder."""
-        return next(self.finished(batch), None)
+    def latest(self) -> Write | None:
+        """The newest finished write; none for a missing, empty or half-written folder."""
+        return next(self.finished(), None)
+
+    def count(self) -> int:
+        """The number of finished writes."""
+        return newest.number if (newest := self.latest()) else 0
+
+    def numbered(self, number: int) -> Write:
+        """The finished write with this number."""
+        return next(self.finished(f"{number:010d}-*"))
+
+    def has(self, batch: str) -> bool:
+        """Whether a write of this batch has finished."""
+        return any(write.batch == batch for write in self.finished(f"*-{batch}"))
 
     @contextmanager
-    def writing(self, batch: str, is_snapshot: bool = True) -> Iterator[str]:
+    def writing(self, batch: str, span: int = 1) -> Iterator[str]:
         """Give a block a new folder to fill, and mark it finished if the block succeeds."""
         if quote(batch, safe="") != batch:
             raise ValueError(f"batch name {batch!r} is not usable in a file name")
-        kind = "snapshot" if is_snapshot else "delta"
-        number = previous.number + 1 if (previous := self.latest()) else 1
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{batch}"
+        name = f"{self.count() + 1:010d}-{span}-{uuid.uuid4().hex[:8]}-{batch}"
         yield f"{self.folder}/{name}"
         files.create(self.spark, f"{self.folder}/_complete/{name}")
 
@@ -60,9 +69,11 @@ class StoredTable:
     """A Parquet table that takes each named batch exactly once.
 
     Without ``combine``, batches are appended. With it, they are upserts: ``combine`` reduces rows to
-    one per key and must give the same result however the rows are grouped into batches. A batch then
-    costs only its own size, because it is combined with the others when the table is read; after
-    ``max_parts`` batches the table is rewritten as one, which keeps reads cheap.
+    one per key and must give the same result however the rows are grouped into batches. A batch costs
+    only its own size either way, because batches are combined when the table is read.
+
+    To keep reads cheap, every ``fan_in`` parts of equal span are rewritten as one. The number of parts, and of
+    times that a row is rewritten, thus grows only with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -70,11 +81,11 @@ class StoredTable:
         spark: SparkSession,
         folder: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_parts: int = 16,
+        fan_in: int = 16,
     ):
         self._log = WriteLog(spark, folder)
         self._combine = combine
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
@@ -82,16 +93,22 @@ class StoredTable:
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name is complete."""
-        return self._log.latest(batch) is not None
+        return self._log.has(batch)
+
+    def exists(self) -> bool:
+        """Whether any batch is complete."""
+        return self._log.count() > 0
 
     def add(self, rows: DataFrame, batch: str) -> bool:
         """Store a batch, unless one of that name is complete already. Returns whether it was stored."""
         if self.has(batch):
             return False
-        rewrite = self._combine is not None and len(self._parts()) >= self._max_parts
-        if rewrite:
-            rows = rows.unionByName(self._log.spark.read.parquet(*self._parts()))
-        with self._log.writing(batch, is_snapshot=rewrite) as folder:
+        number, span = self._log.count() + 1, 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if span > 1:
+            rows = rows.unionByName(self._log.spark.read.parquet(*self._parts(after=number - span)))
+        with self._log.writing(batch, span) as folder:
             (self._combine(rows) if self._combine else rows).write.parquet(folder)
         return True
 
@@ -103,10 +120,11 @@ class StoredTable:
         rows = self._log.spark.read.parquet(*parts)
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
-    def _parts(self) -> list[str]:
-        parts = []
-        for write in self._log.finished():
+    def _parts(self, after: int = 0) -> list[str]:
+        """The folders that hold all batches after the given number, each batch once."""
+        parts, number = [], self._log.count()
+        while number > after:
+            write = self._log.numbered(number)
             parts.append(write.folder)
-            if write.is_snapshot:
-                break
+            number -= write.span
         return parts

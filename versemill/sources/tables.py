@@ -50,9 +50,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return open_table(spark, table_path(folder, name), name)
 
 
-def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose every text is about to be parsed or stemmed, so that all cores get a share."""
-    return spread(read_table(spark, folder, name))
+def open_texts(spark: SparkSession, source: Source, name: str, *keys: str) -> DataFrame:
+    """``open_table`` for files whose every text is about to be parsed or stemmed: all cores get a share."""
+    return spread(open_table(spark, source, name), *keys) if isinstance(source, str) else source
+
+
+def read_texts(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
+    """``open_texts`` for one table of a folder of tables."""
+    return open_texts(spark, table_path(folder, name), name, *keys)
 
 
 def open_stream(spark: SparkSession, location: str, name: str, max_batch_bytes: int = 1 << 40) -> DataFrame:
