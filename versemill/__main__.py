@@ -7,6 +7,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,7 @@ from versemill.jobs import answers, corpus, training
 from versemill.operators.model import Settings
 from versemill.operators.skipgram import SkipGram
 from versemill.operators.splits import Split
+from versemill.sources.files import replacing
 from versemill.sources.tables import open_stream
 from versemill.streaming.requests import Answers
 
@@ -21,11 +23,14 @@ _ARGUMENT_HELP = {
     "pages": "Parquet files of stored search responses",
     "lookup": "Parquet files of the provider's lyrics",
     "base": "the base corpus, as Parquet or CSV",
+    "collected": "Parquet files of collected songs",
     "corpus": "a labelled corpus, as Parquet or CSV",
     "requests": "Parquet files of submitted texts",
     "model": "the folder of the model",
     "output": "the folder to write to",
     "text": "the lyrics of one song",
+    "name": "a query of versemill.plans, such as text.top_stems_by_genre",
+    "data": "the folder of input tables",
 }
 
 
@@ -35,6 +40,11 @@ def _build_corpus(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"songs": corpus.build_corpus(spark, *sources, options.output, options.tracks_per_genre).count()}
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Clean and de-duplicate songs that were collected earlier, and write them as CSV."""
+    return {"songs": corpus.clean_collected_songs(spark, options.collected, options.output, options.genre).count()}
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Cross-validate, refit and save a model, as a new version if there is one already."""
     result = training.train_and_evaluate(spark, options.corpus, options.model, _recipe(options))
@@ -76,6 +86,14 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"corpus_rows": result.corpus_rows, "test_accuracy": result.test_accuracy}
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Run one of the ready-made queries and write its result as Parquet."""
+    module, _, function = options.name.partition(".")
+    query = getattr(import_module(f"versemill.plans.{module}"), function)
+    replacing(query(spark, options.data), options.output).parquet(options.output)
+    return {"rows": spark.read.parquet(options.output).count()}
+
+
 def _recipe(options: argparse.Namespace) -> training.Recipe:
     grid = [
         Settings(SkipGram(size, min_count=options.min_count), reg_param, options.max_iter)
@@ -98,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
 
     building = add("build-corpus", _build_corpus, "pages", "lookup", "base", "output")
     building.add_argument("--tracks-per-genre", type=int, help="take only each genre's first search hits")
+    cleaning = add("clean", _clean, "collected", "output")
+    cleaning.add_argument("--genre", help="label all the songs with this genre")
     _add_training_options(add("train", _train, "corpus", "model"))
     _add_training_options(add("start-up", _start_up, "corpus", "model"))
     add("evaluate", _evaluate, "corpus", "model")
@@ -106,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = add("answer-stream", _answer_stream, "requests", "model", "output")
     streaming.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     _add_training_options(add("run-all", _run_all, "pages", "lookup", "base", "requests", "output"))
+    add("query", _query, "name", "data", "output")
     return parser
 
 

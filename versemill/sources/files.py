@@ -26,10 +26,15 @@ def find(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    return any(find(spark, pattern))
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in ``folder``. A folder of other files is refused, not wiped."""
     spark = rows.sparkSession
-    if any(find(spark, f"{folder}/*")) and not any(find(spark, f"{folder}/{_TRACES_OF_AN_OUTPUT}")):
+    if exists(spark, f"{folder}/*") and not exists(spark, f"{folder}/{_TRACES_OF_AN_OUTPUT}"):
         raise FileExistsError(f"{folder} holds files that are not an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

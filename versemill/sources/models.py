@@ -54,19 +54,20 @@ def load_model(spark: SparkSession, location: GenreModel | str) -> GenreModel:
         return location
     newest = WriteLog(spark, location).latest()
     folder = newest.folder if newest else location
-    has_description = any(files.find(spark, f"{folder}/{_DESCRIPTION}"))
-    description = json.loads(files.read_bytes(spark, f"{folder}/{_DESCRIPTION}")) if has_description else {}
+    if not files.exists(spark, table_path(folder, "model_vectors")):
+        raise FileNotFoundError(f"{location} holds no complete model")
+    description = _read_description(spark, folder)
     if "classifier_labels" in description:
         labels = tuple(description["classifier_labels"])
         classifier = MLlibClassifier(PipelineModel.load(f"{folder}/classifier"), labels)
-        vectors = load_vectors(spark, folder)
+        vectors, genres = load_vectors(spark, folder), description["genres"]
     else:
         weights = sorted(read_dictionary(spark, folder, "model_weights"), key=lambda row: row.label)
         coefficients = np.array([row.coefficients for row in weights])
         classifier = LinearClassifier(np.array([row.intercept for row in weights]), coefficients)
         vectors = WordVectors(read_table(spark, folder, "model_vectors"), coefficients.shape[1])
-    genres = Genres(tuple(description["genres"])) if description else Genres.from_rows(weights)
-    preparation = Preparation(read_stop_words(spark, folder), genres)
+        genres = description.get("genres") or Genres.from_rows(weights).names
+    preparation = Preparation(read_stop_words(spark, folder), Genres(tuple(genres)))
     return GenreModel(preparation, vectors, classifier, _read_tuning(description))
 
 
@@ -122,6 +123,11 @@ def _describe(model: GenreModel) -> dict:
     return description
 
 
+def _read_description(spark: SparkSession, folder: str) -> dict:
+    location = f"{folder}/{_DESCRIPTION}"
+    return json.loads(files.read_bytes(spark, location)) if files.exists(spark, location) else {}
+
+
 def _read_tuning(description: dict) -> Tuning | None:
     if "grid" not in description:
         return None
