@@ -38,6 +38,14 @@ def test_number_rows(rows):
     assert number_rows(rows.where("false"), "row_no", ["row_id"]).collect() == []
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, rows):
+    numbered = number_rows(rows, "row_no", ["row_id"])
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, before)
+
+
 def test_running_totals(rows):
     totals = running_totals(rows.dropna(), ["row_id"], {"sum": F.col("row_id")}, ["key"])
     expected = [

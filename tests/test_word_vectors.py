@@ -1,5 +1,6 @@
 """Learning word vectors and averaging them."""
 
+import itertools
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,26 @@ def test_a_shard_with_too_many_words_is_trained_in_pieces(monkeypatch):
     assert [word for piece in pieces for word in piece["word"].to_pylist()] == words
 
 
+def test_the_matrix_steps_equal_a_loop_over_pairs_of_neighbours():
+    random = np.random.default_rng(0)
+    settings = SkipGram(size=3, window=3, negatives=0)
+    words, songs = random.integers(20, size=130), np.sort(random.integers(12, size=130))
+    learned = random.normal(size=(20, 3)).astype(np.float32)
+    tables, histories = np.stack([learned, np.zeros((20, 3))]), np.ones((2, 20, 1))
+    for start in range(0, len(words), skipgram._STEP_TOKENS):
+        gradients = np.zeros_like(tables)
+        for here, near in itertools.product(range(len(words))[start:][: skipgram._STEP_TOKENS], range(len(words))):
+            if songs[here] == songs[near] and 0 < abs(here - near) <= 3:
+                vector, context = tables[0, words[here]], tables[1, words[near]]
+                error = (4 - abs(here - near)) / 3 / (1 + np.exp(vector @ context))
+                gradients[0, words[here]] += error * context
+                gradients[1, words[near]] += error * vector
+        histories += (gradients**2).sum(2, keepdims=True)
+        tables += settings.learning_rate * gradients / np.sqrt(histories)
+    skipgram._descend(learned, words, songs, settings)
+    np.testing.assert_allclose(learned, tables[0], atol=1e-5)
+
+
 def test_unknown_words_count_as_zeros(spark, either_lookup):
     table = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 6.0])], "word string, vector array<float>")
     word_lists = [["a", "b", "a"], ["", "b", "other"], [], None, ["other"], ["a"] * 200_000]

@@ -16,10 +16,12 @@ from versemill.runtime import arrow_call, materialize, ship_package
 
 BROADCAST_LIMIT_SETTING = "spark.versemill.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
+# The most songs, and the most word occurrences, in a block that is joined with its words.
 _BLOCK_SONGS, _BLOCK_WORDS = 1 << 14, 1 << 22
 
 # Takes a batch of word lists and table rows that include all its known words; gives one struct per list.
 Lookup = Callable[[pa.Array, pa.Table], pa.StructArray]
+# Turns a matrix with one row per song into another.
 Activation = Callable[[np.ndarray], np.ndarray]
 
 
@@ -118,8 +120,8 @@ def is_nonzero(vector: Column | str) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
-def _block_of(words: Column) -> Column:
+def _block_of(length: Column) -> Column:
     """Group nearby songs of similar length; the longer they are, the fewer share a block."""
-    length_class = F.ceil(F.log2(F.greatest(words, F.lit(_BLOCK_WORDS // _BLOCK_SONGS))))
+    length_class = F.ceil(F.log2(F.greatest(length, F.lit(_BLOCK_WORDS // _BLOCK_SONGS))))
     stretch = F.floor(F.monotonically_increasing_id() * F.pow(2, length_class) / _BLOCK_WORDS)
     return F.xxhash64(length_class, stretch)

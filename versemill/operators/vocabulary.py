@@ -142,8 +142,8 @@ def vocabulary_coverage(requests: DataFrame, stop_words: Collection[str], vocabu
     checked = WordTable(vocabulary.select("word"), _OFFSET_BYTES).consult(
         daily, word_stems("lyrics", stop_words), ["request_day"], _find_unknown, "stems int, unknown array<string>"
     )
-    is_blind = (F.size("unknown") == F.col("stems")).alias("is_blind")
-    words = checked.select("request_day", "stems", is_blind, F.posexplode_outer("unknown").alias("position", "word"))
+    flagged = checked.withColumn("is_blind", F.size("unknown") == F.col("stems"))
+    words = flagged.select("request_day", "stems", "is_blind", F.posexplode_outer("unknown").alias("position", "word"))
     opens_request = F.coalesce("position", F.lit(0)) == 0
     days = words.groupBy("request_day").agg(
         F.count_if(opens_request).alias("requests"),

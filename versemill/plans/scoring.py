@@ -51,5 +51,5 @@ def worst_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every artist's two likeliest genres, judged by the lyrics of all their songs."""
+    """Every artist's two likeliest genres, from the lyrics of all their songs."""
     return scoring.artist_genre_profile(read_texts(spark, data_dir, "base_songs"), load_model(spark, data_dir))
