@@ -57,8 +57,10 @@ def rough_run(spark, odd_dir, tmp_path):
     return run
 
 
-def test_answers(rough_run, odd_dir):
+def test_answers_with_their_state_on_disk(spark, rough_run, odd_dir, tmp_path):
     assert_matches_sql(rough_run("genre_requests", Answers, odd_dir).result(), REQUEST_ANSWERS_SQL, odd_dir)
+    assert any(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_request_counts(rough_run, odd_dir):

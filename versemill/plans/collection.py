@@ -7,8 +7,7 @@ from versemill.functions.web_pages import page_lyrics
 from versemill.jobs import corpus as corpus_jobs
 from versemill.operators import lyrics, tracks
 from versemill.runtime import materialize, new_work_folder
-from versemill.sources.quarantine import write_outcomes
-from versemill.sources.tables import read_table, read_texts
+from versemill.sources.tables import read_table, read_texts, table_path
 
 _TRACK_COLUMNS = (*tracks.LISTING_ORDER, "artist_name", "track_name", "release_date", "genre")
 
@@ -21,8 +20,8 @@ def flatten_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good tracks and rejects apart, and tell why each page or entry was rejected."""
-    entries = tracks.check_entries(read_texts(spark, data_dir, "search_pages"))
-    stored = write_outcomes(entries, new_work_folder(spark, "listings"))
+    pages = table_path(data_dir, "search_pages")
+    stored = corpus_jobs.import_listings(spark, pages, new_work_folder(spark, "listings"))
     return stored.rejected.select(*tracks.LISTING_ORDER, "genre", "reason")
 
 
@@ -70,7 +69,7 @@ def missing_lyrics_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, de-duplicated songs behind all search responses, also written as CSV."""
-    pages, lookup = read_texts(spark, data_dir, "search_pages"), read_table(spark, data_dir, "lyrics_lookup")
+    pages, lookup = table_path(data_dir, "search_pages"), table_path(data_dir, "lyrics_lookup")
     return corpus_jobs.collect_new_songs(spark, pages, lookup, new_work_folder(spark, "collection"))
 
 

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from versemill.jobs.corpus import import_deliveries
 from versemill.operators import deliveries
 from versemill.operators.corpus import SONG_COLUMNS
 from versemill.runtime import new_work_folder
-from versemill.sources.quarantine import write_outcomes
-from versemill.sources.tables import read_texts
+from versemill.sources.tables import read_texts, table_path
 
 
 def read_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good records of all deliveries as one typed table, quarantining the rest, and return it."""
-    records = deliveries.check_records(read_texts(spark, data_dir, "corpus_files"))
-    stored = write_outcomes(records, new_work_folder(spark, "deliveries"))
+    stored = import_deliveries(spark, table_path(data_dir, "corpus_files"), new_work_folder(spark, "deliveries"))
     return stored.accepted.select("file_id", "record_no", *SONG_COLUMNS)
 
 

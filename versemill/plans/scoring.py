@@ -8,14 +8,13 @@ from versemill.jobs.training import evaluate_model
 from versemill.operators import scoring
 from versemill.runtime import new_work_folder
 from versemill.sources.models import load_model
-from versemill.sources.quarantine import write_outcomes
 from versemill.sources.tables import read_table, read_texts, table_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable and unusable requests apart, and give each one's status and number of deliveries."""
-    checked = scoring.check_requests(read_table(spark, data_dir, "genre_requests"))
-    accepted, rejected = write_outcomes(checked, new_work_folder(spark, "requests"))
+    requests = table_path(data_dir, "genre_requests")
+    accepted, rejected = answers.screen_requests(spark, requests, new_work_folder(spark, "requests"))
     stored = accepted.unionByName(rejected, allowMissingColumns=True)
     return stored.select("request_id", "status", F.col("reason").alias("error"), "deliveries")
 
