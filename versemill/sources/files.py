@@ -49,6 +49,13 @@ def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"{location} could not be renamed to {new_location}")
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The whole content of a small file."""
     file_system, path = _locate(spark, location)
