@@ -35,8 +35,8 @@ def test_the_query_scores_every_document_in_every_category(spark, data_dir):
     assert scores[["toxicity", "insult_score", "contempt_score", "threat_score"]].stack().between(0, 1).all()
 
 
-def test_each_model_also_reads_the_categories_before_it(chain):
-    assert [len(model.weights) - len(chain.terms) for model in chain.models] == [0, 1, 2]
+def test_each_model_reads_the_terms_the_length_and_the_categories_before_it(chain):
+    assert [len(model.weights) for model in chain.models] == [len(chain.terms) + 1 + earlier for earlier in range(3)]
 
 
 def test_out_of_fold_probabilities_cannot_memorise_a_row():

@@ -79,17 +79,19 @@ class Spans:
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, starts, ends, np.searchsorted(starts, text_offsets))
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each span, or of its first ``max_bytes``, taken eight bytes at a time."""
-        ends = self.ends if max_bytes is None else np.minimum(self.ends, self.starts + max_bytes)
-        steps = (ends - self.starts + 7) >> 3
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each span, taken eight bytes at a time."""
+        steps = (self.ends - self.starts + 7) >> 3
         before = running_count(steps)
         at = 8 * np.arange(before[-1]) + np.repeat(self.starts - 8 * before[:-1], steps)
-        remaining = (np.repeat(ends, steps) - at).view(np.uint64)
-        eight_bytes = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))[at]
-        own_bytes = eight_bytes << (64 - 8 * np.minimum(remaining, 8))
+        remaining = (np.repeat(self.ends, steps) - at).view(np.uint64)
+        own_bytes = self.eight_bytes(at) << (64 - 8 * np.minimum(remaining, 8))
         return np.add.reduceat(mix(own_bytes + remaining * _GOLDEN_RATIO), before[:-1])
 
+    def eight_bytes(self, positions: np.ndarray) -> np.ndarray:
+        """The bytes from each position on as one number, the first byte lowest."""
+        return np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))[positions]
+
 
 def exact_words(texts: pa.Array) -> Spans:
     """The runs of characters between ASCII white space, unchanged."""

@@ -1,9 +1,9 @@
 """Score toxicity with a classifier chain (Read et al., 2011).
 
-One linear model per category reads which telling words and word beginnings a text holds, and the probabilities of
-all categories before it. In training those probabilities come from models that have not seen the row, so that a later
-model learns how far it can really trust an earlier one. Terms only ever count against a text: harmless padding
-cannot hide an insult.
+One linear model per category reads how often a text holds telling words and word beginnings, how long it is, and the
+probabilities of all categories before it. In training those probabilities come from models that have not seen the
+row, so that a later model learns how far it can really trust an earlier one. Terms only ever count against a text, so
+there are no friendly words with which to offset an insult.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versemill.functions.arrays import flatten, from_matrix, row_of_items, to_lists
+from versemill.functions.arrays import flatten, from_matrix, row_of_items, running_count, to_lists
 from versemill.llm.batches import plain_words, text_function
 from versemill.llm.documents import labelled_sample, stored, text_or_empty
 from versemill.llm.logistic import LinearModel, SparseMatrix, fit_logistic
@@ -31,10 +31,12 @@ CATEGORY_CUES = {
     "threat": ("beat", "destroy", "die", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
+_EVIDENCE = "terms array<int>, counts array<int>, length_class int"
+_SHORT_TEXT_TERMS = 512
 _FOLDS = 4
-_PENALTY = 1.0
+_PENALTY = 0.3
 # Word beginnings of these lengths stand in for stems in any language.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 # A term is telling if texts of a category hold it this often, this many standard deviations and times above chance.
 _MIN_SUPPORT, _MIN_DEVIATIONS, _MIN_ODDS_RATIO = 3, 3.5, 4.0
 
@@ -49,7 +51,7 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
-        features = _as_matrix(_held_terms(texts, self.terms), len(self.terms))
+        features = _as_matrix(_evidence(texts, self.terms), len(self.terms))
         found = []
         for model in self.models:
             found.append(model.probabilities(features))
@@ -82,10 +84,10 @@ def fit_toxicity_chain(
     terms = _telling_terms(sample, len(categories), max_terms)
 
     # Copies share a fold, and rows that look alike to the models are fetched once, with their count.
-    held = text_function(lambda texts: _held_terms(texts, terms), "array<int>", F.col("text"))
-    rows = sample.select(held.alias("terms"), F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"), "labels")
+    evidence = text_function(lambda texts: _evidence(texts, terms), _EVIDENCE, F.col("text"))
+    rows = sample.select(evidence.alias("evidence"), F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"), "labels")
     rows = rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64(*rows.columns)).toArrow().sort_by("order")
-    features = _as_matrix(rows["terms"], len(terms))
+    features = _as_matrix(rows["evidence"].combine_chunks(), len(terms))
     folds, counts = rows["fold"].to_numpy(), rows["count"].to_numpy()
 
     models = []
@@ -133,24 +135,33 @@ def _mentions(text: Column, cues: Sequence[str]) -> Column:
 
 
 def _term_hashes(texts: pa.Array) -> pa.ListArray:
-    """Per text, the hashes of its words and of their beginnings, with repeats."""
+    """Per text, a number for each of its words and for each of their beginnings, with repeats."""
     spans = plain_words(texts)
-    hashes = np.column_stack([spans.hashes(), *(spans.hashes(length) + np.uint64(length) for length in _STEM_BYTES)])
-    return to_lists(pa.array(hashes.view(np.int64).ravel()), spans.offsets * hashes.shape[1])
+    stem_bytes = np.array(_STEM_BYTES, np.uint64)
+    stems = spans.eight_bytes(spans.starts)[:, None] << (64 - 8 * stem_bytes)
+    exists = (spans.ends - spans.starts)[:, None] >= [1, *_STEM_BYTES]
+    terms = np.column_stack([spans.hashes(), stems])[exists]
+    return to_lists(pa.array(terms.view(np.int64)), running_count(exists.sum(axis=1))[spans.offsets])
 
 
-def _held_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
-    """Per text, the ascending numbers of the ``terms`` that it holds."""
+def _evidence(texts: pa.Array, terms: np.ndarray) -> pa.StructArray:
+    """Per text, the ascending numbers of the ``terms`` that it holds, their counts, and its size in binary digits."""
     hashes, offsets = flatten(_term_hashes(texts))
     numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
     hits = np.flatnonzero(numbers >= 0)
-    entries = np.unique((np.searchsorted(offsets, hits, side="right") - 1) << 32 | numbers[hits])
-    return to_lists(pa.array(entries.astype(np.int32)), np.searchsorted(entries >> 32, np.arange(len(texts) + 1)))
-
-
-def _as_matrix(held_terms: pa.Array, width: int) -> SparseMatrix:
-    columns, offsets = flatten(held_terms)
-    return SparseMatrix.of_ones(row_of_items(offsets), columns.to_numpy(), len(held_terms), width)
+    rows = np.searchsorted(offsets, hits, side="right") - 1
+    entries, counts = np.unique(rows << 32 | numbers[hits], return_counts=True)
+    entry_offsets = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
+    lists = [to_lists(pa.array(values.astype(np.int32)), entry_offsets) for values in (entries, counts)]
+    return pa.StructArray.from_arrays([*lists, np.frexp(np.diff(offsets))[1]], ["terms", "counts", "length_class"])
+
+
+def _as_matrix(evidence: pa.StructArray, width: int) -> SparseMatrix:
+    """Repeats count less and less. Length counts in a text's favour, because a long one holds more terms by chance."""
+    (columns, offsets), (counts, _) = flatten(evidence.field("terms")), flatten(evidence.field("counts"))
+    values = np.log2(1 + counts.to_numpy())
+    matrix = SparseMatrix(row_of_items(offsets), columns.to_numpy(), values, len(evidence), width)
+    return matrix.with_column(-np.log1p(2.0 ** evidence.field("length_class").to_numpy() / _SHORT_TEXT_TERMS))
 
 
 def _telling_terms(sample: DataFrame, categories: int, max_terms: int) -> np.ndarray:
