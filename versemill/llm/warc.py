@@ -15,7 +15,9 @@ _BASE32 = string.ascii_uppercase + "234567"
 _BASE32_DIGITS = string.digits + string.ascii_uppercase[:22]
 # The standard's name for a revisit whose payload equals that of an earlier response.
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_PAYLOAD_FIELDS = ("payload", "payload_bytes", "payload_digest")
+_RESPONSE_FIELDS = (
+    "record_type", "refers_to", "declared_digest", "http_headers", "payload_bytes", "payload_digest", "archive",
+)
 
 
 def archive_pages(
@@ -46,40 +48,29 @@ def archive_pages(
 def assemble_captures(records: DataFrame) -> DataFrame:
     """Nest the rows of ``read_records`` into one row per response or revisit record.
 
-    A capture has ``capture_id``, ``target_uri``, ``date``, its ``response``, and lists of its ``requests`` and
-    ``metadata`` records, ordered by id and empty if there are none. ``WARC-Concurrent-To`` links count in either
-    direction, across files, and also by way of one other record, as when metadata names only the request. Of records
-    with the same id one counts. Records without an id, or that no link ties to a response, belong to no capture.
+    A capture has ``capture_id``, ``target_uri``, ``date``, its ``response``, lists of its ``requests`` and ``metadata``
+    records, ordered by id and empty if there are none, and the response's ``payload``. ``WARC-Concurrent-To`` links
+    count in either direction, across files, and also by way of one other record, as when metadata names only the
+    request. Of records with the same id one counts. Records without an id, or that no link ties to a response, belong to
+    no capture.
+
+    The joins run without the responses' payloads. Those are read again and added last, and only if they are selected.
     """
-    records = stored(records.select(*RECORDS.names).where(F.col("record_id").isNotNull()), "warc-records")
+    records = records.select(*RECORDS.names).where(F.col("record_id").isNotNull())
     is_capture = F.col("record_type").isin("response", "revisit")
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = named.union(named.select("other", "record_id"))
-    direct = links.join(records.where(is_capture), "record_id", "left_semi").toDF("capture_id", "record_id")
-    reached = direct.join(links, "record_id").select("capture_id", F.explode(F.array("record_id", "other")).alias("record_id"))
+    light = stored(records.withColumn("payload", F.when(~is_capture, F.col("payload"))), "warc-records")
+    response = F.struct(*_RESPONSE_FIELDS).alias("response")
 
-    def gathered(record_type: str, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("record_type") == record_type, F.struct("record_id", *fields))))
+    def one_per_capture(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        copies = rows.where(is_capture).groupBy(F.col("record_id").alias("capture_id"))
+        return copies.agg(F.min_by(value, F.struct("target_uri", "date", response)).alias(name))
 
-    companions = records.where(F.col("record_type").isin("request", "metadata")).join(reached, "record_id")
-    companions = companions.groupBy("capture_id").agg(
-        gathered("request", "http_headers", "payload").alias("requests"),
-        gathered("metadata", F.make_valid_utf8(F.col("payload").cast("string")).alias("content")).alias("metadata"),
-    )
-    responses = records.where(is_capture).withColumnRenamed("record_id", "capture_id")
-    copy = F.row_number().over(Window.partitionBy("capture_id").orderBy("target_uri", "date", "payload_digest"))
-    response = F.struct("record_type", "refers_to", "declared_digest", "http_headers", *_PAYLOAD_FIELDS, "archive")
     return (
-        responses.withColumn("copy", copy)
-        .where(F.col("copy") == 1)
-        .join(companions, "capture_id", "left")
-        .select(
-            "capture_id",
-            "target_uri",
-            "date",
-            response.alias("response"),
-            *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")),
-        )
+        one_per_capture(light, F.struct("target_uri", "date", response), "capture")
+        .join(_companions(light, is_capture), "capture_id", "left")
+        .join(one_per_capture(records, F.col("payload"), "payload"), "capture_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+        .select("capture_id", "capture.*", "requests", "metadata", "payload")
     )
 
 
@@ -100,6 +91,24 @@ def with_originals(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return salted_lookup(rows, originals, ["original_id"], ["capture_id"]).select("row.*", "original")
 
 
+def _companions(records: DataFrame, is_capture: Column) -> DataFrame:
+    """Per ``capture_id``, the request and metadata records that are at most two links away."""
+    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    links = named.union(named.select("other", "record_id"))
+    direct = links.join(records.where(is_capture), "record_id", "left_semi").toDF("capture_id", "record_id")
+    reached = direct.join(links, "record_id").select("capture_id", F.explode(F.array("record_id", "other")))
+    reached = reached.toDF("capture_id", "record_id").where(F.col("capture_id") != F.col("record_id"))
+
+    def gathered(record_type: str, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("record_type") == record_type, F.struct("record_id", *fields))))
+
+    members = records.where(F.col("record_type").isin("request", "metadata")).join(reached, "record_id")
+    return members.groupBy("capture_id").agg(
+        gathered("request", "http_headers", "payload").alias("requests"),
+        gathered("metadata", F.make_valid_utf8(F.col("payload").cast("string")).alias("content")).alias("metadata"),
+    )
+
+
 def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The key of each page that revisits another, and that page's id as ``original_id``."""
     payloads = pages.where(F.octet_length("text") >= min_revisit_bytes)
