@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from versemill.functions import arrays
+from versemill.operators.joins import salted_lookup
 from versemill.runtime import arrow_call, materialize, ship_package
 
 BROADCAST_LIMIT_SETTING = "spark.versemill.maxBroadcastBytes"
@@ -30,7 +31,7 @@ class WordTable:
 
     It is measured once, and broadcast if it is within ``spark.versemill.maxBroadcastBytes``. A larger table
     stays distributed, and each block of songs is sent just the rows of its own distinct words. However
-    common a word is, it then travels once per block and not once per occurrence.
+    common a word is, it then travels once per block and not once per occurrence, and its blocks are salted.
     """
 
     def __init__(self, rows: DataFrame, bytes_per_word: int):
@@ -66,7 +67,7 @@ class WordTable:
         # Blocks follow row positions, so they are fixed in storage before two branches rely on them.
         blocks = materialize(songs.withColumn("_block", _block_of(F.array_size("_words"))))
         wanted = blocks.select(F.col("_block").alias("_wanted_by"), F.explode("_words").alias("word")).distinct()
-        entries = wanted.join(self.rows.hint("merge"), "word")
+        entries = salted_lookup(materialize(wanted), self.rows, ["word"], ["_wanted_by"], "inner", hint="merge")
         ship_package(songs.sparkSession)
         schema = StructType([*kept, StructField("_found", DataType.fromDDL(returns))])
         found = blocks.groupBy("_block").cogroup(entries.groupBy("_wanted_by")).applyInArrow(look_up, schema)

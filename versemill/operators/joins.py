@@ -17,18 +17,24 @@ def salted_lookup(
     row_id: Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    hint: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, as an ``inner`` or ``left`` join.
 
     The keys are counted first. The rows of a hot key, null included, are then dealt by their ``row_id``
     columns over as many salts as its size calls for, and only the table rows of hot keys are copied. Adaptive
     execution cannot split such a join by itself, because the table side comes straight out of an aggregate.
+    A ``hint`` names the join strategy.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(hint) if hint else side
+
     key_hash = F.xxhash64(*keys).alias("_key")
     sizes = rows.groupBy(key_hash).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
     hot_keys = sizes.orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS).toArrow()
     if len(hot_keys) == 0:
-        return rows.join(table, list(keys), how)
+        return rows.join(hinted(table), list(keys), how)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(_MAX_SALTS))
@@ -38,4 +44,4 @@ def salted_lookup(
 
     dealt = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(hinted(copied), [*keys, "_salt"], how).drop("_salt")

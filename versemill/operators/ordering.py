@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from versemill.runtime import materialize
+from versemill.runtime import materialize, stored
 
 Order = Sequence[Column | str]
 
@@ -65,8 +65,8 @@ def number_runs(rows: DataFrame, name: str, *run: Column) -> DataFrame:
     marked = materialize(rows.withColumns(marks))
     runs = marked.groupBy("_run").agg(F.count("*").alias("_rows"), F.min("_position").alias("_start"))
     # One row per partition or file: no more than Spark already tracks to schedule the scan.
-    shifts = runs.select("_run", (_sum_before("_rows", Window.orderBy("_run")) - F.col("_start")).alias("_shift"))
-    numbered = marked.join(F.broadcast(materialize(shifts)), "_run")
+    shifts = runs.select("_run", (sum_before("_rows", Window.orderBy("_run")) - F.col("_start")).alias("_shift"))
+    numbered = marked.join(stored(shifts, "row-numbers"), "_run")
     return numbered.select((F.col("_position") + F.col("_shift")).alias(name), *rows.columns)
 
 
@@ -82,7 +82,7 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column],
     offsets = subtotals.select(
         *keys,
         "_range",
-        *(_sum_before(name, group.orderBy("_range")).alias(name) for name in totals),
+        *(sum_before(name, group.orderBy("_range")).alias(name) for name in totals),
         *(F.sum(name).over(group).alias(f"{name}_overall") for name in totals),
     )
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -90,5 +90,6 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column],
     return ranged.join(offsets, [*keys, "_range"]).withColumns(running).drop("_range")
 
 
-def _sum_before(amount: str, ordered: WindowSpec) -> Column:
+def sum_before(amount: str, ordered: WindowSpec) -> Column:
+    """The total of an amount over the earlier rows of an ordered window."""
     return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)

@@ -56,6 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read it back.
+
+    Like ``materialize`` it outlives any executor. A table also has a known size, by which Spark decides whether to
+    broadcast it before it shuffles the other side of a join, and its readers fetch only their columns.
+    """
+    folder = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block; lost partitions are recomputed from lineage."""
