@@ -1,10 +1,10 @@
 """Learning word vectors and averaging them."""
 
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ def counts(examples):
     return Counter(stem for row in examples.collect() for stem in row.stems if stem)
 
 
-@pytest.mark.parametrize("shard_tokens", [None, 10_000, 550], ids=["one shard", "four shards", "two merge levels"])
+@pytest.mark.parametrize("shard_tokens", [1_000_000, 10_000, 550], ids=["one shard", "four shards", "two merge levels"])
 def test_every_stem_gets_a_vector_near_those_of_its_theme(examples, counts, shard_tokens):
     learned = fit_word_vectors(examples, SkipGram(size=24, shard_tokens=shard_tokens)).collect()
     assert sorted((row.word, row.occurrences) for row in learned) == sorted(counts.items())
@@ -57,28 +57,44 @@ def test_songs_without_words_give_no_vectors(spark):
     assert fit_word_vectors(songs).collect() == fit_word_vectors(songs.limit(0)).collect() == []
 
 
-def test_a_shard_with_too_many_words_is_trained_in_pieces(monkeypatch):
-    monkeypatch.setattr(skipgram, "_MAX_SHARD_WORDS", 30)
-    words = [f"w{n}" for n in range(100)]
-    pieces = list(skipgram._train_shard(pa.array(words), np.zeros(100), SkipGram(size=4)))
-    assert max(map(len, pieces)) <= 30
-    assert [word for piece in pieces for word in piece["word"].to_pylist()] == words
+def test_a_huge_vocabulary_in_one_shard_gives_each_word_once(spark):
+    texts = spark.range(80_000).select(
+        F.col("id").alias("row_id"), F.format_string("a%1$d love b%1$d", "id").alias("text")
+    )
+    learned = fit_word_vectors(
+        texts.withColumn("stems", F.split("text", " ")), SkipGram(size=2, shard_tokens=1_000_000)
+    )
+    counted = learned.groupBy("occurrences").agg(F.count("*"), F.count_distinct("word"))
+    assert_same_rows(counted, [(1, 160_000, 160_000), (80_000, 1, 1)])
 
 
-def test_the_matrix_steps_equal_a_loop_over_pairs_of_neighbours():
+def test_the_number_of_tasks_grows_with_the_corpus(spark, examples, counts):
+    shards = 2 * skipgram._SHARDS_PER_TASK * spark.sparkContext.defaultParallelism
+    learned = fit_word_vectors(examples, SkipGram(size=2, shard_tokens=counts.total() // shards))
+    tasks = re.search(r"passthrough\(.*, (\d+)\), REPARTITION", learned._jdf.queryExecution().executedPlan().toString())
+    assert int(tasks[1]) >= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_the_matrix_steps_equal_a_loop_over_neighbours_and_noise_words():
     random = np.random.default_rng(0)
-    settings = SkipGram(size=3, window=3, negatives=0)
+    settings = SkipGram(size=3, window=3, negatives=2)
     words, songs = random.integers(20, size=130), np.sort(random.integers(12, size=130))
     learned = random.normal(size=(20, 3)).astype(np.float32)
+    odds, steps = np.bincount(words) ** 0.75, range(0, len(words), skipgram._STEP_TOKENS)
+    noise = np.random.default_rng(settings.seed).choice(20, (len(steps), skipgram._NOISE_WORDS), p=odds / odds.sum())
     tables, histories = np.stack([learned, np.zeros((20, 3))]), np.ones((2, 20, 1))
-    for start in range(0, len(words), skipgram._STEP_TOKENS):
+    for start, noise_words in zip(steps, noise):
         gradients = np.zeros_like(tables)
         for here, near in itertools.product(range(len(words))[start:][: skipgram._STEP_TOKENS], range(len(words))):
             if songs[here] == songs[near] and 0 < abs(here - near) <= 3:
-                vector, context = tables[0, words[here]], tables[1, words[near]]
-                error = (4 - abs(here - near)) / 3 / (1 + np.exp(vector @ context))
-                gradients[0, words[here]] += error * context
-                gradients[1, words[near]] += error * vector
+                pairs = [
+                    (words[near], 1, 1), *((word, 0, settings.negatives / len(noise_words)) for word in noise_words)
+                ]
+                for other, label, weight in pairs:
+                    vector, context = tables[0, words[here]], tables[1, other]
+                    error = weight * (4 - abs(here - near)) / 3 * (label - 1 / (1 + np.exp(-vector @ context)))
+                    gradients[0, words[here]] += error * context
+                    gradients[1, other] += error * vector
         histories += (gradients**2).sum(2, keepdims=True)
         tables += settings.learning_rate * gradients / np.sqrt(histories)
     skipgram._descend(learned, words, songs, settings)
