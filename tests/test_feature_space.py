@@ -85,6 +85,33 @@ def test_the_approximate_search_reaches_its_recall_with_many_blocks(spark):
     assert_good_neighbours(found, np.arange(4000), unit_length(cloud(4000)))
 
 
+def test_real_songs_need_few_more_rounds_in_sixteen_times_as_many_blocks(spark, data_dir, caplog):
+    caplog.set_level("INFO", neighbours.__name__)
+    vectors, rounds = song_directions(data_dir)[1].astype(np.float32), []
+    for block_points in 512, 32:
+        caplog.clear()
+        found = neighbours.approximate_neighbours(as_points(spark, vectors), 500, 5, block_points=block_points)
+        assert_good_neighbours(found, np.arange(len(vectors)), unit_length(vectors))
+        rounds.append(sum(record.name == neighbours.__name__ for record in caplog.records))
+    assert rounds[1] <= rounds[0] + 3
+
+
+def test_the_exact_search_skips_distant_tiles(spark, caplog):
+    caplog.set_level("INFO", neighbours.__name__)
+    noise = np.random.default_rng(2).normal(scale=0.02, size=(300, 10))
+    vectors = (np.eye(10)[np.arange(300) % 3] + noise).astype(np.float32)
+    found = neighbours.exact_neighbours(as_points(spark, vectors), size=10, count=4, tile_points=25)
+    assert_same_rows(found, true_neighbours(np.arange(300), unit_length(vectors), 4))
+    compared, possible = caplog.records[-1].args
+    assert possible == 66 and compared < possible / 2
+
+
+@pytest.mark.parametrize("search", [neighbours.exact_neighbours, neighbours.approximate_neighbours])
+@pytest.mark.parametrize("points", [0, 1, 3])
+def test_fewer_points_than_neighbours(spark, search, points):
+    assert search(as_points(spark, cloud(3)).limit(points), size=10, count=5).count() == points * (points - 1)
+
+
 def test_cluster_songs(spark, data_dir):
     ids, points = song_directions(data_dir)
     rows = feature_space.cluster_songs(spark, data_dir).orderBy("row_id").toPandas()
