@@ -11,7 +11,7 @@ from tests.comparison import write_table
 from versemill import runtime
 from versemill.functions.genres import Genres
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
-from versemill.sources.tables import MAX_DICTIONARY_ROWS, read_stop_words
+from versemill.sources.tables import DICTIONARY_LIMIT_SETTING, MAX_DICTIONARY_ROWS, read_stop_words
 
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path):
@@ -51,10 +51,12 @@ def test_a_word_table_is_broadcast_only_within_the_limit(spark, configure, capsy
     assert ("SortMergeJoin" in capsys.readouterr().out) == is_joined
 
 
-def test_an_oversized_dictionary_is_refused(spark, tmp_path):
+def test_an_oversized_dictionary_is_refused_unless_the_limit_is_raised(spark, tmp_path, configure):
     write_table(tmp_path / "stop_words.parquet", "stop_words", [(str(n),) for n in range(MAX_DICTIONARY_ROWS + 1)])
     with pytest.raises(ValueError, match="more than"):
         read_stop_words(spark, str(tmp_path))
+    configure(DICTIONARY_LIMIT_SETTING, str(MAX_DICTIONARY_ROWS + 1))
+    assert len(read_stop_words(spark, str(tmp_path))) == MAX_DICTIONARY_ROWS + 1
 
 
 @pytest.mark.parametrize("labels", [{"pop": 0, "unknown": 2}, {"pop": 0, "rock": 1}])

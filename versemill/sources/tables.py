@@ -29,6 +29,7 @@ SCHEMAS = {
     "model_weights": "genre string, label int, intercept double, coefficients array<double>",
 }
 
+DICTIONARY_LIMIT_SETTING = "spark.versemill.maxDictionaryRows"
 MAX_DICTIONARY_ROWS = 10_000
 
 # An input of a job: rows that the caller already has, or the location of their files.
@@ -75,9 +76,10 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_dictionary(spark: SparkSession, folder: str, name: str) -> list[Row]:
     """Fetch a table of settings, such as labels or stop words, refusing one that is not small."""
-    rows = read_table(spark, folder, name).take(MAX_DICTIONARY_ROWS + 1)
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"{table_path(folder, name)} has more than {MAX_DICTIONARY_ROWS} rows")
+    limit = int(spark.conf.get(DICTIONARY_LIMIT_SETTING, str(MAX_DICTIONARY_ROWS)))
+    rows = read_table(spark, folder, name).take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"{table_path(folder, name)} has more than {limit} rows; see {DICTIONARY_LIMIT_SETTING}")
     return rows
 
 
