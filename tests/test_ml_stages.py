@@ -1,12 +1,32 @@
 """The genre model inside MLlib's own tools."""
 
-from pyspark.ml import Pipeline
+import json
+import subprocess
+import sys
+from pathlib import Path
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import Word2Vec
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 
+import versemill
 from tests.toy_corpus import toy_songs, verse
+from versemill import stages
+from versemill.functions.genres import Genres
 from versemill.ml import GenreClassifier
 
+PREPARE_ONE_TITLE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+song = spark.sql("SELECT 'The Running, and Falling!' AS title, 'rock' AS genre")
+print(PipelineModel.load(sys.argv[2]).transform(song).selectExpr("to_json(struct(label, stems))").first()[0])
+"""
+
 
 def test_a_cross_validated_pipeline_is_saved_whole_and_scores_unlabelled_text(spark, tmp_path):
     classifier = GenreClassifier(maxIter=8)
@@ -23,3 +43,41 @@ def test_a_cross_validated_pipeline_is_saved_whole_and_scores_unlabelled_text(sp
     answer = loaded.transform(spark.createDataFrame([(verse("rain"),)], "lyrics string")).first()
     assert loaded.avgMetrics[0] > 0.9 and loaded.bestModel.stages[0].model.statistics[:3] == (12, 0.01, 8)
     assert (answer.lyrics, answer.prediction, answer.probability.argmax()) == (verse("rain"), 2.0, 2)
+
+
+def test_each_stage_is_saved_alone_with_its_own_settings(spark, tmp_path):
+    song = spark.sql("SELECT 'Pop, pops!' AS text, 'rock' AS style, array('the', 'pops', 'la', 'pops') AS words")
+    cases = [
+        (stages.EncodeGenre(inputCol="style", outputCol="out", genres=["unknown", "rock"]), 1),
+        (stages.CleanseText(inputCol="text", outputCol="out"), "Pop pops"),
+        (stages.Tokenize(inputCol="text", outputCol="out"), ["pop,", "pops!"]),
+        (stages.DropStopWords(inputCol="words", outputCol="out", stopWords=["LA"]), ["the", "pops", "pops"]),
+        (stages.DropStopWords(inputCol="words", outputCol="out"), ["pops", "la", "pops"]),
+        (stages.StemTokens(inputCol="words", outputCol="out"), ["the", "pop", "la", "pop"]),
+    ]
+    for stage, expected in cases:
+        stage.save(str(tmp_path / stage.uid))
+        assert type(stage).load(str(tmp_path / stage.uid)).transform(song).first().out == expected
+
+
+def test_saved_stages_load_in_a_new_process_without_their_settings(spark, tmp_path):
+    stages.text_pipeline("title", ["and"], Genres(("unknown", "rock"))).save(str(tmp_path / "stages"))
+    command = [sys.executable, "-c", PREPARE_ONE_TITLE, Path(versemill.__file__).parent.parent, tmp_path / "stages"]
+    output = subprocess.run(command, cwd=tmp_path, capture_output=True, check=True, timeout=300).stdout
+    assert json.loads(output) == {"label": 1, "stems": ["the", "run", "fall"]}
+
+
+def test_the_stages_chain_with_any_word_vectors_and_classifier(spark, tmp_path):
+    vectors = Word2Vec(inputCol="stems", outputCol="features", vectorSize=8, maxIter=3, seed=1)
+    pipeline = Pipeline(stages=[stages.text_pipeline("lyrics", ["the"]), vectors, DecisionTreeClassifier(maxDepth=3)])
+    pipeline.fit(toy_songs(spark).dropna()).save(str(tmp_path / "model"))
+    text = spark.createDataFrame([(verse("rain"),)], "lyrics string")
+    assert PipelineModel.load(str(tmp_path / "model")).transform(text).first().prediction == 2
+
+
+def test_the_whole_model_takes_its_own_genres_and_stop_words(spark):
+    fitted = GenreClassifier(
+        vectorSize=4, maxIter=1, genres=["polka", "unknown"], stopWords=["la1"]
+    ).fit(toy_songs(spark))
+    assert fitted.model.genres.names == ("polka", "unknown")
+    assert fitted.model.vectors.rows.where("word = 'la1'").isEmpty()

@@ -1,4 +1,7 @@
-"""The genre model as MLlib stages, for use in a ``Pipeline`` or ``CrossValidator`` and saved along with it."""
+"""The genre model as MLlib stages, for use in a ``Pipeline`` or ``CrossValidator`` and saved along with it.
+
+To choose other columns, word vectors or classifiers, chain the separate steps of ``versemill.stages`` instead.
+"""
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -22,15 +25,18 @@ from versemill.operators.skipgram import SkipGram
 from versemill.operators.training import fit_model
 from versemill.runtime import materialize
 from versemill.sources.models import load_model, save_model
+from versemill.stages import HasGenres, HasStopWords
 
 
-class GenreClassifier(Estimator, HasMaxIter, HasRegParam, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
+class GenreClassifier(
+    Estimator, HasGenres, HasStopWords, HasMaxIter, HasRegParam, HasSeed, DefaultParamsReadable, DefaultParamsWritable
+):
     """Fits text preparation, word vectors and logistic regression on raw ``lyrics`` and ``genre``."""
 
     vectorSize = Param(Params._dummy(), "vectorSize", "dimensions of the word vectors", TypeConverters.toInt)
     minCount = Param(Params._dummy(), "minCount", "occurrences that a stem needs to be kept", TypeConverters.toInt)
 
-    def __init__(self, **params: float):
+    def __init__(self, **params):
         super().__init__()
         self._setDefault(vectorSize=SkipGram.size, minCount=SkipGram.min_count, seed=SkipGram.seed)
         self._setDefault(regParam=Settings.reg_param, maxIter=Settings.max_iter)
@@ -39,7 +45,8 @@ class GenreClassifier(Estimator, HasMaxIter, HasRegParam, HasSeed, DefaultParams
     def _fit(self, dataset: DataFrame) -> "GenreClassifierModel":
         size, min_count = self.getOrDefault(self.vectorSize), self.getOrDefault(self.minCount)
         vectors = SkipGram(size, min_count=min_count, seed=self.getSeed())
-        settings, preparation = Settings(vectors, self.getRegParam(), self.getMaxIter()), Preparation()
+        settings = Settings(vectors, self.getRegParam(), self.getMaxIter())
+        preparation = Preparation(self.getStopWords(), self.getGenres())
         examples = materialize(preparation.examples(labelled_songs(dataset.sparkSession, dataset)))
         return GenreClassifierModel(fit_model(examples, preparation, settings))
 
