@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versemill.functions.arrays import flatten, row_of_items
-from versemill.llm.batches import WindowHashes, exact_words, row_slices, window_starts
+from versemill.llm.batches import WindowHashes, exact_words, mix, row_slices, window_starts
 from versemill.llm.documents import KEY, document_key, join_findings, text_or_empty, with_fields
 from versemill.llm.expressions import kept_items, let, words
 from versemill.runtime import ship_package
@@ -23,8 +23,9 @@ from versemill.runtime import ship_package
 WINDOW_WORDS = 35
 SEED_WORDS = 9
 
-_CANDIDATES = "doc_id long, version long, position int, digest long, parent_digest long, repeats_in_task boolean"
-_MAX_REMEMBERED = 1 << 18
+# ``known_repeats`` is 0 for an open candidate, or else how many consecutive ones from ``position`` on repeat for sure.
+_CANDIDATES = "digest long, parent_digest int, position int, known_repeats int, doc_id long, version long"
+_MEMORY_BITS = 21
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -35,7 +36,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_wor
     lies in ``window_words`` consecutive words that also start anywhere else in the input, the same document
     included. Every occurrence goes, so there are no ties. ``kept_text`` joins the other words by one space, and
     ``keep_bitmap`` lists the word numbers at which removed runs start and end (null if there is none).
-    ``seed_words`` affects only the cost. Windows are compared by 128 bits of hashes.
+    ``seed_words`` affects only the cost. Windows are compared by 96 bits of hashes.
 
     Each row is judged as a document of its own, whether its id is null, shared or unique, so repeated rows are
     copies of each other. An input column named like a result is replaced, and an empty table gives no rows.
@@ -82,40 +83,60 @@ def _count_level(texts: DataFrame, lengths: Sequence[int], window_words: int) ->
     """Per document, where the repeated candidates of the last of ``lengths`` start."""
     candidates = texts.mapInArrow(lambda batches: _task_candidates(batches, lengths, window_words), _CANDIDATES)
     occurrences = F.count("*").over(Window.partitionBy("digest", "parent_digest"))
-    repeated = candidates.withColumn("repeated", F.col("repeats_in_task") | (occurrences > 1)).where("repeated")
-    return repeated.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("survivors"))
+    repeats = F.greatest("known_repeats", (occurrences > 1).cast("int"))
+    repeated = candidates.withColumn("repeats", repeats).where(F.col("repeats") > 0)
+    starts = repeated.select(*KEY, F.explode(F.sequence("position", F.col("position") + F.col("repeats") - 1)))
+    return starts.groupBy(*KEY).agg(F.sort_array(F.collect_set("col")).alias("survivors"))
 
 
 def _task_candidates(
     batches: Iterator[pa.RecordBatch], lengths: Sequence[int], window_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per candidate, counted within the task before the shuffle.
+    """The candidates of a task, counted there before the shuffle.
 
-    A candidate that repeats within the task is already decided. One occurrence keeps its digest, as a witness for
-    other tasks, and the rest are scattered, so that a very common passage does not gather in one place.
+    A candidate that repeats within the task is already decided. At most two of its occurrences go to its digest, as
+    witnesses for the others. The rest travel as runs and by document, so a very common passage gathers nowhere.
     """
-    witnessed = np.empty(0, np.uint64)
+    memory = _RecentDigests()
     for batch in batches:
         for some in (batch[rows] for rows in row_slices(batch["text"])):
             rows, positions, digests, parents = _candidates(some, lengths, window_words)
-            distinct, first, group, counts = np.unique(digests, True, True, True)
-            is_known = np.isin(distinct, witnessed, assume_unique=True)
-            scattered = digests + (some["version"].to_numpy()[rows] + some["doc_id"].to_numpy()[rows] + positions).view(
-                np.uint64
-            )
-            scattered[first[~is_known]] = distinct[~is_known]
-            witnessed = np.concatenate([distinct[(counts > 2) & ~is_known], witnessed])[:_MAX_REMEMBERED]
+            repeats, is_needed = memory.count(digests, parents)
+            continues = np.zeros(len(rows), bool)
+            continues[1:] = ~is_needed[1:] & ~is_needed[:-1] & (np.diff(rows) == 0) & (np.diff(positions) == 1)
+            sent = np.flatnonzero(~continues)
+            keys = {name: some[name].to_numpy()[rows[sent]] for name in KEY}
             yield pa.record_batch(
                 {
-                    **{name: some[name].take(rows) for name in KEY},
-                    "position": positions.astype(np.int32),
-                    "digest": scattered.view(np.int64),
-                    "parent_digest": parents.view(np.int64),
-                    "repeats_in_task": (is_known | (counts > 1))[group],
+                    "digest": np.where(is_needed[sent], digests[sent].view(np.int64), sum(keys.values()) + rows[sent]),
+                    "parent_digest": (parents[sent] >> 32).astype(np.int32) * is_needed[sent],
+                    "position": positions[sent].astype(np.int32),
+                    "known_repeats": np.diff(sent, append=len(rows)).astype(np.int32) * repeats[sent],
+                    **keys,
                 }
             )
 
 
+class _RecentDigests:
+    """A table of fixed size that tells whether a task has met a digest once or more. Forgetting one only costs a row."""
+
+    def __init__(self) -> None:
+        self._digests = np.zeros(1 << _MEMORY_BITS, np.uint64)
+        self._times = np.zeros(1 << _MEMORY_BITS, np.uint8)
+
+    def count(self, digests: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence, whether it is known to repeat, and whether the corpus-wide count needs it."""
+        distinct, first, group, times = np.unique(digests + mix(parents), True, True, True)
+        slots = (mix(digests[first]) >> (64 - _MEMORY_BITS)).view(np.int64)
+        earlier = self._times[slots] * (self._digests[slots] == distinct)
+        self._digests[slots] = distinct
+        holds_slot = self._digests[slots] == distinct
+        self._times[slots[holds_slot]] = np.minimum(earlier + times, 2)[holds_slot]
+        is_needed = np.zeros(len(digests), bool)
+        is_needed[first[earlier < 2]] = True
+        return (earlier + times > 1)[group], is_needed
+
+
 def _candidates(texts: pa.RecordBatch, lengths: Sequence[int], window_words: int) -> tuple[np.ndarray, ...]:
     """Row, word number and hash of each candidate of the last length, and the hash of the part it was extended from."""
     spans = exact_words(texts["text"])
