@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import apply_to, assert_same_rows
 from versemill.functions.csv_text import split_fields, split_records
 from versemill.sources.corpus import read_corpus
-from versemill.sources.csv_files import read_csv, write_csv
+from versemill.sources.csv_files import read_csv, scan_records, write_csv
 
 AWKWARD_VALUES = [
     *("".join(parts) for size in range(1, 4) for parts in itertools.product('",\\\r\n a', repeat=size)),
@@ -44,11 +44,21 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), "id bigint"), [(0,), (1,)])
 
 
-def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
+@pytest.mark.parametrize(
+    "names", [["notes.txt"], ["notes.txt", "part-list.xlsx"], ["part-1.csv"], ["a=b/notes.txt"], ["a=b"]]
+)
+@pytest.mark.parametrize("beside_an_export", [False, True])
+def test_a_folder_with_other_files_is_refused_and_stays_intact(spark, tmp_path, names, beside_an_export):
+    if beside_an_export:
         write_csv(spark.range(2), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("keep")
+    before = sorted(tmp_path.rglob("*"))
+    for target in tmp_path, tmp_path / names[0]:
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(2), str(target))
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
@@ -56,10 +66,45 @@ def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     assert read_csv(spark, str(tmp_path)).dtypes == [("year", "int"), ("tempo", "double"), ("lyrics", "string")]
 
 
-def test_a_header_that_disagrees_with_the_schema_fails(spark, tmp_path):
-    (tmp_path / "songs.csv").write_text("lyrics,genre\nla,pop\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), "genre string, lyrics string").collect()
+def test_a_header_that_lacks_a_declared_column_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("lyrics,genre\nla,pop\n")
+    (tmp_path / "b.csv").write_text("Lyrics,genre\nla,pop\n")
+    with pytest.raises(ValueError, match="b.csv lacks the columns: lyrics"):
+        read_csv(spark, str(tmp_path), "genre string, lyrics string")
+
+
+def test_files_may_differ_in_columns_and_line_endings_and_ragged_records_are_set_aside(spark, tmp_path):
+    contents = {
+        "mixed endings.csv": "genre,lyrics\r\npop,one\nrock,two\r\n\r\njazz,three",
+        "reordered.csv": '\ufefflyrics,extra,genre\n"l1\r\nl2",x,blues\nshort,x\na,b,c,d\n',
+        "header only.csv": "genre,lyrics",
+        "empty.csv": "",
+    }
+    (inbox := tmp_path / "in box").mkdir()
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content.encode())
+    songs = read_csv(spark, str(inbox), "genre string, lyrics string", quarantine=str(tmp_path / "aside"))
+    assert_same_rows(songs, [("pop", "one"), ("rock", "two"), ("jazz", "three"), ("blues", "l1\r\nl2")])
+    rejects = spark.read.parquet(str(tmp_path / "aside" / "outcome=rejected")).select("record_no", "record", "reason")
+    assert_same_rows(rejects, [(2, "short,x", "ragged_record"), (3, "a,b,c,d", "ragged_record")])
+    assert scan_records(spark, str(inbox)).where("record_no = 0").count() == len(contents)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    values = [*AWKWARD_VALUES[:-2], 'spans "several" splits\n\n' * 60]
+    (tmp_path / "songs.csv").write_bytes(as_csv([("lyrics", "n"), *zip(values, range(999))], "\r\n").encode())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+    assert_same_rows(read_corpus(spark, str(tmp_path), ["lyrics"]), list(enumerate(values)))
+
+
+@pytest.mark.parametrize(
+    "given, ids",
+    [(("7", "3.0"), (7, 3)), (("s1", "s2"), (0, 1)), *((("7", other), (0, 1)) for other in ("7", "", "3.5"))],
+)
+def test_given_ids_are_used_only_if_whole_present_and_unique(spark, tmp_path, given, ids):
+    (tmp_path / "songs.csv").write_text(as_csv([("row_id", "lyrics"), *zip(given, "ab")], "\n"))
+    assert_same_rows(read_corpus(spark, str(tmp_path), ["lyrics"]), list(zip(ids, "ab")))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -1,4 +1,4 @@
-"""Split CSV text that is held in a column, where Spark's file reader cannot reach it.
+"""Split CSV text that is held in a column.
 
 The patterns are possessive, so they take linear time and constant stack on fields of any length.
 """
@@ -16,9 +16,19 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_fields(record: Column | str) -> Column:
-    """The fields of one record, with their quoting undone."""
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), _unquote)
+def split_fields(record: Column | str, *, keep_empty: bool = False) -> Column:
+    """The fields of one record, with their quoting undone.
+
+    With ``keep_empty``, only ``""`` is an empty string, and a field of no characters is null.
+    """
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(fields, lambda field: F.when(field != "", _unquote(field)) if keep_empty else _unquote(field))
+
+
+def named_field(name: str, *, keep_empty: bool = False) -> Column:
+    """The entry of ``fields`` that stands under a name in ``header``. Unless it is kept, an empty string is null."""
+    field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+    return field if keep_empty else F.nullif(field, F.lit(""))
 
 
 def _unquote(field: Column) -> Column:

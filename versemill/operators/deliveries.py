@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versemill.functions.csv_text import split_fields, split_records
+from versemill.functions.csv_text import named_field, split_fields, split_records
 from versemill.operators.corpus import SONG_COLUMNS
 
 _YEAR = r"\A\d{1,18}\z"
@@ -22,13 +22,23 @@ def check_records(deliveries: DataFrame) -> DataFrame:
     record and ``ragged_record`` for one with the wrong number of fields, whose ``raw_record`` is kept
     instead. An ``empty`` file or one with ``missing_columns`` gives a single row with ``record_no`` 0.
     """
-    file_columns = deliveries.drop("content").columns
+    files = _split_files(deliveries)
+    usable = files.withColumn("records", F.when(_file_status() == "ok", F.col("records")))
+    return check_split_records(_explode_records(usable).drop("fields"))
+
+
+def check_split_records(records: DataFrame) -> DataFrame:
+    """``check_records`` for files that are already split into rows of ``header``, ``record_no`` and ``record``.
+
+    A file that is to be skipped must have a row with number 0.
+    """
+    file_columns = records.drop("header", "record_no", "record").columns
     is_skipped = F.col("status") != "ok"
-    files = _split_files(deliveries).withColumn("status", _file_status())
-    records = _explode_records(files.withColumn("records", F.when(~is_skipped, F.col("records"))))
-    values = {name: F.when(~_is_ragged(), _field(name)) for name in SONG_COLUMNS}
+    fields = F.when(F.col("record_no") > 0, split_fields("record"))
+    records = records.withColumns({"status": _file_status(), "fields": fields})
+    values = {name: F.when(~_is_ragged(), named_field(name)) for name in SONG_COLUMNS}
     values["release_date"] = F.when(values["release_date"].rlike(_YEAR), values["release_date"].cast("bigint"))
-    return records.where(is_skipped | (F.col("record_no") > 0)).select(
+    return records.where(is_skipped == (F.col("record_no") == 0)).select(
         *file_columns,
         "record_no",
         *(value.alias(name) for name, value in values.items()),
@@ -93,7 +103,3 @@ def _file_status() -> Column:
 
 def _is_ragged() -> Column:
     return F.array_size("fields") != F.array_size("header")
-
-
-def _field(name: str) -> Column:
-    return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))

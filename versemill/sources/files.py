@@ -1,11 +1,15 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_TRACES_OF_AN_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+# What Spark's writers leave in an output folder: data files, a marker, their checksums, and unfinished attempts.
+_UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_OUTPUT_FILE = re.compile(rf"\.?(_SUCCESS(\.crc)?|part-\d{{5,}}-{_UUID}[-.]c\d{{3,}}(\.\w+)+)")
+_ATTEMPTS_FOLDER = re.compile(rf"_temporary|\.spark-staging-{_UUID}")
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -32,13 +36,22 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in ``folder``. A folder of other files is refused, not wiped."""
-    spark = rows.sparkSession
-    if exists(spark, f"{folder}/*") and not exists(spark, f"{folder}/{_TRACES_OF_AN_OUTPUT}"):
-        raise FileExistsError(f"{folder} holds files that are not an earlier output")
+    """A writer that replaces an earlier output in ``folder``. If anything else lies there, it is refused, not wiped."""
+    file_system, path = _locate(rows.sparkSession, folder)
+    if file_system.exists(path) and (foreign := next(_foreign_entries(file_system, path), None)):
+        raise FileExistsError(f"{folder} holds {foreign}, which is not part of an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def _foreign_entries(file_system: JavaObject, folder: JavaObject) -> Iterator[str]:
+    for status in file_system.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name:
+            yield from (f"{name}/{inner}" for inner in _foreign_entries(file_system, status.getPath()))
+        elif not (_ATTEMPTS_FOLDER if status.isDirectory() else _OUTPUT_FILE).fullmatch(name):
+            yield name
+
+
 def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
     """Write a new small file; fails if it already exists."""
     file_system, path = _locate(spark, location)
