@@ -9,6 +9,7 @@ from versemill.jobs.stored_corpus import GrowingCorpus, UpsertedCorpus
 from versemill.operators.corpus import SONG_COLUMNS
 from versemill.plans.corpus_sql import CLEANED_SONGS_SQL, UPSERTED_CORPUS_SQL
 from versemill.sources import files
+from versemill.sources.buckets import BucketedTable
 from versemill.sources.stored import StoredTable
 from versemill.sources.tables import read_table
 from versemill.streaming.base import sum_by
@@ -84,3 +85,39 @@ def test_merges_may_be_stopped_repeated_and_reordered(spark, odd_dir, tmp_path,
     assert_matches_sql(corpus.songs(), UPSERTED_CORPUS_SQL, odd_dir)
     reasons = corpus.rejects().where("batch = 'all'").groupBy("reason").count()
     assert_same_rows(reasons, [("bad_date", 8), ("no_artist", 1), ("no_title", 2), ("no_lyrics", 5)])
+
+
+def test_markers_are_listed_once_however_many_batches_follow(spark, tmp_path, monkeypatch):
+    listings, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *arguments: listings.append(arguments) or find(*arguments))
+    table = StoredTable(spark, str(tmp_path), fan_in=2)
+    for batch in "abcab":
+        table.add(spark.range(1), batch)
+    assert table.read().count() == 3 and len(listings) == 1
+
+
+def test_a_reader_sees_another_writers_batches_once_it_refreshes(spark, tmp_path):
+    reader = StoredTable(spark, str(tmp_path))
+    for batch in "ab":
+        StoredTable(spark, str(tmp_path)).add(spark.range(1), batch)
+        assert not reader.has(batch)
+        reader.refresh()
+    assert reader.batches() == ["a", "b"]
+
+
+def test_an_upsert_rewrites_only_its_buckets_and_a_read_needs_no_shuffle(spark, tmp_path, capsys):
+    def opened(buckets):
+        return BucketedTable(spark, str(tmp_path), ["id"], lambda rows: sum_by(rows, "id"), buckets)
+
+    ones = spark.range(100).withColumn("n", F.lit(1))
+    opened(8).add(ones.limit(0), "nothing")
+    assert opened(8).read().collect() == []
+    opened(8).add(ones, "all")
+    before = set(opened(8).read().inputFiles())
+    table = opened(3)
+    assert table.add(ones.where("id = 5"), "one") and not table.add(ones, "one")
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read(), [(key, 1 + (key == 5)) for key in range(100)])
+    assert len(table.read_for(ones.where("id = 5")).inputFiles()) == 1
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -13,6 +13,7 @@ from versemill.operators.lyrics import SONG_KEY, with_song_key
 from versemill.operators.ordering import keep_first, keep_last
 from versemill.operators.rejects import first_missing, split_rejects
 from versemill.runtime import cached
+from versemill.sources.buckets import BucketedTable
 from versemill.sources.stored import StoredTable
 
 _BASE_BATCH = "base"
@@ -63,11 +64,12 @@ class GrowingCorpus:
 class UpsertedCorpus:
     """One row per artist and title: its latest collected version, or else its first base song.
 
-    Which row wins does not depend on the order of merges, and merging rows again changes nothing.
+    Which row wins does not depend on the order of merges, and merging rows again changes nothing. Songs are
+    stored in ``buckets`` by their key: a merge rewrites only the buckets it touches, and reading needs no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._songs = StoredTable(spark, f"{folder}/songs", combine=_latest_versions)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self._songs = BucketedTable(spark, f"{folder}/songs", SONG_KEY, _latest_versions, buckets)
         self._rejects = StoredTable(spark, f"{folder}/rejects")
 
     def start(self, base: DataFrame) -> None:

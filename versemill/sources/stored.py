@@ -2,13 +2,13 @@
 
 Every write goes to a subfolder of its own, and counts only once an empty marker of the same name
 exists in ``_complete``. Nothing is renamed, overwritten or deleted, so this is safe on object stores
-and readers are never disturbed. Each folder must have one writer at a time.
+and readers are never disturbed. Each folder must have one writer at a time. A table sees the batches
+that were complete when it was opened, and its own; ``refresh`` adds another writer's.
 """
 
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -26,34 +26,37 @@ class Write(NamedTuple):
     folder: str
 
 
-@dataclass(frozen=True)
 class WriteLog:
-    """The finished writes of a folder."""
+    """The finished writes of a folder. They are listed once, and from then on the position is kept in memory."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._by_number: dict[int, Write] = {}
+        self._batches: set[str] = set()
+        self.refresh()
 
-    def finished(self, pattern: str = "*") -> Iterator[Write]:
-        """The finished writes whose markers match a pattern, newest first."""
-        for name in files.find(self.spark, f"{self.folder}/_complete/{pattern}"):
-            number, span, _, batch = name.split("-", 3)
-            yield Write(int(number), int(span), batch, f"{self.folder}/{name}")
+    def refresh(self) -> None:
+        """Take in the writes that another writer has finished since."""
+        for name in files.find(self.spark, f"{self.folder}/_complete/*"):
+            if not self._note(name):
+                break
 
     def latest(self) -> Write | None:
         """The newest finished write; none for a missing, empty or half-written folder."""
-        return next(self.finished(), None)
+        return self._by_number.get(self.count())
 
     def count(self) -> int:
         """The number of finished writes."""
-        return newest.number if (newest := self.latest()) else 0
+        return len(self._by_number)
 
     def numbered(self, number: int) -> Write:
         """The finished write with this number."""
-        return next(self.finished(f"{number:010d}-*"))
+        return self._by_number[number]
 
     def has(self, batch: str) -> bool:
         """Whether a write of this batch has finished."""
-        return any(write.batch == batch for write in self.finished(f"*-{batch}"))
+        return batch in self._batches
 
     @contextmanager
     def writing(self, batch: str, span: int = 1) -> Iterator[str]:
@@ -63,6 +66,15 @@ class WriteLog:
         name = f"{self.count() + 1:010d}-{span}-{uuid.uuid4().hex[:8]}-{batch}"
         yield f"{self.folder}/{name}"
         files.create(self.spark, f"{self.folder}/_complete/{name}")
+        self._note(name)
+
+    def _note(self, name: str) -> bool:
+        """Remember a marker, and tell whether it is new."""
+        number, span, _, batch = name.split("-", 3)
+        is_new = int(number) not in self._by_number
+        self._by_number[int(number)] = Write(int(number), int(span), batch, f"{self.folder}/{name}")
+        self._batches.add(batch)
+        return is_new
 
 
 class StoredTable:
@@ -87,9 +99,13 @@ class StoredTable:
         self._combine = combine
         self._fan_in = fan_in
 
+    def refresh(self) -> None:
+        """Take in the batches that another writer has completed since."""
+        self._log.refresh()
+
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
-        return [write.batch for write in self._log.finished()][::-1]
+        return [self._log.numbered(number + 1).batch for number in range(self._log.count())]
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name is complete."""

@@ -13,7 +13,8 @@ from versemill.operators.lyrics import SONG_KEY, provider_texts, with_song_key
 from versemill.operators.ordering import keep_first
 from versemill.operators.rejects import drop_missing, split_rejects
 from versemill.operators.tracks import LISTING_ORDER, check_entries
-from versemill.runtime import cached, materialize
+from versemill.runtime import cached, new_work_folder
+from versemill.sources.buckets import BucketedTable
 from versemill.sources.stored import StoredTable
 from versemill.streaming.base import StreamingJob, first_deliveries
 
@@ -39,18 +40,23 @@ class QuarantiningJob(StreamingJob):
 
 
 class ListedSongs(QuarantiningJob):
-    """From search pages, keeps one song per provider text: its earliest listing and its number of listings."""
+    """From search pages, keeps one song per provider text: its earliest listing and its number of listings.
+
+    The provider's texts are laid out in buckets once per start, and a micro-batch reads only those of its tracks.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
         super().__init__(spark, folder)
-        self._texts = materialize(drop_missing(provider_texts(lookup), "lyrics"))
+        self._texts = BucketedTable(spark, new_work_folder(spark, "provider-texts"), SONG_KEY)
+        self._texts.add(drop_missing(provider_texts(lookup), "lyrics"), "lookup")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return check_entries(stream)
 
     def accept(self, good: DataFrame) -> DataFrame:
         tracks = keep_first(with_song_key(good), SONG_KEY, _FETCH_ORDER, F.count("*").alias("listings"))
-        songs = tracks.join(self._texts, SONG_KEY).withColumn("lyrics", lyrics_body("lyrics"))
+        texts = self._texts.read_for(with_song_key(good))
+        songs = tracks.join(texts, SONG_KEY).withColumn("lyrics", lyrics_body("lyrics"))
         return songs.select("lyrics_id", *SONG_COLUMNS, "listings", *_FETCH_ORDER)
 
     def combine(self, songs: DataFrame) -> DataFrame:
