@@ -41,8 +41,8 @@ def save_model(model: GenreModel, location: str, name: str = "model") -> str:
 
 
 def has_model(spark: SparkSession, location: str) -> bool:
-    """Whether a save to ``location`` ever finished. A missing, empty or half-written folder holds no model."""
-    return WriteLog(spark, location).latest() is not None
+    """Whether ``load_model`` finds a model. A missing, empty or half-written folder holds none."""
+    return _complete_folder(spark, location) is not None
 
 
 def load_model(spark: SparkSession, location: GenreModel | str) -> GenreModel:
@@ -52,9 +52,8 @@ def load_model(spark: SparkSession, location: GenreModel | str) -> GenreModel:
     """
     if isinstance(location, GenreModel):
         return location
-    newest = WriteLog(spark, location).latest()
-    folder = newest.folder if newest else location
-    if not files.exists(spark, table_path(folder, "model_vectors")):
+    folder = _complete_folder(spark, location)
+    if folder is None:
         raise FileNotFoundError(f"{location} holds no complete model")
     description = _read_description(spark, folder)
     if "classifier_labels" in description:
@@ -92,6 +91,21 @@ def load_vectors(spark: SparkSession, folder: str) -> WordVectors:
     return WordVectors(rows, sample[0])
 
 
+def _complete_folder(spark: SparkSession, location: str) -> str | None:
+    """The newest finished version at a location, or else the location itself if it holds every part of a model."""
+    if newest := WriteLog(spark, location).latest():
+        return newest.folder
+
+    def has_table(name: str) -> bool:
+        table = table_path(location, name)
+        is_unfinished = not files.exists(spark, table) or files.exists(spark, f"{table}/_temporary")
+        return not is_unfinished and bool(read_table(spark, location, name).inputFiles())
+
+    has_mllib_classifier = all(files.exists(spark, f"{location}/{name}") for name in ("classifier", _DESCRIPTION))
+    has_classifier = has_mllib_classifier or has_table("model_weights")
+    return location if has_classifier and has_table("model_vectors") and has_table("stop_words") else None
+
+
 def _write_classifier(spark: SparkSession, model: GenreModel, folder: str) -> None:
     if isinstance(model.classifier, MLlibClassifier):
         model.classifier.model.save(f"{folder}/classifier")
