@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's, and build small folders of input tables."""
 
+import io
 import math
 from collections.abc import Callable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,6 +54,28 @@ def assert_same_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
         assert _is_close(got, wanted), f"{got} is not {wanted}"
 
 
+def plans_of_all_steps(monkeypatch, query: Callable[[], DataFrame], mode: str = "simple") -> list[str]:
+    """The physical plan of everything that a query writes, checkpoints or fetches, and last that of its result."""
+    plans = []
+
+    def note(rows: DataFrame) -> DataFrame:
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain(mode)
+        plans.append(plan.getvalue())
+        return rows
+
+    def noting(action: Callable) -> Callable:
+        return lambda rows, *arguments: action(note(rows), *arguments)
+
+    frame = type(SparkSession.active().range(0))
+    with monkeypatch.context() as patched:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patched.setattr(frame, name, noting(getattr(frame, name)))
+        patched.setattr(frame, "write", property(noting(frame.write.fget)))
+        note(query())
+    return plans
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float | list | dict)])
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.comparison import plans_of_all_steps
 from versemill.plans import collection, corpus, deliveries, feature_space, scoring, text, tuning
 
 pytestmark = pytest.mark.usefixtures("shuffled_joins")
@@ -24,13 +25,21 @@ def plan_of(spark, odd_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, odd_dir, monkeypatch):
+    """The plan of a query's result, and of everything that it stores, checkpoints or fetches on the way."""
+    return lambda query: "\n".join(plans_of_all_steps(monkeypatch, lambda: query(spark, odd_dir)))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         collection.attach_lyrics,
+        collection.collect_first_hits,
         collection.fill_lyrics_from_pages,
         corpus.dedup_title,
         feature_space.genre_similarity,
+        feature_space.similar_songs,
         feature_space.similar_words,
         tuning.compare_grid_points,
         tuning.confidence_thresholds,
@@ -38,14 +47,26 @@ def plan_of(spark, odd_dir, capsys):
         tuning.genre_roc_auc,
     ],
 )
-def test_no_cross_joins_and_no_row_by_row_python(plan_of, query):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query))
+def test_no_cross_joins_and_no_row_by_row_python(all_plans_of, query):
+    plans = all_plans_of(query)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    # Copying every row to every tile is a cross join too.
+    assert not re.search(r"Generate explode\((\[|org.apache)[^)]*\), \[[^]]*vector#", plans)
+
+
+@pytest.mark.parametrize("query", [corpus.clean_raw_songs, collection.collect_new_songs])
+def test_deduplication_shuffles_lyrics_only_to_fetch_the_winners(spark, odd_dir, monkeypatch, query):
+    plans = plans_of_all_steps(monkeypatch, lambda: query(spark, odd_dir), "formatted")
+    shuffled = [re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan) for plan in plans]
+    choosing, fetching = [inputs for inputs in shuffled if any("lyrics" in row or "text#" in row for row in inputs)]
+    assert not any("lyrics#" in row for row in choosing)
+    assert sum("lyrics#" in row for row in fetching) == 1
 
 
 @pytest.mark.parametrize("query", [corpus.build_corpus, text.vocabulary_counts, collection.select_tracks])
-def test_global_orders_do_not_pass_rows_through_one_task(plan_of, query):
-    for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan_of(query)):
-        assert "Aggregate(keys=[_range" in below
+def test_global_orders_do_not_pass_rows_through_one_task(all_plans_of, query):
+    for below in re.findall(r"Exchange SinglePartition.*\n(.*)", all_plans_of(query)):
+        assert re.search(r"Aggregate\(keys?=\[(_range#|_run#|\])", below)
 
 
 @pytest.mark.parametrize(

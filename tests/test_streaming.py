@@ -13,6 +13,7 @@ from versemill.functions.genres import Genres
 from versemill.plans import streams_sql
 from versemill.plans.collection_sql import REJECTED_TRACKS_SQL
 from versemill.plans.scoring_sql import REQUEST_ANSWERS_SQL
+from versemill.sources.stored import WriteLog
 from versemill.sources.tables import read_table, stream_table
 from versemill.streaming.corpus import DeliveredSongs, ListedSongs, UniqueSongs
 from versemill.streaming.requests import Answers, GenreTrends, RequestCounts
@@ -123,3 +124,16 @@ def test_a_running_scorer_moves_to_the_retrained_model(spark, tmp_path):
     before, after = sorted(scorer.catch_up(stream_table(spark, folder, "genre_requests")).collect())
     assert before.model_version == 1 and before.predicted_genre != "hyperpop"
     assert after.model_version == 2 and after.predicted_genre == "hyperpop"
+
+
+def test_a_model_is_due_only_when_the_corpus_has_grown_enough(spark, tmp_path):
+    folder, models, published = str(tmp_path), str(tmp_path / "models"), []
+    for wave in range(3):
+        songs = [
+            (n, "A", f"T{n}", "2024", "hyperpop", verse("glitch", n), NOON) for n in range(20 * wave, 20 * wave + 20)
+        ]
+        write_table(tmp_path / "raw_songs.parquet" / f"{wave}.parquet", "raw_songs", songs)
+        trainer = Retrainer(spark, f"{folder}/trainer", toy_songs(spark), models, PREPARATION, SETTINGS, growth=0.1)
+        assert "stems" in trainer.catch_up(stream_table(spark, folder, "raw_songs")).columns
+        published.append(WriteLog(spark, models).count())
+    assert published == [0, 1, 1]

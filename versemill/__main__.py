@@ -23,6 +23,8 @@ _ARGUMENT_HELP = {
     "pages": "Parquet files of stored search responses",
     "lookup": "Parquet files of the provider's lyrics",
     "base": "the base corpus, as Parquet or CSV",
+    "folder": "a folder of CSV files, each with a header",
+    "quarantine": "the folder that accounts for every record, accepted or rejected",
     "collected": "Parquet files of collected songs",
     "corpus": "a labelled corpus, as Parquet or CSV",
     "requests": "Parquet files of submitted texts",
@@ -40,6 +42,12 @@ def _build_corpus(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"songs": corpus.build_corpus(spark, *sources, options.output, options.tracks_per_genre).count()}
 
 
+def _import_csv(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Merge a folder of delivered CSV files into one corpus, setting bad files and records aside."""
+    outcome = corpus.import_csv_folder(spark, options.folder, options.output, options.quarantine)
+    return {"songs": outcome.accepted.count(), "rejects": outcome.rejected.count()}
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Clean and de-duplicate songs that were collected earlier, and write them as CSV."""
     return {"songs": corpus.clean_collected_songs(spark, options.collected, options.output, options.genre).count()}
@@ -116,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     building = add("build-corpus", _build_corpus, "pages", "lookup", "base", "output")
     building.add_argument("--tracks-per-genre", type=int, help="take only each genre's first search hits")
+    add("import-csv", _import_csv, "folder", "output", "quarantine")
     cleaning = add("clean", _clean, "collected", "output")
     cleaning.add_argument("--genre", help="label all the songs with this genre")
     _add_training_options(add("train", _train, "corpus", "model"))

@@ -18,7 +18,7 @@ from versemill.operators.lyrics import SONG_KEY, provider_texts, with_song_key
 from versemill.operators.ordering import Order, keep_first, number_rows
 from versemill.operators.rejects import drop_missing
 from versemill.operators.tracks import LISTING_ORDER
-from versemill.runtime import materialize
+from versemill.runtime import materialize, stored
 
 SONG_COLUMNS = ("artist_name", "track_name", "release_date", "genre", "lyrics")
 
@@ -57,24 +57,41 @@ def dedup_title(songs: DataFrame, order: Order = ("row_id",)) -> DataFrame:
     return keep_first(songs, ["track_name"], order)
 
 
-def clean_songs(collected: DataFrame, order: Order = ("row_id",)) -> DataFrame:
-    """Apply all cleaning steps to collected songs. Repeated rows fall away with the repeated texts."""
-    unique = dedup_title(dedup_text(usable_songs(collected), order).drop("copies"), order)
-    return unique.withColumn("lyrics", plain_lyrics("lyrics"))
+def unique_songs(digests: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """De-duplicate rows by their ``text`` digest and then by title, separately for each value of ``within``."""
+    return keep_first(keep_first(digests, [*within, "text"], order), [*within, "track_name"], order)
 
 
-def collect_songs(listings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Look up the lyrics of listed tracks and clean the songs that result.
+def clean_songs(collected: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Apply all cleaning steps to collected songs. Rows that agree in ``order`` must be copies, and count once.
 
-    All listings of a track get the same text, so only its first dated listing can survive. Reducing to
-    that one beforehand makes the join one-to-one and spares cleaning a text once per listing.
+    The winners are chosen from digests and titles, and only then are their texts fetched.
+    """
+    digests = usable_songs(collected).select(*order, "track_name", text_digest("lyrics").alias("text"))
+    winners = stored(unique_songs(digests, order).select(*order), "winners")
+    songs = collected.join(winners, list(order), "left_semi").dropDuplicates(list(order)).select(*collected.columns)
+    return songs.withColumns(_cleaned_values())
+
+
+def collect_songs(listings: DataFrame, lookup: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Look up the lyrics of listed tracks and clean the songs that result, as one run per value of ``within``.
+
+    All listings of a track get the same text, so only its first dated listing can survive. Reducing to that one
+    beforehand keeps the join even. As in ``clean_songs``, only the winners' texts are fetched.
     """
     dated = listings.select(*LISTING_ORDER, "artist_name", "track_name", "release_date", "genre").where(
         release_year(F.col("release_date")).isNotNull()
     )
-    tracks = keep_first(with_song_key(dated), SONG_KEY, LISTING_ORDER)
-    collected = tracks.join(provider_texts(lookup), SONG_KEY).select(*LISTING_ORDER, *SONG_COLUMNS)
-    return clean_songs(collected, LISTING_ORDER)
+    tracks = keep_first(with_song_key(dated), [*SONG_KEY, *within], LISTING_ORDER)
+    digests = provider_texts(lookup, text_digest(lyrics_body("lyrics")).alias("text"))
+    found = tracks.join(drop_missing(digests, "text"), SONG_KEY).drop(*SONG_KEY)
+    winners = stored(unique_songs(found, LISTING_ORDER, within).drop("text"), "winners")
+    songs = winners.join(lookup.select("lyrics_id", "lyrics"), "lyrics_id")
+    return songs.select(*LISTING_ORDER, *SONG_COLUMNS).withColumns(_cleaned_values())
+
+
+def _cleaned_values() -> dict[str, Column]:
+    return {"release_date": release_year(F.col("release_date")), "lyrics": plain_lyrics(lyrics_body("lyrics"))}
 
 
 def stack_sources(base: DataFrame, new: DataFrame) -> DataFrame:
@@ -86,14 +103,17 @@ def merge_corpora(base: DataFrame, new: DataFrame, new_order: Sequence[str] = ("
     """Append new songs to a base corpus and number them all from 0 as ``row_no``.
 
     Base songs come first, by ``row_id``, then new songs by their whole-number ``new_order`` columns.
-    Nothing is cleaned or de-duplicated: a song in both sources appears twice.
+    Nothing is cleaned or de-duplicated: a song in both sources appears twice. Only the ids are sorted; the texts meet
+    their numbers when the result is read.
     """
 
     def ranked(songs: DataFrame, order: Sequence[str]) -> DataFrame:
         return project_columns(songs, [*order, *SONG_COLUMNS]).select(F.array(*order).alias("_rank"), *SONG_COLUMNS)
 
     both = stack_sources(ranked(base, ["row_id"]), ranked(new, new_order))
-    return number_rows(both, "row_no", ["source", "_rank"]).drop("_rank")
+    key = ["source", "_rank"]
+    numbers = stored(number_rows(both.select(*key), "row_no", key), "row-numbers")
+    return both.join(numbers, key).select("row_no", "source", *SONG_COLUMNS)
 
 
 def dedup_outcomes(songs: DataFrame) -> DataFrame:

@@ -51,13 +51,13 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collected song with its page address, and the lyrics of that page if it is stored."""
     songs = read_table(spark, data_dir, "raw_songs").select("row_id", *lyrics.NAMES).distinct()
-    attached = lyrics.attach_page_text(songs, read_texts(spark, data_dir, "song_pages"))
+    attached = lyrics.attach_page_text(songs, read_table(spark, data_dir, "song_pages"))
     return attached.select("row_id", "url", "page_id", "page_text")
 
 
 def fill_lyrics_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed track with the provider's lyrics, or failing that those of its web page."""
-    lookup, pages = read_table(spark, data_dir, "lyrics_lookup"), read_texts(spark, data_dir, "song_pages")
+    lookup, pages = read_table(spark, data_dir, "lyrics_lookup"), read_table(spark, data_dir, "song_pages")
     return lyrics.fill_lyrics(_listings(spark, data_dir), lookup, pages)
 
 
@@ -73,5 +73,11 @@ def collect_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_jobs.collect_new_songs(spark, pages, lookup, new_work_folder(spark, "collection"))
 
 
+def collect_first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One collection run per genre: each song's first hit, with its place in that search; also written as CSV."""
+    pages, lookup = table_path(data_dir, "search_pages"), table_path(data_dir, "lyrics_lookup")
+    return corpus_jobs.collect_first_hits(spark, pages, lookup, new_work_folder(spark, "first-hits"))
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.flatten_tracks(read_texts(spark, data_dir, "search_pages"))

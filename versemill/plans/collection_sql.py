@@ -51,3 +51,12 @@ NEW_SONGS_SQL = f"""
 WITH {LOOKED_UP}, {cleaning_steps("looked_up", "page_id, item_pos")}
 SELECT page_id, item_pos, artist_name, track_name, release_date, genre, {plain("lyrics")} AS lyrics FROM unique_title
 """
+
+SONGS_PER_SEARCH_SQL = f"""
+WITH {LOOKED_UP}, {cleaning_steps("looked_up", "page_id, item_pos", within="genre")},
+places AS (
+    SELECT page_id, item_pos, row_number() OVER (PARTITION BY genre ORDER BY page_id, item_pos) AS place FROM entries
+)
+SELECT page_id, item_pos, artist_name, track_name, release_date, genre, {plain("lyrics")} AS lyrics, place
+FROM unique_title JOIN places USING (page_id, item_pos)
+"""

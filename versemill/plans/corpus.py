@@ -10,6 +10,8 @@ from versemill.operators import corpus, profiles
 from versemill.runtime import new_work_folder
 from versemill.sources.tables import read_genres, read_table, read_texts, table_path
 
+COLLECTED_GENRE = "hyperpop"
+
 
 def normalize_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider text after each stage of cleaning: without its header, on one line, and as plain ASCII."""
@@ -30,9 +32,15 @@ def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All collected songs as one batch, labelled with the genre that it was collected for and otherwise unchanged."""
+    batch = corpus.tag_genre(read_table(spark, data_dir, "raw_songs"), COLLECTED_GENRE)
+    return batch.select("row_id", *corpus.SONG_COLUMNS)
+
+
 def clean_raw_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected songs, cleaned and de-duplicated, also written as CSV."""
-    collected = read_texts(spark, data_dir, "raw_songs")
+    collected = table_path(data_dir, "raw_songs")
     return corpus_jobs.clean_collected_songs(spark, collected, new_work_folder(spark, "cleaned"))
 
 
@@ -44,7 +52,7 @@ def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base corpus followed by the cleaned songs of earlier collection runs, numbered from 0."""
-    new_songs = corpus.clean_songs(read_texts(spark, data_dir, "raw_songs"))
+    new_songs = corpus.clean_songs(read_table(spark, data_dir, "raw_songs"))
     return corpus.merge_corpora(read_table(spark, data_dir, "base_songs"), new_songs)
 
 

@@ -109,3 +109,7 @@ SELECT coalesce(class, 'all') AS genre, coalesce(period, 'all') AS decade, count
     avg(length(lyrics)) AS mean_chars, count(*) / (SELECT count(*) FROM base_songs) AS share
 FROM songs GROUP BY ROLLUP (class, period)
 """
+
+TAGGED_BATCH_SQL = """
+SELECT row_id, artist_name, track_name, release_date, 'hyperpop' AS genre, lyrics FROM raw_songs
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from versemill.jobs import answers
 from versemill.jobs.training import evaluate_model
 from versemill.operators import scoring
+from versemill.operators.explanations import explain
 from versemill.runtime import new_work_folder
 from versemill.sources.models import load_model
 from versemill.sources.tables import read_table, read_texts, table_path
@@ -34,6 +35,12 @@ def prediction_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("request_id", "body", "response.error", "response.predicted_genre", top_probability)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every answered request, how far each known stem pushed the model from the runner-up to its answer."""
+    requests = read_texts(spark, data_dir, "genre_requests", "request_id").select("request_id", "lyrics").distinct()
+    return explain(requests, load_model(spark, data_dir))
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy on the whole base corpus."""
     return evaluate_model(spark, table_path(data_dir, "base_songs"), model=data_dir)

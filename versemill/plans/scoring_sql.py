@@ -47,3 +47,17 @@ SELECT artist_key, songs, genre AS main_genre, mean AS main_probability,
 FROM means WINDOW likeliest AS (PARTITION BY artist_key ORDER BY mean DESC, label)
 QUALIFY row_number() OVER likeliest = 1
 """
+
+STEM_CONTRIBUTIONS_SQL = f"""
+WITH {REQUEST_TEXTS}, {ANSWERS},
+leaders AS (SELECT id, list(genre ORDER BY probability DESC, label) AS ranked FROM chances GROUP BY id),
+pushes AS (
+    SELECT word AS stem, genre, list_dot_product(vector::DOUBLE[], coefficients) AS push
+    FROM model_vectors, model_weights
+)
+SELECT id AS request_id, bags.stem, ranked[1] AS predicted_genre, ranked[2] AS second_genre, repeats AS occurrences,
+    (towards.push - away.push) * repeats / lengths.stems AS contribution
+FROM bags JOIN leaders USING (id) JOIN lengths USING (id)
+JOIN pushes towards ON towards.stem = bags.stem AND towards.genre = ranked[1]
+JOIN pushes away ON away.stem = bags.stem AND away.genre = ranked[2]
+"""

@@ -48,14 +48,16 @@ def listed(genre: str) -> str:
     return f"CASE WHEN {genre} IN (SELECT known.genre FROM genre_labels known) THEN {genre} ELSE 'unknown' END"
 
 
-def cleaning_steps(songs: str, order: str) -> str:
+def cleaning_steps(songs: str, order: str, within: str = "NULL") -> str:
     """The relations ``dated``, ``with_text``, ``unique_text`` and ``unique_title``: songs after each step."""
     return f"""
 converted AS (SELECT * REPLACE ({year("release_date")} AS release_date, {body("lyrics")} AS lyrics) FROM {songs}),
 dated AS (SELECT * FROM converted WHERE release_date IS NOT NULL),
 with_text AS (SELECT * FROM dated WHERE lyrics IS NOT NULL),
-unique_text AS (SELECT * FROM with_text QUALIFY row_number() OVER (PARTITION BY lyrics ORDER BY {order}) = 1),
-unique_title AS (SELECT * FROM unique_text QUALIFY row_number() OVER (PARTITION BY track_name ORDER BY {order}) = 1)"""
+unique_text AS (SELECT * FROM with_text QUALIFY row_number() OVER (PARTITION BY {within}, lyrics ORDER BY {order}) = 1),
+unique_title AS (
+    SELECT * FROM unique_text QUALIFY row_number() OVER (PARTITION BY {within}, track_name ORDER BY {order}) = 1
+)"""
 
 
 LISTINGS = f"""

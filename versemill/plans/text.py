@@ -1,13 +1,17 @@
 """Queries that prepare text for the model and report on its vocabulary."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versemill.functions import tokens
+from versemill.functions.genres import UNKNOWN, Genres
 from versemill.operators import vocabulary
 from versemill.operators.rejects import drop_missing
+from versemill.runtime import new_work_folder
 from versemill.sources.models import read_preparation
 from versemill.sources.tables import read_genres, read_stop_words, read_table, read_texts
+from versemill.stages import text_pipeline
 
 
 def cleanse_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,20 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.select("row_id", genres.encode(genre).alias("label"), genres.listed(genre).alias("class_genre"))
 
 
+def reload_text_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one chain of text stages for lyrics and one for titles, and prepare every song with the reloaded chains."""
+    songs, folder = _songs(spark, data_dir), new_work_folder(spark, "stages")
+
+    def prepared(setup: str, column: str, stop_words: frozenset[str], genres: Genres) -> DataFrame:
+        text_pipeline(column, stop_words, genres).save(f"{folder}/{setup}")
+        rows = PipelineModel.load(f"{folder}/{setup}").transform(drop_missing(songs, column))
+        outputs = "label", "cleaned_text", "tokens", "kept_tokens", "stems"
+        return rows.select(F.lit(setup).alias("setup"), "row_id", *outputs)
+
+    lyrics = prepared("lyrics", "lyrics", read_stop_words(spark, data_dir), read_genres(spark, data_dir))
+    return lyrics.unionByName(prepared("title", "track_name", frozenset({"the"}), Genres(("rock", "pop", UNKNOWN))))
+
+
 def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary that training would face, to size the model and choose a minimum count."""
     return vocabulary.vocabulary_counts(_songs(spark, data_dir), read_stop_words(spark, data_dir))

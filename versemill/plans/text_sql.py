@@ -51,3 +51,28 @@ SELECT received_at::DATE AS request_day, count(DISTINCT id) AS requests, count(s
     1 - unknown_stems / nullif(count(stem), 0) AS coverage
 FROM texts LEFT JOIN words USING (id) GROUP BY request_day
 """
+
+# Follows ``texts`` with a ``label``.
+_ALL_STEPS = f"""{STEMS},
+lists AS (
+    SELECT id, list(word ORDER BY token_no) AS kept, list(stem ORDER BY token_no) AS stemmed FROM stems GROUP BY id
+)
+SELECT id AS row_id, label, cleaned_lyrics AS cleaned_text, tokens, coalesce(kept, []) AS kept_tokens,
+    coalesce(lists.stemmed, []) AS stems
+FROM texts JOIN tokenized USING (id) LEFT JOIN lists USING (id)"""
+
+PREPARED_LYRICS_AND_TITLES_SQL = f"""
+SELECT 'lyrics' AS setup, * FROM (
+    WITH texts AS (
+        SELECT row_id AS id, coalesce(label, 8) AS label, lyrics
+        FROM base_songs LEFT JOIN genre_labels USING (genre) WHERE lyrics IS NOT NULL
+    ), {_ALL_STEPS}
+)
+UNION ALL
+SELECT 'title', * FROM (
+    WITH stop_words AS (SELECT 'the' AS word), texts AS (
+        SELECT row_id AS id, CASE genre WHEN 'rock' THEN 0 WHEN 'pop' THEN 1 ELSE 2 END AS label, track_name AS lyrics
+        FROM base_songs WHERE track_name IS NOT NULL
+    ), {_ALL_STEPS}
+)
+"""
