@@ -5,12 +5,12 @@ Each stage is ``stage(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of
 length is read whole, other columns pass through untouched whatever their names, and an empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versemill.llm import bpe, decontamination, line_dedup, simhash, toxicity
-from versemill.llm.documents import stored
 from versemill.llm.queries import default_vocabulary, read, token_digests
+from versemill.runtime import stored
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     is_cut = F.col("n_dropped") > 0
 
-    def column(name: str):
+    def column(name: str) -> Column:
         if name == "text":
             return F.when(is_cut, F.col("kept_text")).otherwise(F.col("text"))
         given = F.col("rest")[name]
@@ -39,7 +39,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Repeated rows are a group, and so are empty texts."""
+    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, and so are empty texts."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -51,7 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, only ``doc_id``, the token count, digests of the ids and of their decoding, and ``token_ids``."""
     vocabulary = default_vocabulary()
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select("doc_id", *token_digests(), "token_ids")
+    tokenized = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    return tokenized.select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
