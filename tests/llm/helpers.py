@@ -21,7 +21,9 @@ def prose(words: int, seed: int) -> str:
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id and text."""
-    table = pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], "str")})
+    table = pa.table(
+        {"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], "str")}
+    )
     return spark.createDataFrame(table).repartition(partitions)
 
 

@@ -15,7 +15,9 @@ VOCABULARY = queries.default_vocabulary()
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 library_ids = library_encoder(VOCABULARY.ranks)
@@ -51,7 +53,9 @@ def test_joins_are_right_wherever_the_seam_falls_and_whatever_the_ranks(seed):
 
 
 def test_awkward_rows(spark):
-    texts = [*BLANKS, "<|endoftext|>", "a" * 20_001, " " * 5_000 + "x", prose(4_000, 1).replace(" ", ""), prose(100_000, 2)]
+    texts = [
+        *BLANKS, "<|endoftext|>", "a" * 20_001, " " * 5_000 + "x", prose(4_000, 1).replace(" ", ""), prose(100_000, 2)
+    ]
     rows = [*enumerate(texts), (None, "no id"), (4, "<|endoftext|>"), (4, "other")]
     docs = with_clashes(documents(spark, rows), "token_ids", "decoded")
     result = bpe.decode_ids(bpe.encode_texts(docs, VOCABULARY), VOCABULARY).collect()

@@ -4,7 +4,7 @@ import corpus_pipeline
 from tests.llm.helpers import assert_clashes_survive, given_rows, prose, same_rows, with_clashes
 from tests.llm.test_bpe import library_ids
 from versemill.llm import queries
-from versemill.llm.documents import stored
+from versemill.runtime import stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BOILERPLATE, ITEM = prose(12, -1), prose(25, -2)
@@ -27,7 +27,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, side_tables):
     unframed = [*((n, prose(60, n)) for n in range(200, 204)), framed[-1]]
     copies, leaks = [(300, prose(60, 200)), clean[0], (301, "")], [(400, f"{prose(30, 400)} {ITEM}")]
     rows = [(n, text, None, "web", text and len(text) or 0) for n, text in clean + toxic + framed + copies + leaks]
-    docs = given = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "n_dropped", "kept_text", "fingerprint", "leaks")
+    docs = given = with_clashes(
+        spark.createDataFrame(rows, DOCUMENTS), "n_dropped", "kept_text", "fingerprint", "leaks"
+    )
     expected = [framed + copies + leaks, unframed + copies + leaks, unframed + leaks, unframed]
     for (name, stage), kept in zip(corpus_pipeline.STAGES, expected):
         docs = stored(stage(spark, docs, side_tables), name)
@@ -49,5 +51,6 @@ def test_the_given_documents(spark, data_dir):
     kept = corpus_pipeline.run(spark, data_dir).select("doc_id", "decoded_sha256").collect()
     ids = {row.doc_id for row in kept}
     toxic = {doc_id for doc_id, label in given_rows(data_dir, "labels", "doc_id", "toxic") if label}
-    assert len({row.decoded_sha256 for row in kept}) == len(kept) > 0.7 * queries.read(spark, data_dir, "documents").count()
+    assert len({row.decoded_sha256 for row in kept}) == len(kept)
+    assert len(kept) > 0.7 * queries.read(spark, data_dir, "documents").count()
     assert len(ids & toxic) < 0.15 * len(toxic)

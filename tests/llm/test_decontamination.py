@@ -38,8 +38,9 @@ def test_the_given_documents(spark, data_dir):
         known = set(words)
         for item_id, item in items.items():
             # Each word that the document lacks costs an edit, which spares most of the slow comparisons.
-            if sum(word not in known for word in item) <= len(item) // 5 and fewest_edits(item, words) <= len(item) // 5:
-                expected.append((doc_id, item_id, fewest_edits(item, words)))
+            allowed = len(item) // 5
+            if sum(word not in known for word in item) <= allowed and (edits := fewest_edits(item, words)) <= allowed:
+                expected.append((doc_id, item_id, edits))
     result = queries.benchmark_leaks(spark, data_dir).collect()
     assert len(result) == len(docs) and len(expected) > 10
     same_rows([(row.doc_id, leak.item_id, leak.edits) for row in result for leak in row.leaks], expected)
@@ -48,7 +49,11 @@ def test_the_given_documents(spark, data_dir):
 def test_recall_at_the_edit_limit_and_nothing_beyond_it(spark):
     draw = random.Random(1)
     items = [prose(draw.choice([draw.randint(5, 64), draw.randint(5, 200)]), n).split() for n in range(300)]
-    texts = [f"{prose(n % 40, -n - 1)} {' '.join(edited(item, len(item) // 5 + more, draw))} {prose(n % 7, 999)}" for more in (0, 2) for n, item in enumerate(items)]
+    texts = [
+        f"{prose(n % 40, -n - 1)} {' '.join(edited(item, len(item) // 5 + more, draw))} {prose(n % 7, 999)}"
+        for more in (0, 2)
+        for n, item in enumerate(items)
+    ]
     distances = [fewest_edits(items[n % 300], text.split()) for n, text in enumerate(texts)]
     expected = {(n, n % 300, edits) for n, edits in enumerate(distances) if edits <= len(items[n % 300]) // 5}
     table = benchmark(spark, [(n, " ".join(item)) for n, item in enumerate(items)])

@@ -32,15 +32,21 @@ def test_peeling_recovers_exactly_what_differs_between_the_given_documents(spark
 
 
 def test_the_size_needed_follows_the_difference_and_not_the_texts(spark):
-    small, large = compared(spark, [(numbered(0, 50_000), numbered(2, 50_002)), (numbered(0, 20_000), numbered(15_000, 30_000))])
+    small, large = compared(
+        spark, [(numbered(0, 50_000), numbered(2, 50_002)), (numbered(0, 20_000), numbered(15_000, 30_000))]
+    )
     assert small.table_cells == fingerprints.TABLE_CELLS and large.table_cells > 8_000
 
 
 def test_stored_fingerprints_alone_reveal_a_small_difference_and_admit_a_large_one(spark):
     pairs = [(numbered(0, 300), numbered(1, 302)), (numbered(0, 300), numbered(200, 500)), ("", "")]
     versions = spark.createDataFrame(pairs, "old string, new string")
-    stored = spark.createDataFrame(versions.select(*(fingerprints.fingerprint(F.col(n)).alias(n) for n in ("old", "new"))).toArrow())
-    close, far, empty = (row[0] for row in stored.select(fingerprints.compare_fingerprints(stored.old, stored.new)).collect())
+    stored = spark.createDataFrame(
+        versions.select(*(fingerprints.fingerprint(F.col(n)).alias(n) for n in ("old", "new"))).toArrow()
+    )
+    close, far, empty = (
+        row[0] for row in stored.select(fingerprints.compare_fingerprints(stored.old, stored.new)).collect()
+    )
     assert (set(close.removed), set(close.added)) == (digests(numbered(0, 1)), digests(numbered(300, 302)))
     assert close.likeness == pytest.approx(299 / 302) and far is None and empty.likeness == 1
 

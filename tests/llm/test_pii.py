@@ -27,12 +27,16 @@ def is_valid(kind, value):
     if kind == "card":
         luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
         return 12 <= len(digits) <= 19 and luhn % 10 == 0
-    return all(int(part) <= 255 for part in value.split(".")) if kind == "ip" else kind == "email" or 9 <= len(digits) <= 15
+    if kind == "ip":
+        return all(int(part) <= 255 for part in value.split("."))
+    return kind == "email" or 9 <= len(digits) <= 15
 
 
 def certain_spans(text):
     matches = [(kind, match) for kind in KINDS for match in re.finditer(PLAIN_PATTERNS[kind], text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -78,14 +82,21 @@ def test_the_trees_add_disguised_forms_and_leave_look_alikes(spark, model):
         "two cards 4111111111111111 5555555555554444 here": "two cards <CARD> <CARD> here",
         "overlap +1 192.168.100.200 end": "overlap <PHONE> end",
     }
-    clean = ["your order 2025550143 has shipped", "at 12:30:45 on 2024-05-17", "version 3.12.1 is out", "pi is 3.1415926535897932"]
+    clean = [
+        "your order 2025550143 has shipped",
+        "at 12:30:45 on 2024-05-17",
+        "version 3.12.1 is out",
+        "pi is 3.1415926535897932",
+    ]
     assert redacted(spark, model, [*cases, *clean]) == [*cases.values(), *clean]
 
 
 def test_held_out_precision_and_recall_beat_the_strict_patterns(spark, model):
     result = pii.find_personal_data(template_annotations(spark, 800, seed=7), model).collect()
     wanted = {(row.text, *span) for row in result for span in row.spans}
-    certain, added = ({(row.text, *s[:3]) for row in result for s in row.pii_spans if s.certain == flag} for flag in (True, False))
+    certain, added = (
+        {(row.text, *s[:3]) for row in result for s in row.pii_spans if s.certain == flag} for flag in (True, False)
+    )
     assert len(added & wanted) > 0.97 * len(added)
     assert len(certain & wanted) < 0.5 * len(wanted) and len((certain | added) & wanted) > 0.93 * len(wanted)
 

@@ -57,7 +57,9 @@ def test_anchors_lose_no_link_and_add_none(spark, as_if_large, distance, tile_si
 
 def test_components_of_long_chains_and_a_hub(spark, as_if_large):
     nodes = random.Random(1).sample(range(-1000, 1000), 900)
-    links = [*zip(nodes[:299], nodes[1:300]), *zip(nodes[300:399], nodes[301:400]), *((nodes[400], n) for n in nodes[401:])]
+    links = [
+        *zip(nodes[:299], nodes[1:300]), *zip(nodes[300:399], nodes[301:400]), *((nodes[400], n) for n in nodes[401:])
+    ]
     table = pa.table({"node": list(map(max, links * 2)), "root": list(map(min, links * 2))})
     found = components.connected_components(spark.createDataFrame(table).repartition(5)).collect()
     same_rows(found, [(node, root) for node, root in smallest_reachable(nodes, links).items() if node != root])
@@ -65,12 +67,17 @@ def test_components_of_long_chains_and_a_hub(spark, as_if_large):
 
 def test_awkward_rows(spark, as_if_large):
     long_text = prose(200_000, 1)
-    rows = [(5, long_text), (3, f"{long_text} more"), (7, "One TWO"), (8, "one\ttwo"), (9, "É"), (10, "é"), (11, "a b c d")]
+    rows = [
+        (5, long_text), (3, f"{long_text} more"), (7, "One TWO"), (8, "one\ttwo"), (9, "É"), (10, "é"), (11, "a b c d")
+    ]
     rows += [(20 + n, text) for n, text in enumerate(BLANKS)]
     repeats = [(7, "One TWO"), (9, "another text"), (None, "one two"), (None, "no id"), (None, "NO ID")]
     docs = with_clashes(documents(spark, rows + repeats), "fingerprint", "given_id")
     groups = simhash.near_duplicate_groups(docs).collect()
-    expected = [(doc_id, f"{plain_fingerprint(text):016x}", first) for (doc_id, text), first in zip(repeats, [7, 9, 7, None, None])]
+    expected = [
+        (doc_id, f"{plain_fingerprint(text):016x}", first)
+        for (doc_id, text), first in zip(repeats, [7, 9, 7, None, None])
+    ]
     same_rows([(row[0], f"{row[1] % 2**64:016x}", row[2]) for row in groups], brute_force(rows) + expected)
 
     kept = simhash.drop_near_duplicates(docs)

@@ -23,12 +23,14 @@ def brute_force(pages):
 
 def raw_record(kind, name, *concurrent, block=b"", more=""):
     links = "".join(f"warc-concurrent-to: <{other}>\r\n" for other in concurrent)
-    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{links}{more}Content-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{links}{more}"
+    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def test_the_given_pages(spark, data_dir):
-    same_rows(queries.archived_pages(spark, data_dir).collect(), brute_force(given_rows(data_dir, "pages", "page_id", "html")))
+    same_rows(
+        queries.archived_pages(spark, data_dir).collect(), brute_force(given_rows(data_dir, "pages", "page_id", "html"))
+    )
 
 
 def test_awkward_pages(spark, tmp_path, as_if_large):
@@ -69,21 +71,29 @@ def test_archives_hold_one_gzip_member_per_record_and_give_back_every_payload(sp
 
 def test_foreign_archives_link_in_any_direction_and_across_files(spark, tmp_path):
     http = "Content-Type:\r\n application/http; msgtype=response\r\n"
-    first = raw_record("warcinfo", "info") + raw_record("request", "q1") + raw_record("metadata", "m1", "q1", block=b"a: 1")
+    first = raw_record("warcinfo", "info") + raw_record("request", "q1")
+    first += raw_record("metadata", "m1", "q1", block=b"a: 1")
     first += raw_record("request", "orphan", "gone") + raw_record("response", "r3") * 2
-    second = raw_record("response", "r1", "q1", block=b"HTTP/1.1 200 OK\r\n\r\n\xff", more=http) + raw_record("revisit", "r2")
-    second += raw_record("request", "q2", "r2") + raw_record("metadata", "m2", "q2", "r2") + raw_record("metadata", "m3", "r2")
+    second = raw_record("response", "r1", "q1", block=b"HTTP/1.1 200 OK\r\n\r\n\xff", more=http)
+    second += raw_record("revisit", "r2") + raw_record("request", "q2", "r2")
+    second += raw_record("metadata", "m2", "q2", "r2") + raw_record("metadata", "m3", "r2")
     (tmp_path / "first.warc").write_bytes(first)
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(second))
     # Cut off on purpose.
-    (tmp_path / "damaged.warc").write_bytes(raw_record("response", "r4") + raw_record("response", "r5", block=b"x" * 50)[:-20])
+    (tmp_path / "damaged.warc").write_bytes(
+        raw_record("response", "r4") + raw_record("response", "r5", block=b"x" * 50)[:-20]
+    )
     records = read_records(spark, str(tmp_path))
-    assert [row.archive.rpartition("/")[2] for row in records.where("record_type = 'unreadable'").collect()] == ["damaged.warc"]
+    assert [
+        row.archive.rpartition("/")[2] for row in records.where("record_type = 'unreadable'").collect()
+    ] == ["damaged.warc"]
     found = [
         (row.capture_id, bytes(row.payload), *(part.record_id for part in row.requests + row.metadata))
         for row in warc.assemble_captures(with_clashes(records, "capture_id", "other", "copy", "requests")).collect()
     ]
-    same_rows(found, [("<r1>", b"\xff", "<q1>", "<m1>"), ("<r2>", b"", "<q2>", "<m2>", "<m3>"), ("<r3>", b""), ("<r4>", b"")])
+    same_rows(
+        found, [("<r1>", b"\xff", "<q1>", "<m1>"), ("<r2>", b"", "<q2>", "<m2>", "<m3>"), ("<r3>", b""), ("<r4>", b"")]
+    )
 
 
 def test_archives_are_read_again_only_for_their_payloads(spark, tmp_path, capsys):

@@ -157,8 +157,9 @@ class Vocabulary:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each text, without special tokens and without a shuffle.
 
-    A null or empty text has no ids, and equal ranks merge leftmost first. Rows are independent, so null ids and repeated
-    rows are encoded like any other. An input column ``token_ids`` is replaced, and an empty table gives no rows.
+    A null or empty text has no ids, and equal ranks merge leftmost first. Rows are independent, so null ids and
+    repeated rows are encoded like any other. An input column ``token_ids`` is replaced, and an empty table gives no
+    rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     token_ids = text_function(lambda texts: shared.value.encode(texts), "array<int>", text_or_empty())

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from versemill.functions.arrays import pieces, running_count
 from versemill.llm.batches import plain_words, ranges, row_slices
-from versemill.llm.documents import KEY, document_key, join_findings, stored
+from versemill.llm.documents import KEY, document_key, join_findings
 from versemill.llm.edit_distance import WalkHashes, closest_stretches
-from versemill.runtime import ship_package
+from versemill.runtime import ship_package, stored
 
 MAX_EDIT_RATE = 0.2
 TARGET_RECALL = 0.98
@@ -49,8 +49,8 @@ def find_leaks(
 
     Texts are compared as lower-cased runs of letters and digits. A document holds an item if some stretch of it is at
     most ``max_edit_rate`` times the item's length in word edits away. Per item, a leak names the closest such stretch
-    (ties: the earliest) by its ``edits``, ``first_word`` and ``end_word``. No false leak is reported and no verbatim one
-    is missed. Of those with the most edits allowed, about ``target_recall`` or more are found.
+    (ties: the earliest) by its ``edits``, ``first_word`` and ``end_word``. No false leak is reported and no verbatim
+    one is missed. Of those with the most edits allowed, about ``target_recall`` or more are found.
 
     Items that are null or have no words match nothing, repeated items count once, and a null ``item_id`` is reported.
     """
@@ -140,10 +140,9 @@ class _Index:
             for docs in (batch[rows] for rows in row_slices(batch["text"])):
                 spans = plain_words(docs["text"])
                 symbols = spans.hashes()
-                meetings = np.unique(np.hstack([np.empty((3, 0), int), *self._meetings(symbols, spans.offsets)]), axis=1)
-                found = np.hstack([np.empty((5, 0), int), *self._verified(symbols, spans.offsets, meetings)])
-                found = np.unique(found, axis=1)
-                rows, items, *measures = found[:, np.unique(found[:2], axis=1, return_index=True)[1]]
+                meetings = np.hstack([np.empty((3, 0), int), *self._meetings(symbols, spans.offsets)])
+                verified = self._verified(symbols, spans.offsets, _first_columns(meetings, 3))
+                rows, items, *measures = _first_columns(np.hstack([np.empty((5, 0), int), *verified]), 2)
                 yield pa.record_batch(
                     [*(docs[name].take(rows) for name in KEY), self.item_ids.take(items), *np.int32(measures)],
                     [*KEY, "item_id", "edits", "first_word", "end_word"],
@@ -171,7 +170,7 @@ class _Index:
                     entries, windows = ranges(first[some], some_counts), np.repeat(some // repetitions, some_counts)
                     items = size_class.items[entries]
                     begins = starts[windows] - offsets[rows[windows]] - size_class.places[entries]
-                    yield _distinct_columns(rows[windows], items, begins - begins % self.lengths[items])
+                    yield _first_columns(np.vstack([rows[windows], items, begins - begins % self.lengths[items]]), 3)
 
     def _verified(self, symbols: np.ndarray, offsets: np.ndarray, meetings: np.ndarray) -> Iterator[np.ndarray]:
         """Row, item, edits, first word and end word of the meetings near which the whole item really stands."""
@@ -203,6 +202,8 @@ def _possible_starts(pairs: np.ndarray, size_class: _SizeClass, words: int) -> n
     return ranges(begins, np.maximum(ends - begins, 0))
 
 
-def _distinct_columns(*rows: np.ndarray) -> np.ndarray:
-    in_order = np.vstack(rows)[:, np.lexsort(rows[::-1])]
-    return in_order[:, np.diff(in_order, prepend=~in_order[:, :1]).any(axis=0)]
+def _first_columns(table: np.ndarray, key_rows: int) -> np.ndarray:
+    """Of the columns that agree in their first ``key_rows`` entries, the one that sorts first."""
+    in_order = table[:, np.lexsort(table[::-1])]
+    keys = in_order[:key_rows]
+    return in_order[:, np.diff(keys, prepend=~keys[:, :1]).any(axis=0)]

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versemill.runtime import new_work_folder
-
 # Findings are keyed by the text as well as the id, so that rows which share an id never get each other's.
 KEY = ("doc_id", "version")
 _MISSING_ID = -(2**63)
@@ -43,16 +41,6 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(names[0], result).withColumns({name: F.col(names[0])[name] for name in names})
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and read it back.
-
-    Like a checkpoint it outlives any executor. It also has a known size, and readers fetch only their columns.
-    """
-    folder = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows of ``doc_id``, ``text`` and the 0/1 label ``columns``, drawn by a hash of the id.
 

@@ -22,14 +22,15 @@ _GROWTH = 3
 _MAX_ATTEMPTS = 16
 _MAX_PEELING_ROUNDS = 24
 _CELL = "struct<count: int, digest: long, checksum: int>"
+_CHANGES = "struct<removed: array<long>, added: array<long>, likeness: double, table_cells: int>"
 _LOW_HALF = 0xFFFFFFFF
 
 
 def fingerprint_documents(docs: DataFrame, table_cells: int = TABLE_CELLS) -> DataFrame:
     """Add the ``fingerprint`` of each text. Texts with the same set of paragraphs have the same fingerprint.
 
-    A null, empty or blank text has the fingerprint of the empty set. Rows are independent, so null ids and repeated rows
-    are treated like any other. An input column ``fingerprint`` is replaced, and an empty table gives no rows.
+    A null, empty or blank text has the fingerprint of the empty set. Rows are independent, so null ids and repeated
+    rows are treated like any other. An input column ``fingerprint`` is replaced, and an empty table gives no rows.
     """
     return docs.withColumn("fingerprint", fingerprint(text_or_empty(), table_cells))
 
@@ -82,8 +83,7 @@ def reconcile(old_text: Column, new_text: Column, table_cells: int = TABLE_CELLS
             sketches = F.transform(digests, lambda own: _sketch(own, cells))
             return F.coalesce(earlier, let(sketches, lambda both: _compare_sketches(both[0], both[1])))
 
-        nothing = F.lit(None).cast("struct<removed: array<long>, added: array<long>, likeness: double, table_cells: int>")
-        return F.aggregate(F.sequence(F.lit(0), F.lit(_MAX_ATTEMPTS - 1)), nothing, attempt)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_MAX_ATTEMPTS - 1)), F.lit(None).cast(_CHANGES), attempt)
 
     return let(F.transform(F.array(old_text, new_text), paragraph_digests), attempts)
 

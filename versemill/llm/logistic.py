@@ -30,8 +30,9 @@ class SparseMatrix:
 
     def with_column(self, values: np.ndarray) -> "SparseMatrix":
         """The matrix with one more, dense column."""
-        rows, columns = np.append(self.rows, np.arange(self.height)), np.append(self.columns, [self.width] * self.height)
-        return SparseMatrix(rows, columns.astype(np.intp), np.append(self.values, values), self.height, self.width + 1)
+        rows = np.append(self.rows, np.arange(self.height))
+        columns = np.append(self.columns, np.full(self.height, self.width))
+        return SparseMatrix(rows, columns, np.append(self.values, values), self.height, self.width + 1)
 
 
 @dataclass(frozen=True)

@@ -61,15 +61,17 @@ def fit_span_model(
 ) -> SpanModel:
     """Fit on at most ``max_training_spans`` proposals for the ``text`` of rows whose true ``spans`` are known.
 
-    A span is a struct of ``kind``, ``start`` and ``end``, and a proposal is right only if it equals one; null means no
-    spans. Each kind's threshold is the lowest, from one half up, at which held-out proposals reach ``target_precision``.
-    A kind without such evidence gets no spans beyond the certain ones. Texts without any proposal raise an error.
+    A span is a struct of ``kind``, ``start`` and ``end``, and a proposal is right only if it equals one; null means
+    no spans. Each kind's threshold is the lowest, from one half up, at which held-out proposals reach
+    ``target_precision``. A kind without such evidence gets no spans beyond the certain ones. Texts without any
+    proposal raise an error.
     """
     texts = annotated.select(text_or_empty().alias("text"), "spans")
     proposals = texts.select("spans", F.xxhash64("text").alias("lot"), F.inline_outer(candidates(F.col("text"))))
 
     def is_this(span: Column) -> Column:
-        return (span["kind"] == _kind_name(F.col("kind"))) & (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
+        has_extent = (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
+        return has_extent & (span["kind"] == _kind_name(F.col("kind")))
 
     is_right = F.coalesce(F.exists("spans", is_this), F.lit(False)).alias("is_right")
     sample = proposals.where(~F.col("certain")).select("lot", "start", "features", "kind", is_right)
@@ -92,12 +94,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``pii_spans`` and ``redacted_text`` to every row.
 
     A span has ``kind``, ``start``, ``end`` (code points from 0, the end exclusive), ``certain`` and ``probability``.
-    Spans are ordered by start, then by kind as in ``KINDS``. All certain spans are listed, even if they overlap. Another
-    span is left out if it lies within a selected one; of two with the same extent the likelier stays. In
+    Spans are ordered by start, then by kind as in ``KINDS``. All certain spans are listed, even if they overlap.
+    Another span is left out if it lies within a selected one; of two with the same extent the likelier stays. In
     ``redacted_text`` each stretch of overlapping spans is replaced by the kind of its first, such as ``<EMAIL>``.
 
-    A null or empty text has no spans and an empty ``redacted_text``. Rows are independent, so null ids and repeated rows
-    are treated like any other. An input column named like a result is replaced, and an empty table gives no rows.
+    A null or empty text has no spans and an empty ``redacted_text``. Rows are independent, so null ids and repeated
+    rows are treated like any other. An input column named like a result is replaced, and an empty table gives no
+    rows.
     """
 
     def judged(span: Column) -> Column:

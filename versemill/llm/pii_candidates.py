@@ -17,6 +17,7 @@ KINDS = ("email", "ip", "card", "phone")
 _CONTEXT_LENGTH = 32
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(](?:dot|\.)[\])] ?| dot |\.)"
+_COUNTRY_AND_AREA = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,14 @@ GENERATORS = (
     Generator("ip", rf"(?i)(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}"),
     Generator("ip", r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}"),
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5})"),
-    Generator("phone", r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}"),
+    Generator("phone", rf"(?<![0-9]){_COUNTRY_AND_AREA}[0-9]{{3,4}}[ .-]?[0-9]{{3,4}}"),
     Generator("phone", r"(?<![0-9])(?:0[0-9](?:[ .][0-9]{2}){4}|[0-9]{9,11})"),
 )
 # Every match of a kind's generators holds its trace, so texts without it are not searched.
 _EMAIL_TRACE = r"(?i)[@\[(]| at [a-z0-9-]++(?:\.[a-z0-9-]| dot )"
 _NUMBER_TRACE = r"[0-9:]"
 
-# What the trees learn about a proposal, besides its generator and sizes: which of these patterns it and its context match.
+# Besides a proposal's generator and sizes, the trees see which of these patterns it and its context match.
 _FORMAT_CUES = (
     r"@",
     r"^\+",

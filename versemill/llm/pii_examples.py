@@ -19,7 +19,9 @@ _PERSONAL = {
         "W.W@W.com", "W99@W.W.W", "W [at] W [dot] com", "W(at)W(dot)W", "W.W at W dot org", "W at W dot W dot uk",
         "W @ W.net", "W[at]W.de", "W@W[.]com",
     ),
-    "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "B dot B dot B dot B", "2001:db8::FFF:F", "FFFF:FFF:F:FFFF:F:F:FFF:FF"),
+    "ip": (
+        "B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "B dot B dot B dot B", "2001:db8::FFF:F", "FFFF:FFF:F:FFFF:F:F:FFF:FF",
+    ),
     "card": (
         "499999999999999C", "299999999999999C", "5999 9999 9999 999C", "4999-9999-9999-999C", "6999.9999.9999.999C",
         "3799 999999 9999C", "3499.999999.9999C",

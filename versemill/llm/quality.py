@@ -62,11 +62,12 @@ def score_quality(docs: DataFrame, model: Forest, threshold: float = THRESHOLD)
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """What the trees see of each whole text: its size, its mix of characters, and how much it repeats itself."""
     data, offsets = joined_bytes(texts)
-    words = exact_words(texts)
-    lines = Spans.of_runs(data, offsets, np.frombuffer(data, np.uint8) != ord("\n"))
+    codes, words = np.frombuffer(data, np.uint8), exact_words(texts)
+    lines = Spans.of_runs(data, offsets, codes != ord("\n"))
     word_rows, line_rows = row_of_items(words.offsets), row_of_items(lines.offsets)
     word_hashes, word_bytes = words.hashes(), words.ends - words.starts
     phrases, pairs = window_starts(words.offsets, _PHRASE_WORDS), window_starts(words.offsets, 2)
+    phrase_hashes = WindowHashes(word_hashes).at(phrases, _PHRASE_WORDS)
     kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8).copy()
     kinds[offsets[1:] - 1] = len(_BYTE_KINDS)
     sizes = np.diff(offsets) - 1
@@ -91,10 +92,10 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "long_word_share": mean(word_rows, word_bytes >= _LONG_WORD),
         "stutter_share": mean(word_rows[pairs], word_hashes[pairs] == word_hashes[pairs + 1]),
         "repeated_word_share": repeated_share(word_rows, word_hashes),
-        "repeated_phrase_share": repeated_share(word_rows[phrases], WindowHashes(word_hashes).at(phrases, _PHRASE_WORDS)),
+        "repeated_phrase_share": repeated_share(word_rows[phrases], phrase_hashes),
         "repeated_line_share": repeated_share(line_rows, lines.hashes()),
         "mean_line_bytes": mean(line_rows, lines.ends - lines.starts),
-        "finished_line_share": mean(line_rows, np.isin(np.frombuffer(data, np.uint8)[lines.ends - 1], [*_SENTENCE_ENDS])),
+        "finished_line_share": mean(line_rows, np.isin(codes[lines.ends - 1], [*_SENTENCE_ENDS])),
     }
 
 

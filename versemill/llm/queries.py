@@ -1,8 +1,8 @@
 """Ready-made queries, ``query(spark, data_dir)``: each operator with its default settings over a whole table.
 
 The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``), ``benchmark``
-(``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``). Where an operator returns texts, its query reports
-their digests, which is enough to audit a run or to compare two.
+(``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``). Where an operator returns texts, its query
+reports their digests, which is enough to audit a run or to compare two.
 """
 
 import os

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from versemill.functions.arrays import flatten, row_of_items
 from versemill.llm.batches import ranges
 from versemill.llm.components import LINKS, connected_components, contract
-from versemill.llm.documents import KEY, document_key, stored, text_or_empty
+from versemill.llm.documents import KEY, document_key, text_or_empty
 from versemill.llm.expressions import ascii_lower, let, words
 from versemill.operators.joins import salted_lookup
-from versemill.runtime import ship_package
+from versemill.runtime import ship_package, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -87,7 +87,9 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     return rows.mapInArrow(vote, "doc_id long, version long, given_id long, fingerprint long")
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """``LINKS`` that connect the distinct values of ``fingerprint`` just as all pairs within the distance would."""
     ship_package(fingerprints.sparkSession)
     copies = _at_anchors(fingerprints, max_distance)

@@ -118,7 +118,7 @@ def _task_candidates(
 
 
 class _RecentDigests:
-    """A table of fixed size that tells whether a task has met a digest once or more. Forgetting one only costs a row."""
+    """A table of fixed size that tells if a task has met a digest once or more. Forgetting one only costs a row."""
 
     def __init__(self) -> None:
         self._digests = np.zeros(1 << _MEMORY_BITS, np.uint64)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from versemill.functions.arrays import flatten, from_matrix, row_of_items, running_count, to_lists
 from versemill.llm.batches import plain_words, text_function
-from versemill.llm.documents import labelled_sample, stored, text_or_empty
+from versemill.llm.documents import labelled_sample, text_or_empty
 from versemill.llm.logistic import LinearModel, SparseMatrix, fit_logistic
-from versemill.runtime import spread
+from versemill.runtime import spread, stored
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 8_192
@@ -178,7 +178,8 @@ def _telling_terms(sample: DataFrame, categories: int, max_terms: int) -> np.nda
     if not evidence:
         return np.empty(0, np.int64)
     hashed = sample.select(text_function(_term_hashes, "array<long>", F.col("text")).alias("terms"), "labels")
-    counted = hashed.select(F.explode_outer(F.array_distinct("terms")).alias("term"), "labels").groupBy("term").agg(*tallies)
+    held = hashed.select(F.explode_outer(F.array_distinct("terms")).alias("term"), "labels")
+    counted = held.groupBy("term").agg(*tallies)
     ranked = counted.select("term", F.array_max(F.array(*evidence)).alias("evidence")).dropna()
     best = ranked.where(F.col("evidence") >= _MIN_DEVIATIONS).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return best.toArrow()["term"].to_numpy()

@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versemill.llm.documents import KEY, document_key, join_findings, stored, text_or_empty
+from versemill.llm.documents import KEY, document_key, join_findings, text_or_empty
 from versemill.llm.warc_files import MAX_FILE_BYTES, RECORDS, record, write_records
 from versemill.operators.joins import salted_lookup
+from versemill.runtime import stored
 
 _BASE32 = string.ascii_uppercase + "234567"
 _BASE32_DIGITS = string.digits + string.ascii_uppercase[:22]
@@ -29,9 +30,9 @@ def archive_pages(
 ) -> None:
     """Write a request, a response and a metadata record for each row of ``page_id``, ``url`` and ``html``.
 
-    The payload is the HTML in UTF-8, empty for null. Of pages with equal payloads of at least ``min_revisit_bytes``, the
-    one with the largest id gets the response, and the others get a revisit record that refers to it. The request and
-    the metadata name their response or revisit in ``WARC-Concurrent-To``, and the metadata holds the ``page-id``.
+    The payload is the HTML in UTF-8, empty for null. Of pages with equal payloads of at least ``min_revisit_bytes``,
+    the one with the largest id gets the response, and the others get a revisit record that refers to it. The request
+    and the metadata name their response or revisit in ``WARC-Concurrent-To``, and the metadata holds the ``page-id``.
 
     A null id ranks below every other and is left out of the metadata. A null URL is written as ``about:blank``, and
     spaces and control characters in a URL as ``%20``. Rows with the same id and payload, such as repeated rows, get the
@@ -48,11 +49,11 @@ def archive_pages(
 def assemble_captures(records: DataFrame) -> DataFrame:
     """Nest the rows of ``read_records`` into one row per response or revisit record.
 
-    A capture has ``capture_id``, ``target_uri``, ``date``, its ``response``, lists of its ``requests`` and ``metadata``
-    records, ordered by id and empty if there are none, and the response's ``payload``. ``WARC-Concurrent-To`` links
-    count in either direction, across files, and also by way of one other record, as when metadata names only the
-    request. Of records with the same id one counts. Records without an id, or that no link ties to a response, belong to
-    no capture.
+    A capture has ``capture_id``, ``target_uri``, ``date``, its ``response``, lists of its ``requests`` and
+    ``metadata`` records, ordered by id and empty if there are none, and the response's ``payload``.
+    ``WARC-Concurrent-To`` links count in either direction, across files, and also by way of one other record, as when
+    metadata names only the request. Of records with the same id one counts. Records without an id, or that no link
+    ties to a response, belong to no capture.
 
     The joins run without the responses' payloads. Those are read again and added last, and only if they are selected.
     """
@@ -87,7 +88,8 @@ def with_originals(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     captures = stored(captures.drop("original"), "captures")
     originals = captures.select(F.col("capture_id").alias("original_id"), F.struct(*columns).alias("original"))
-    rows = captures.select(F.coalesce("refers_to", "capture_id").alias("original_id"), "capture_id", F.struct("*").alias("row"))
+    original_id = F.coalesce("refers_to", "capture_id").alias("original_id")
+    rows = captures.select(original_id, "capture_id", F.struct("*").alias("row"))
     return salted_lookup(rows, originals, ["original_id"], ["capture_id"]).select("row.*", "original")
 
 

@@ -48,8 +48,9 @@ RECORDS = pa.schema(
 def record(headers: dict[str, Column], block: Column) -> Column:
     """The bytes of one record. Null headers are left out, and ``Content-Length`` is added."""
     block = block.cast("binary")
+    headers = headers | {"Content-Length": F.length(block).cast("string")}
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in headers.items()]
-    head = F.concat_ws(_CRLF, F.lit("WARC/1.1"), *lines, F.concat(F.lit("Content-Length: "), F.length(block).cast("string")))
+    head = F.concat_ws(_CRLF, F.lit("WARC/1.1"), *lines)
     blank_line = F.lit(2 * _CRLF.encode())
     return F.concat(head.cast("binary"), blank_line, block, blank_line)
 
