@@ -81,7 +81,9 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_wor
 
 def _count_level(texts: DataFrame, lengths: Sequence[int], window_words: int) -> DataFrame:
     """Per document, where the repeated candidates of the last of ``lengths`` start."""
-    candidates = texts.mapInArrow(lambda batches: _task_candidates(batches, lengths, window_words), _CANDIDATES)
+    # Which occurrence becomes a witness depends on the order of the rows, and a task that is run again must agree.
+    in_order = texts.withColumn("text", text_or_empty()).sortWithinPartitions(*KEY)
+    candidates = in_order.mapInArrow(lambda batches: _task_candidates(batches, lengths, window_words), _CANDIDATES)
     occurrences = F.count("*").over(Window.partitionBy("digest", "parent_digest"))
     repeats = F.greatest("known_repeats", (occurrences > 1).cast("int"))
     repeated = candidates.withColumn("repeats", repeats).where(F.col("repeats") > 0)
