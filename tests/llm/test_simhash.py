@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -55,6 +56,11 @@ def test_anchors_lose_no_link_and_add_none(spark, as_if_large, distance, tile_si
     assert smallest_reachable(signed, links.collect()) == smallest_reachable(signed, close)
 
 
+def test_the_tiles_of_a_crowded_anchor_are_dealt_to_different_tasks(spark, capsys):
+    simhash.fingerprint_links(spark.range(100).toDF("fingerprint")).explain()
+    assert re.search(r"Exchange hashpartitioning\(anchor#\w+, row#\w+, column#", capsys.readouterr().out)
+
+
 def test_components_of_long_chains_and_a_hub(spark, as_if_large):
     nodes = random.Random(1).sample(range(-1000, 1000), 900)
     links = [

@@ -111,7 +111,9 @@ def fingerprint_links(
 
     all_seats = F.when(F.col("at_home"), F.concat(seats(True), seats(False))).otherwise(seats(False))
     seated = copies.join(crowds, "anchor").select("anchor", "fingerprint", F.inline(all_seats))
-    meetings = seated.groupBy("anchor", "row", "column").agg(
+    # Left to itself, Spark would keep the join's partitioning, and with it all tiles of an anchor in one task.
+    tile = ["anchor", "row", "column"]
+    meetings = seated.repartition(*tile).groupBy(*tile).agg(
         F.collect_list(F.when(F.col("resident"), F.col("fingerprint"))).alias("residents"),
         F.collect_list(F.when(~F.col("resident"), F.col("fingerprint"))).alias("visitors"),
     )
