@@ -25,9 +25,8 @@ def test_held_out_documents(spark, data_dir):
     docs, labels = queries.read(spark, larger, "documents"), queries.read(spark, larger, "labels")
     held_out = F.xxhash64(F.lit("test"), "doc_id") % 4 == 0
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_chain(docs, labels.where(~held_out)))
-    rates = dict(
-        scored.join(labels.where(held_out), "doc_id").groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int"))).collect()
-    )
+    by_label = scored.join(labels.where(held_out), "doc_id").groupBy("toxic")
+    rates = dict(by_label.agg(F.avg(F.col("is_toxic").cast("int"))).collect())
     assert rates[1] > 0.9 and rates[0] < 0.01
 
 

@@ -6,6 +6,7 @@ import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.llm.helpers import given_rows, prose, same_rows, with_clashes
 from versemill.llm import queries, warc
@@ -96,6 +97,17 @@ def test_foreign_archives_link_in_any_direction_and_across_files(spark, tmp_path
     )
 
 
+def test_repeated_and_widely_shared_records_do_not_multiply(spark, tmp_path):
+    names = [f"r{n}" for n in range(20_000)]
+    shared = raw_record("metadata", "crawl", *names) + b"".join(raw_record("response", name) for name in names)
+    (tmp_path / "many.warc").write_bytes(
+        shared + (raw_record("request", "q", "r0") + raw_record("response", "r0")) * 20_000
+    )
+    captures = warc.assemble_captures(read_records(spark, str(tmp_path)))
+    sizes = captures.groupBy(F.size("requests"), F.size("metadata")).count()
+    same_rows(sizes.collect(), [(1, 1, 1), (0, 1, len(names) - 1)])
+
+
 def test_archives_are_read_again_only_for_their_payloads(spark, tmp_path, capsys):
     (tmp_path / "one.warc").write_bytes(raw_record("response", "r"))
     captures = warc.assemble_captures(read_records(spark, str(tmp_path)))

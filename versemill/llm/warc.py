@@ -4,7 +4,7 @@ import string
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versemill.llm.documents import KEY, document_key, join_findings, text_or_empty
@@ -96,10 +96,11 @@ def with_originals(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _companions(records: DataFrame, is_capture: Column) -> DataFrame:
     """Per ``capture_id``, the request and metadata records that are at most two links away."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = named.union(named.select("other", "record_id"))
-    direct = links.join(records.where(is_capture), "record_id", "left_semi").toDF("capture_id", "record_id")
-    reached = direct.join(links, "record_id").select("capture_id", F.explode(F.array("record_id", "other")))
-    reached = reached.toDF("capture_id", "record_id").where(F.col("capture_id") != F.col("record_id"))
+    links = named.union(named.select("other", "record_id")).distinct()
+    captures = records.where(is_capture).select("record_id")
+    direct = links.join(captures, "record_id", "left_semi").toDF("capture_id", "other")
+    further = direct.join(links.join(captures, "record_id", "left_anti"), "other")
+    reached = further.select("capture_id", "record_id").union(direct)
 
     def gathered(record_type: str, *fields: Column | str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("record_type") == record_type, F.struct("record_id", *fields))))
