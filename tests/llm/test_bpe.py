@@ -32,8 +32,12 @@ def test_the_given_documents(spark, data_dir):
     same_rows(queries.token_round_trip(spark, data_dir).collect(), [expected(*row) for row in rows])
 
 
+# Libraries disagree on characters that only the very latest Unicode versions have.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x7FF) | st.sampled_from(" \n\x1c\x85'sthe漢😀 ")), max_size=4))
+@given(st.lists(st.text(ASSIGNED | st.sampled_from(" \n\x1c\x85'sthe漢😀 ")), max_size=4))
 def test_any_text_is_encoded_as_the_library_does_and_decodes_to_itself(texts):
     ids = VOCABULARY.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(library_ids, texts))
