@@ -33,11 +33,10 @@ def brute_force(rows):
     return [(doc_id, f"{value:016x}", first[doc_id]) for doc_id, value in zip(ids, prints.tolist())]
 
 
-def test_the_given_documents(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    expected = brute_force(given_rows(larger, "documents", "doc_id", "text"))
+def test_the_given_documents(spark, larger_dir):
+    expected = brute_force(given_rows(larger_dir, "documents", "doc_id", "text"))
     assert len({row[2] for row in expected}) < len({row[1] for row in expected})
-    same_rows(queries.near_duplicate_groups(spark, larger).collect(), expected)
+    same_rows(queries.near_duplicate_groups(spark, larger_dir).collect(), expected)
 
 
 @pytest.mark.parametrize("distance, tile_size", [(3, 1024), (3, 4), (1, 16), (6, 16)])

@@ -20,9 +20,8 @@ def chain(spark):
     return toxicity.fit_toxicity_chain(docs, spark.createDataFrame(labels, LABELS), ["rude", "menacing", "toxic"], {})
 
 
-def test_held_out_documents(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    docs, labels = queries.read(spark, larger, "documents"), queries.read(spark, larger, "labels")
+def test_held_out_documents(spark, larger_dir):
+    docs, labels = queries.read(spark, larger_dir, "documents"), queries.read(spark, larger_dir, "labels")
     held_out = F.xxhash64(F.lit("test"), "doc_id") % 4 == 0
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_chain(docs, labels.where(~held_out)))
     by_label = scored.join(labels.where(held_out), "doc_id").groupBy("toxic")
@@ -62,6 +61,17 @@ def test_awkward_rows(spark, chain):
     assert {row.toxicity for row in kept} == {"toxicity"}
 
 
+def test_a_mass_of_copies_does_not_crowd_out_the_terms_of_other_texts(spark):
+    texts = [
+        *(prose(20, n) for n in range(200)),
+        *[prose(2000, -1)] * 100,
+        *(f"{prose(20, -n)} zorblax" for n in range(2, 22)),
+    ]
+    labels = spark.createDataFrame([(n, int(n >= 200)) for n in range(len(texts))], "doc_id long, toxic int")
+    chain = toxicity.fit_toxicity_chain(documents(spark, list(enumerate(texts))), labels, max_terms=100)
+    assert toxicity.score_toxicity(documents(spark, [(1, "you zorblax")]), chain).first().is_toxic
+
+
 def test_empty_tables(spark, chain):
     docs, no_docs = documents(spark, [(1, "zorblax")]), documents(spark, [])
     untaught = toxicity.fit_toxicity_chain(docs, spark.createDataFrame([], LABELS))

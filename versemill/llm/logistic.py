@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 300
+# The first round of a fit admits this many features, and each further round twice as many as the one before.
+_FIRST_FEATURES, _ROUNDS = 64, 8
+_STEPS = 120
 _FIRST_STEP_SIZE = 0.5
 
 
@@ -28,6 +30,16 @@ class SparseMatrix:
         """The matrix that is 1 at the given places."""
         return cls(np.asarray(rows, np.intp), np.asarray(columns, np.intp), np.ones(len(rows)), height, width)
 
+    def only_columns(self, is_kept: np.ndarray) -> "SparseMatrix":
+        """The matrix of the marked columns."""
+        entries, numbers = is_kept[self.columns], is_kept.cumsum() - 1
+        columns = numbers[self.columns[entries]]
+        return SparseMatrix(self.rows[entries], columns, self.values[entries], self.height, int(is_kept.sum()))
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each column."""
+        return np.bincount(self.columns, self.values * row_weights[self.rows], self.width)
+
     def with_column(self, values: np.ndarray) -> "SparseMatrix":
         """The matrix with one more, dense column."""
         rows = np.append(self.rows, np.arange(self.height))
@@ -52,18 +64,36 @@ def fit_logistic(features: SparseMatrix, labels: np.ndarray, counts: np.ndarray,
     """Minimise the log loss, each row counted ``counts`` times, plus ``penalty`` times the sum of the weights.
 
     Weights cannot be negative, so a feature is only ever evidence for label 1. Without rows, label 1 is unlikely.
-    The solver is projected Adam on the whole sample, with a step size that falls to zero.
+    Most weights end up zero, so features are admitted in rounds, those with the steepest slope first, until no other
+    would lower the loss.
     """
-    values = np.zeros(features.width + 1)
-    values[-1] = np.log((counts @ labels + 0.01) / (counts @ (1 - labels) + 1))
+    positives, negatives = counts @ labels, counts @ (1 - labels)
+    model = LinearModel(np.zeros(features.width), float(np.log((positives + 0.01) / (negatives + 1))))
+    for number in range(_ROUNDS if positives and negatives else 0):
+        slopes = features.column_sums(counts * (model.probabilities(features) - labels)) + penalty
+        is_active = model.weights > 0
+        promising = np.flatnonzero(~is_active & (slopes < -0.1 * penalty))
+        if not len(promising):
+            break
+        is_active[promising[slopes[promising].argsort(kind="stable")[: _FIRST_FEATURES << number]]] = True
+        start = np.append(model.weights[is_active], model.intercept)
+        fitted = _descend(features.only_columns(is_active), labels, counts, penalty, start)
+        weights = np.zeros(features.width)
+        weights[is_active] = fitted[:-1]
+        model = LinearModel(weights, float(fitted[-1]))
+    return model
+
+
+def _descend(
+    features: SparseMatrix, labels: np.ndarray, counts: np.ndarray, penalty: float, values: np.ndarray
+) -> np.ndarray:
+    """Projected Adam on the weights and, last, the intercept, with a step size that falls to zero."""
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
-    has_both_labels = 0 < counts @ labels < counts.sum()
-    for step in range(_STEPS if has_both_labels else 0):
+    for step in range(_STEPS):
         errors = counts * (LinearModel(values[:-1], values[-1]).probabilities(features) - labels)
-        slopes = np.bincount(features.columns, features.values * errors[features.rows], features.width)
-        gradient = np.append(slopes + penalty, errors.sum())
+        gradient = np.append(features.column_sums(errors) + penalty, errors.sum())
         momentum = 0.8 * momentum + 0.2 * gradient
         scale = 0.9 * scale + 0.1 * gradient**2
-        values -= _FIRST_STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+        values = values - _FIRST_STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         values[:-1] = np.maximum(values[:-1], 0)
-    return LinearModel(values[:-1], float(values[-1]))
+    return values

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versemill.functions.arrays import flatten, from_matrix, row_of_items, running_count, to_lists
@@ -39,6 +39,7 @@ _PENALTY = 0.3
 _STEM_BYTES = (4, 5, 6, 7)
 # A term is telling if texts of a category hold it this often, this many standard deviations and times above chance.
 _MIN_SUPPORT, _MIN_DEVIATIONS, _MIN_ODDS_RATIO = 3, 3.5, 4.0
+_TERMS_PER_TEXT = 24
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def fit_toxicity_chain(
     sample = labelled_sample(docs, labels, label_columns, max_training_rows)
     is_toxic = F.col(label_columns[-1]) == 1
     cued = [(is_toxic & _mentions(F.col("text"), cues)).cast("int") for cues in category_cues.values()]
-    sample = spread(stored(sample.select("text", F.array(*cued, *label_columns).alias("labels")), "toxicity-sample"))
+    sample = sample.select("doc_id", "text", F.array(*cued, *label_columns).alias("labels"))
+    sample = spread(stored(sample, "toxicity-sample"))
     categories = (*category_cues, *label_columns)
     terms = _telling_terms(sample, len(categories), max_terms)
 
@@ -165,10 +167,18 @@ def _as_matrix(evidence: pa.StructArray, width: int) -> SparseMatrix:
 
 
 def _telling_terms(sample: DataFrame, categories: int, max_terms: int) -> np.ndarray:
-    """Count every term of the sample per category, and fetch those that stand out most in any category."""
+    """Count every term of the sample per category, and fetch those that stand out most in any category.
+
+    Each text of a category nominates only its best few, so that a mass of copies cannot crowd out all other texts'
+    terms.
+    """
     tallies = [F.count("*").alias("texts"), *(F.sum(F.col("labels")[n]).alias(f"in_{n}") for n in range(categories))]
     all_texts, *in_category = sample.agg(*tallies).first()
 
+    def held_terms(texts: DataFrame) -> DataFrame:
+        hashed = texts.withColumn("terms", text_function(_term_hashes, "array<long>", F.col("text")))
+        return hashed.select("doc_id", "labels", F.explode_outer(F.array_distinct("terms")).alias("term"))
+
     def deviations(inside: Column, share: float) -> Column:
         texts = F.col("texts")
         stands_out = (inside >= _MIN_SUPPORT) & (inside * (1 - share) >= _MIN_ODDS_RATIO * share * (texts - inside))
@@ -177,9 +187,11 @@ def _telling_terms(sample: DataFrame, categories: int, max_terms: int) -> np.nda
     evidence = [deviations(F.col(f"in_{n}"), k / all_texts) for n, k in enumerate(in_category) if k and k < all_texts]
     if not evidence:
         return np.empty(0, np.int64)
-    hashed = sample.select(text_function(_term_hashes, "array<long>", F.col("text")).alias("terms"), "labels")
-    held = hashed.select(F.explode_outer(F.array_distinct("terms")).alias("term"), "labels")
-    counted = held.groupBy("term").agg(*tallies)
-    ranked = counted.select("term", F.array_max(F.array(*evidence)).alias("evidence")).dropna()
-    best = ranked.where(F.col("evidence") >= _MIN_DEVIATIONS).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return best.toArrow()["term"].to_numpy()
+    counted = held_terms(sample).groupBy("term").agg(*tallies)
+    ranked = counted.select("term", F.array_max(F.array(*evidence)).alias("evidence"))
+    of_positives = held_terms(sample.where(F.array_max("labels") == 1))
+    nominees = of_positives.join(ranked.where(F.col("evidence") >= _MIN_DEVIATIONS), "term")
+    order = F.desc("evidence"), "term"
+    nominees = nominees.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)))
+    best = nominees.where(F.col("place") <= _TERMS_PER_TEXT).select("term", "evidence").distinct()
+    return best.orderBy(*order).limit(max_terms).toArrow()["term"].to_numpy()
