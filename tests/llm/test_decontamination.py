@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tests.llm.helpers import BLANKS, assert_clashes_survive, documents, given_rows, prose, same_rows, with_clashes
 from versemill.llm import decontamination, queries
@@ -69,7 +70,9 @@ def test_verification_equals_the_textbook_table():
         assert edits == fewest_edits(pattern, region) == fewest_edits(pattern, region[start:end])
 
 
-def test_awkward_rows(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_awkward_rows(spark, as_if_large, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("versemill.llm.documents.MAX_BROADCAST_BYTES", broadcast_limit)
     item = prose(20, 1)
     first, second = " ".join(item.split()[:10]), " ".join(item.split()[10:])
     items = benchmark(spark, [(1, item), (1, item), (None, "xyzzy"), (2, None), (3, "?!"), (4, "")])

@@ -4,7 +4,7 @@ Item-sized windows of each document are embedded by CGK walks and hashed by samp
 to reach a target recall. Where a window meets an item, the exact edit distance decides. Walks are only spent on windows
 that hold enough of the items' word pairs to be able to match at all, a bound that loses nothing.
 
-Documents are never shuffled. The benchmark is indexed in blocks of a bounded size, with one scan per block.
+The search shuffles no document. The benchmark is indexed in blocks of a bounded size, with one scan per block.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from versemill.functions.arrays import pieces, running_count
 from versemill.llm.batches import plain_words, ranges, row_slices
-from versemill.llm.documents import KEY, document_key, join_findings
+from versemill.llm.documents import KEY, document_key, join_rare_findings
 from versemill.llm.edit_distance import WalkHashes, closest_stretches
 from versemill.runtime import ship_package, stored
 
@@ -82,13 +82,13 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     whether its id is null, shared or unique. An input column named like a result is replaced, and an empty table gives
     no rows.
     """
-    marked = join_findings(docs, find_leaks(docs, benchmark, **settings))
+    marked = join_rare_findings(docs, find_leaks(docs, benchmark, **settings))
     return marked.withColumns({"leaks": F.coalesce("leaks", F.array()), "is_contaminated": F.col("leaks").isNotNull()})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that ``mark_leaks`` finds clean, with all their columns unchanged."""
-    return join_findings(docs, find_leaks(docs, benchmark, **settings).select(*KEY), "left_anti")
+    return join_rare_findings(docs, find_leaks(docs, benchmark, **settings).select(*KEY), "left_anti")
 
 
 @dataclass(frozen=True)

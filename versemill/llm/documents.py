@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from versemill.runtime import stored
+
 # Findings are keyed by the text as well as the id, so that rows which share an id never get each other's.
 KEY = ("doc_id", "version")
 _MISSING_ID = -(2**63)
+# Findings of up to this size, as JSON, are broadcast.
+MAX_BROADCAST_BYTES = 1 << 23
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -21,21 +25,24 @@ def document_key(qualifier: str = "") -> list[Column]:
     return [doc_id.alias("doc_id"), F.xxhash64(text_or_empty(f"{qualifier}text")).alias("version")]
 
 
-def join_findings(
-    docs: DataFrame, findings: DataFrame, how: str = "left", hint: str | None = "shuffle_hash"
-) -> DataFrame:
+def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left", strategy: str = "shuffle_hash") -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``KEY``, to the documents.
 
-    The findings of a partition are hashed, so that its texts stream past them unsorted. Without that ``hint``, Spark
-    broadcasts ``stored`` findings if their size allows it.
+    By default the findings of each partition are hashed, so that its texts stream past them unsorted.
     """
     added = [name for name in findings.columns if name not in KEY]
     same_key = [own == F.col(f"found.{name}") for own, name in zip(document_key("document."), KEY)]
-    found = findings.hint(hint) if hint else findings
-    joined = docs.drop(*added).alias("document").join(found.alias("found"), same_key, how)
+    joined = docs.drop(*added).alias("document").join(findings.hint(strategy).alias("found"), same_key, how)
     return joined.select("document.*", *(f"found.{name}" for name in added))
 
 
+def join_rare_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """``join_findings`` for findings that few documents have. If they measure small enough, no text moves."""
+    findings = stored(findings, "findings")
+    size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return join_findings(docs, findings, how, "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
 def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """Compute the struct ``result`` once per row and add the named fields as columns, using no other name."""
     return rows.withColumn(names[0], result).withColumns({name: F.col(names[0])[name] for name in names})

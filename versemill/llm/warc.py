@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versemill.llm.documents import KEY, document_key, join_findings, text_or_empty
+from versemill.llm.documents import KEY, document_key, join_rare_findings, text_or_empty
 from versemill.llm.warc_files import MAX_FILE_BYTES, RECORDS, record, write_records
 from versemill.operators.joins import salted_lookup
 from versemill.runtime import stored
@@ -39,8 +39,7 @@ def archive_pages(
     same record ids and read back as one capture. Other columns are ignored, and an empty table gives no records.
     """
     pages = pages.select(F.col("page_id").alias("doc_id"), text_or_empty("html").alias("text"), "url")
-    # Unlike other findings these have a known size, so Spark broadcasts them if they are few, and no page moves.
-    pages = join_findings(pages, stored(_revisits(pages, min_revisit_bytes), "revisits"), hint=None)
+    pages = join_rare_findings(pages, _revisits(pages, min_revisit_bytes))
     pages = pages.withColumns({"digest": F.sha1("text"), "url": F.regexp_replace("url", r"[\x00-\x20]", "%20")})
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write_records(pages.select(F.explode(F.array(*_transaction(date)))), folder, max_file_bytes)
