@@ -58,11 +58,25 @@ def test_recall_at_the_edit_limit_and_nothing_beyond_it(spark):
     distances = [fewest_edits(items[n % 300], text.split()) for n, text in enumerate(texts)]
     expected = {(n, n % 300, edits) for n, edits in enumerate(distances) if edits <= len(items[n % 300]) // 5}
     table = benchmark(spark, [(n, " ".join(item)) for n, item in enumerate(items)])
-    result = decontamination.find_leaks(documents(spark, list(enumerate(texts))), table, block_bytes=50_000).collect()
+    result = decontamination.find_leaks(
+        documents(spark, list(enumerate(texts))), table, passage_words=None, block_bytes=50_000
+    ).collect()
     found = {(row.doc_id, leak.item_id, leak.edits) for row in result for leak in row.leaks}
     assert found <= expected and len(found) >= decontamination.TARGET_RECALL * len(expected)
 
 
+def test_thirteen_consecutive_words_of_an_item_are_a_partial_leak_and_twelve_are_not(spark):
+    item = prose(212, 1).split()
+    rows = [
+        (words, " ".join([prose(9, -at), *item[at : at + words], prose(9, 999)]))
+        for words in (12, 13)
+        for at in range(200)
+    ]
+    result = decontamination.find_leaks(documents(spark, rows), benchmark(spark, [(1, " ".join(item))])).collect()
+    assert {(row.doc_id, leak.is_partial) for row in result for leak in row.leaks} == {(13, True)}
+    assert len(result) >= decontamination.TARGET_RECALL * 200
+
+
 def test_verification_equals_the_textbook_table():
     generator = np.random.default_rng(0)
     patterns, regions = generator.integers(3, size=(200, 7)), generator.integers(3, size=(200, 15))
@@ -84,7 +98,9 @@ def test_awkward_rows(spark, as_if_large, monkeypatch, broadcast_limit):
     same_rows([row[:2] for row in result if row.is_contaminated], leaked)
     assert_clashes_survive(result)
     spans = {row.doc_id: list(map(tuple, row.leaks)) for row in result if row.is_contaminated}
-    assert (spans[7], spans[10], spans[None]) == ([(1, 0, 0, 20)], [(1, 0, 400_000, 400_020)], [(None, 0, 1, 2)])
+    assert (spans[7], spans[10], spans[None]) == (
+        [(1, False, 0, 0, 20)], [(1, False, 0, 400_000, 400_020)], [(None, False, 0, 1, 2)]
+    )
     kept = decontamination.drop_contaminated(docs, items).collect()
     same_rows([(*row[:2], row.leaks) for row in kept], [(*row, "leaks") for row in clean])
 

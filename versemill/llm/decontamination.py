@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,12 @@ from versemill.runtime import ship_package, stored
 
 MAX_EDIT_RATE = 0.2
 TARGET_RECALL = 0.98
-BLOCK_BYTES = 1 << 22
+# At the default edit rate, any 13 consecutive words of an item are close enough to one of its passages.
+PASSAGE_WORDS = 16
+# The index of a block of this much text has some 50 MB.
+BLOCK_BYTES = 1 << 21
 
-_LEAK = "item_id long, edits int, first_word int, end_word int"
+_LEAK = "item_id long, is_partial boolean, edits int, first_word int, end_word int"
 # Walks drift apart over long distances, so a longer item is indexed in parts. One part has at most its share of edits.
 _MAX_PART_WORDS = 64
 # Parts whose lengths differ by less than this factor share their windows.
@@ -43,6 +47,7 @@ def find_leaks(
     benchmark: DataFrame,
     max_edit_rate: float = MAX_EDIT_RATE,
     target_recall: float = TARGET_RECALL,
+    passage_words: int | None = PASSAGE_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The document key and ``leaks`` of each document that holds an item of ``benchmark`` (``item_id``, ``text``).
@@ -52,6 +57,9 @@ def find_leaks(
     (ties: the earliest) by its ``edits``, ``first_word`` and ``end_word``. No false leak is reported and no verbatim
     one is missed. Of those with the most edits allowed, about ``target_recall`` or more are found.
 
+    Overlapping passages of ``passage_words`` words of each item are searched for in the same way, unless that is none.
+    A document that holds a passage but not the whole item gets a leak that ``is_partial``.
+
     Items that are null or have no words match nothing, repeated items count once, and a null ``item_id`` is reported.
     """
     if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1):
@@ -64,7 +72,8 @@ def find_leaks(
 
     def scan(block: int) -> DataFrame:
         some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = spark.sparkContext.broadcast(_Index(some_items.sort_by("text"), max_edit_rate, target_recall))
+        index = _Index(some_items.sort_by("text"), max_edit_rate, target_recall, passage_words)
+        index = spark.sparkContext.broadcast(index)
         found = texts.mapInArrow(lambda batches: index.value.search(batches), f"doc_id long, version long, {_LEAK}")
         found = stored(found, "leaks")
         index.destroy()
@@ -93,11 +102,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The parts of about one length: their sorted signatures, and for each the item and the part's place in it."""
+    """The parts of about one length: their sorted signatures, and for each the pattern and the part's place in it."""
 
     hashes: WalkHashes
     signatures: np.ndarray
-    items: np.ndarray
+    patterns: np.ndarray
     places: np.ndarray
     # A stretch that matches a part has at most ``reach`` words, and at least ``min_pairs`` of the part's word pairs.
     reach: int
@@ -105,24 +114,26 @@ class _SizeClass:
 
 
 class _Index:
-    """One block of the benchmark, ready to be searched for."""
+    """One block of the benchmark, ready to be searched for. Its patterns are the items and their passages."""
 
-    def __init__(self, items: pa.Table, max_edit_rate: float, target_recall: float) -> None:
+    def __init__(self, items: pa.Table, max_edit_rate: float, target_recall: float, passage_words: int | None) -> None:
         spans = plain_words(items["text"].combine_chunks())
-        self.item_ids, self.symbols, self.offsets = items["item_id"].combine_chunks(), spans.hashes(), spans.offsets
-        self.lengths, self.max_edit_rate = np.diff(spans.offsets), max_edit_rate
+        self.item_ids, self.symbols = items["item_id"].combine_chunks(), spans.hashes()
+        self.max_edit_rate = max_edit_rate
+        patterns = np.array(list(self._patterns(spans.offsets, passage_words)), int).reshape(-1, 4)
+        self.items, self.is_partial, self.starts, self.lengths = patterns.T
         by_size = defaultdict(list)
-        for item in np.flatnonzero(self.lengths):
-            for part in np.array_split(np.arange(self.lengths[item]), math.ceil(self.lengths[item] / _MAX_PART_WORDS)):
-                by_size[int(math.log(len(part), _SIZE_STEP))].append((item, part[0], len(part)))
+        for pattern, length in enumerate(self.lengths):
+            for part in np.array_split(np.arange(length), math.ceil(length / _MAX_PART_WORDS)):
+                by_size[int(math.log(len(part), _SIZE_STEP))].append((pattern, part[0], len(part)))
 
         # Per hash of a word pair, one bit for each size class whose parts hold that pair.
         self.pair_classes = np.zeros(1 << _PAIR_TABLE_BITS, np.uint32)
         self.classes = []
         pairs = _pair_slots(self.symbols)
         for bit, size in enumerate(sorted(by_size)):
-            part_items, places, lengths = np.array(by_size[size]).T
-            starts, edits = self.offsets[part_items] + places, self._allowed_edits(lengths)
+            patterns, places, lengths = np.array(by_size[size], np.int32).T
+            starts, edits = self.starts[patterns] + places, self._allowed_edits(lengths)
             self.pair_classes[pairs[ranges(starts, lengths - 1)]] |= 1 << bit
             random = np.random.default_rng([_SEED, size])
             hashes = WalkHashes.for_recall(lengths.min(), edits.max(), target_recall, random)
@@ -131,7 +142,7 @@ class _Index:
             parts = order // signatures.shape[1]
             reach, min_pairs = (lengths + edits).max(), (lengths - 1 - 2 * edits).min()
             self.classes.append(
-                _SizeClass(hashes, signatures.ravel()[order], part_items[parts], places[parts], reach, min_pairs)
+                _SizeClass(hashes, signatures.ravel()[order], patterns[parts], places[parts], reach, min_pairs)
             )
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,17 +153,28 @@ class _Index:
                 symbols = spans.hashes()
                 meetings = np.hstack([np.empty((3, 0), int), *self._meetings(symbols, spans.offsets)])
                 verified = self._verified(symbols, spans.offsets, _first_columns(meetings, 3))
-                rows, items, *measures = _first_columns(np.hstack([np.empty((5, 0), int), *verified]), 2)
+                leaks = np.hstack([np.empty((6, 0), int), *verified])
+                rows, items, is_partial, *measures = _first_columns(leaks, 2)
+                keys = [docs[name].take(rows) for name in KEY]
                 yield pa.record_batch(
-                    [*(docs[name].take(rows) for name in KEY), self.item_ids.take(items), *np.int32(measures)],
-                    [*KEY, "item_id", "edits", "first_word", "end_word"],
+                    [*keys, self.item_ids.take(items), is_partial == 1, *np.int32(measures)],
+                    [*KEY, "item_id", "is_partial", "edits", "first_word", "end_word"],
                 )
 
+    def _patterns(self, offsets: np.ndarray, passage_words: int | None) -> Iterator[tuple[int, bool, int, int]]:
+        """The item, whether it is only a passage of it, the first symbol and the length."""
+        for item, (start, end) in enumerate(pairwise(offsets)):
+            if end > start:
+                yield item, False, start, end - start
+            if passage_words and (last := end - passage_words) > start:
+                for first in *range(start, last, self._allowed_edits(passage_words) + 1), last:
+                    yield item, True, first, passage_words
+
     def _allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
         return np.floor(self.max_edit_rate * lengths + 1e-9).astype(int)
 
     def _meetings(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Row, item and the rough start of the item in that row, wherever a window shares a signature with a part."""
+        """Row, pattern and the rough start of the pattern in that row, wherever a window shares a signature with a part."""
         pair_classes = self.pair_classes[_pair_slots(symbols)]
         known_pairs = np.flatnonzero(pair_classes)
         for bit, size_class in enumerate(self.classes):
@@ -168,24 +190,27 @@ class _Index:
                 cuts = np.flatnonzero(np.diff(running_count(counts)[:-1] // _CELLS_AT_ONCE)) + 1
                 for some, some_counts in zip(np.split(hits, cuts), np.split(counts, cuts)):
                     entries, windows = ranges(first[some], some_counts), np.repeat(some // repetitions, some_counts)
-                    items = size_class.items[entries]
+                    patterns = size_class.patterns[entries]
                     begins = starts[windows] - offsets[rows[windows]] - size_class.places[entries]
-                    yield _first_columns(np.vstack([rows[windows], items, begins - begins % self.lengths[items]]), 3)
+                    rough_begins = begins - begins % self.lengths[patterns]
+                    yield _first_columns(np.vstack([rows[windows], patterns, rough_begins]), 3)
 
     def _verified(self, symbols: np.ndarray, offsets: np.ndarray, meetings: np.ndarray) -> Iterator[np.ndarray]:
-        """Row, item, edits, first word and end word of the meetings near which the whole item really stands."""
+        """The row and the fields of a leak, for the meetings near which the whole pattern really stands."""
         lengths = self.lengths[meetings[1]]
         for length in np.unique(lengths):
             around = np.arange(-length, 3 * length)
             for some in pieces(np.flatnonzero(lengths == length), max(_CELLS_AT_ONCE // len(around), 1)):
-                rows, items, begins = meetings[:, some]
+                rows, patterns, begins = meetings[:, some]
                 sizes = np.diff(offsets)[rows]
                 places = begins[:, None] + around
                 is_inside = (places >= 0) & (places < sizes[:, None])
                 regions = symbols.take(offsets[rows, None] + places, mode="clip") * is_inside
-                edits, *span = closest_stretches(self.symbols[self.offsets[items, None] + np.arange(length)], regions)
+                wanted = self.symbols[self.starts[patterns, None] + np.arange(length)]
+                edits, *span = closest_stretches(wanted, regions)
                 span = np.clip(np.array(span) + begins + around[0], 0, sizes)
-                yield np.vstack([rows, items, edits, span])[:, edits <= self._allowed_edits(length)]
+                leaks = np.vstack([rows, self.items[patterns], self.is_partial[patterns], edits, span])
+                yield leaks[:, edits <= self._allowed_edits(length)]
 
 
 def _pair_slots(symbols: np.ndarray) -> np.ndarray:
