@@ -27,11 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = larger.select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
         smaller = _with_least_neighbour(materialize(larger))
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        links = materialize(smaller.select(moved, "least").mapInArrow(_contract_batches, LINKS))
+        links = materialize(smaller.select(moved, "least").mapInArrow(_condense_batches, LINKS))
     return links
 
 
-def contract(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def condense(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Within a task, turn any number of linked pairs (arrays of two rows) into few ``LINKS`` that connect as much."""
     pending, size = [np.empty((2, 0), np.int64)], 0
     for some in pairs:
@@ -46,8 +46,8 @@ def contract(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(_stars(np.hstack(pending))), ["node", "root"])
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return contract(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return condense(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
 
 
 def _stars(pairs: np.ndarray) -> np.ndarray:

@@ -174,7 +174,7 @@ class _Index:
         return np.floor(self.max_edit_rate * lengths + 1e-9).astype(int)
 
     def _meetings(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Row, pattern and the rough start of the pattern in that row, wherever a window shares a signature with a part."""
+        """Row, pattern and its rough start in that row, wherever a window shares a signature with a part."""
         pair_classes = self.pair_classes[_pair_slots(symbols)]
         known_pairs = np.flatnonzero(pair_classes)
         for bit, size_class in enumerate(self.classes):

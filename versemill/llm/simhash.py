@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from versemill.functions.arrays import flatten, row_of_items
 from versemill.llm.batches import ranges
-from versemill.llm.components import LINKS, connected_components, contract
+from versemill.llm.components import LINKS, connected_components, condense
 from versemill.llm.documents import KEY, document_key, text_or_empty
 from versemill.llm.expressions import ascii_lower, let, words
 from versemill.operators.joins import salted_lookup
@@ -118,7 +118,7 @@ def fingerprint_links(
         F.collect_list(F.when(~F.col("resident"), F.col("fingerprint"))).alias("visitors"),
     )
     return meetings.select("residents", "visitors").mapInArrow(
-        lambda batches: contract(_close_pairs(batches, max_distance)), LINKS
+        lambda batches: condense(_close_pairs(batches, max_distance)), LINKS
     )
 
 

@@ -70,9 +70,10 @@ def fit_toxicity_chain(
 ) -> ClassifierChain:
     """Fit a chain on at most ``max_training_rows`` labelled documents and ``max_terms`` terms.
 
-    ``labels`` has ``doc_id`` and the 0/1 ``label_columns`` in chain order; the last is the overall verdict. Where
-    annotators gave no finer categories, ``category_cues`` puts some at the head of the chain: a text belongs to one if
-    its verdict is 1 and it holds one of the words. Pass an empty mapping if the labels have categories of their own.
+    ``labels`` has ``doc_id`` and the 0/1 ``label_columns`` in chain order; the last is the overall label. Where
+    annotators gave no finer categories, ``category_cues`` puts some at the head of the chain: a text belongs to one
+    if its overall label is 1 and it holds one of the words. Pass an empty mapping if the labels have categories of
+    their own.
 
     Labels with a null id or value are ignored, and of repeated labels the highest counts. A category without any
     example, as when there are no labels at all, gets a constant probability near zero.
