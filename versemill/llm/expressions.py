@@ -40,6 +40,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
 
 
+def stretch(items: Column, start: Column, end: Column) -> Column:
+    """``items[start:end]``. Inside an array function, Spark's ``slice`` copies the whole array on every call."""
+    return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: items[at])).otherwise(F.array())
+
+
 def kept_items(items: Column, flips: Column) -> Column:
     """The items that a run-length coded keep bitmap keeps.
 
@@ -48,7 +53,7 @@ def kept_items(items: Column, flips: Column) -> Column:
 
     def kept_runs(edges: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(edges) - 2, F.lit(2))
-        return F.flatten(F.transform(starts, lambda at: F.slice(items, edges[at] + 1, edges[at + 1] - edges[at])))
+        return F.flatten(F.transform(starts, lambda at: stretch(items, edges[at], edges[at + 1])))
 
     edges = F.concat(F.array(F.lit(0)), flips, F.array(F.size(items)))
     return F.when(flips.isNull(), items).otherwise(let(edges, kept_runs))

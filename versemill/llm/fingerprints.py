@@ -81,7 +81,10 @@ def reconcile(old_text: Column, new_text: Column, table_cells: int = TABLE_CELLS
         def attempt(earlier: Column, number: Column) -> Column:
             cells = (table_cells * F.pow(_GROWTH, number)).cast("int")
             sketches = F.transform(digests, lambda own: _sketch(own, cells))
-            return F.coalesce(earlier, let(sketches, lambda both: _compare_sketches(both[0], both[1])))
+            # A cell gives away one digest at most.
+            has_room = F.abs(F.size(digests[0]) - F.size(digests[1])) <= _TABLES * cells
+            changes = let(sketches, lambda both: _compare_sketches(both[0], both[1]))
+            return F.coalesce(earlier, F.when(has_room, changes))
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(_MAX_ATTEMPTS - 1)), F.lit(None).cast(_CHANGES), attempt)
 
@@ -122,11 +125,12 @@ def _take_out(cells: Column, entries: Column) -> Column:
         return F.transform(entries, slot)
 
     def updated(slots: Column, starts: Column) -> Column:
+        def one_out(cell: Column, place: Column) -> Column:
+            return _minus(cell, entries[slots[place].bitwiseAND(_LOW_HALF) - 1])
+
         def own_entries_out(cell: Column, at: Column) -> Column:
-            size = starts[at + 1] - starts[at] - 1
-            own = F.slice(slots, starts[at] + 2, size)
-            rest = F.aggregate(own, cell, lambda left, slot: _minus(left, entries[slot.bitwiseAND(_LOW_HALF) - 1]))
-            return F.when(size == 0, cell).otherwise(rest)
+            first, last = starts[at] + 1, starts[at + 1] - 1
+            return F.when(first > last, cell).otherwise(F.aggregate(F.sequence(first, last), cell, one_out))
 
         return F.transform(cells, own_entries_out)
 

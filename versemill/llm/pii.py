@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from versemill.llm.boosting import Forest, fit_forest
 from versemill.llm.documents import text_or_empty
-from versemill.llm.expressions import let, running
+from versemill.llm.expressions import let, running, stretch
 from versemill.llm.logistic import LinearModel, SparseMatrix, fit_logistic
 from versemill.llm.pii_candidates import KINDS, candidates
 
@@ -123,10 +123,10 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rebuilt(characters: Column, covered: Column) -> Column:
         def up_to_placeholder(span: Column, at: Column) -> Column:
-            gap = F.concat_ws("", F.slice(characters, covered[at] + 1, span["start"] - covered[at]))
+            gap = F.concat_ws("", stretch(characters, covered[at], span["start"]))
             return F.when(span["start"] >= covered[at], F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
 
-        rest = F.slice(characters, F.element_at(covered, -1) + 1, F.size(characters))
+        rest = stretch(characters, F.element_at(covered, -1), F.size(characters))
         return F.concat_ws("", F.transform(spans, up_to_placeholder), rest)
 
     covered = F.array_prepend(running(spans["end"], F.greatest), 0)
