@@ -102,9 +102,9 @@ def stack_sources(base: DataFrame, new: DataFrame) -> DataFrame:
 def merge_corpora(base: DataFrame, new: DataFrame, new_order: Sequence[str] = ("row_id",)) -> DataFrame:
     """Append new songs to a base corpus and number them all from 0 as ``row_no``.
 
-    Base songs come first, by ``row_id``, then new songs by their whole-number ``new_order`` columns.
-    Nothing is cleaned or de-duplicated: a song in both sources appears twice. Only the ids are sorted; the texts meet
-    their numbers when the result is read.
+    Base songs come first, by ``row_id``, then new songs by their whole-number ``new_order`` columns; both must be
+    unique. Nothing is cleaned or de-duplicated: a song in both sources appears twice. Only the ids are sorted; the
+    texts meet their numbers when the result is read.
     """
 
     def ranked(songs: DataFrame, order: Sequence[str]) -> DataFrame:
