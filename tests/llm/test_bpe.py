@@ -49,10 +49,10 @@ def test_joins_are_right_wherever_the_seam_falls_and_whatever_the_ranks(seed):
     draw = random.Random(seed)
     words = [bytes(word) for length in range(2, 6) for word in itertools.product(b"ab", repeat=length)]
     ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *draw.sample(words, 35)])}
-    vocabulary, data = bpe.Vocabulary(ranks), bytes(draw.choices(b"aab", k=80))
+    encoder, data = bpe.TreeEncoder(ranks), bytes(draw.choices(b"aab", k=80))
     expected = library_encoder(ranks)(data.decode())
     for seam in range(len(data) + 1):
-        joined = vocabulary.join(vocabulary.reduce(data[:seam]), vocabulary.reduce(data[seam:]))
+        joined = encoder.join(encoder.reduce(data[:seam]), encoder.reduce(data[seam:]))
         assert [ranks[token] for token in joined] == expected
 
 
@@ -66,6 +66,7 @@ def test_awkward_rows(spark):
     expected = [(doc_id, library_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
     same_rows([(row.doc_id, row.token_ids, bytes(row.decoded)) for row in result], expected)
     assert_clashes_survive(result)
+    same_rows(bpe.round_trip(docs, VOCABULARY).collect(), expected)
 
 
 def test_unknown_ids_decode_to_null():
@@ -74,7 +75,8 @@ def test_unknown_ids_decode_to_null():
 
 
 def test_each_text_is_encoded_once(spark, data_dir):
-    plan = queries.token_round_trip(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    encoded = bpe.encode_texts(queries.read(spark, data_dir, "documents"), VOCABULARY)
+    plan = bpe.decode_ids(encoded, VOCABULARY)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("coalesce(text") == 1
 
 
@@ -85,3 +87,4 @@ def test_an_incomplete_vocabulary_is_refused():
 
 def test_an_empty_table(spark):
     assert bpe.decode_ids(bpe.encode_texts(documents(spark, []), VOCABULARY), VOCABULARY).collect() == []
+    assert bpe.round_trip(documents(spark, []), VOCABULARY).collect() == []

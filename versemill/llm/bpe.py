@@ -9,8 +9,8 @@ out unchanged. Every pair of neighbours then stems from some encoding, which pro
 import base64
 import heapq
 from array import array
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from versemill.functions.arrays import flatten, running_count, to_lists
-from versemill.llm.batches import text_function
+from versemill.llm.batches import row_slices, text_function
 from versemill.llm.documents import text_or_empty
-from versemill.runtime import arrow_call
+from versemill.runtime import arrow_call, ship_package
 
 # How the public byte-level vocabularies cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +33,7 @@ MAX_VOCABULARY_BYTES = 1 << 25
 _LEAF_BYTES = 6
 _LEAF_TOKENS = 1 << 16
 # Each of a worker's two caches holds at most this many encodings, of keys no longer than this.
-_CACHED_ENTRIES = 400_000
+_CACHED_ENTRIES = 340_000
 _CACHED_LENGTH = 32
 
 Tokens = tuple[bytes, ...]
@@ -53,12 +54,48 @@ class _Cache(dict):
         return value
 
 
+class TreeEncoder:
+    """Encodes bytes: of all neighbouring tokens, the two that form the lowest rank merge first, leftmost first."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = ranks
+        self._merged = _Cache(partial(_merge, ranks, {token: token for token in ranks}))
+
+    def packed_ids(self, piece: str) -> bytes:
+        """The ids of one piece of a text, as 32-bit numbers. A piece that is a token itself needs no merging."""
+        data = piece.encode()
+        tokens = (data,) if data in self._ranks else self.reduce(data)
+        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+
+    def reduce(self, data: bytes) -> Tokens:
+        """The encoding of any bytes, joined from those of its halves."""
+        if len(data) <= _LEAF_BYTES:
+            return self._merged[data]
+        half = len(data) // 2
+        return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
+
+    def join(self, left: Tokens, right: Tokens) -> Tokens:
+        """The encoding of the bytes of two neighbouring encodings."""
+        from_left = from_right = 1
+        while True:
+            window = left[-from_left:] + right[:from_right]
+            middle = self._merged[b"".join(window)]
+            left_holds = from_left >= len(left) or middle[0] == window[0]
+            right_holds = from_right >= len(right) or middle[-1] == window[-1]
+            if left_holds and right_holds:
+                return left[:-from_left] + middle + right[from_right:]
+            from_left *= 1 if left_holds else 2
+            from_right *= 1 if right_holds else 2
+
+
 class Vocabulary:
-    """Tokens with their ids, which are also their ranks: the neighbours that form the lowest rank merge first."""
+    """Tokens with their ids, which are also their ranks, and the pattern that cuts a text into pieces."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if len(set(ranks.values())) < len(ranks) or min(ranks.values()) < 0:
+            raise ValueError("ranks must be distinct and not negative")
         if sum(map(len, ranks)) > MAX_VOCABULARY_BYTES:
             raise ValueError(f"the vocabulary has more than {MAX_VOCABULARY_BYTES} bytes")
         self.ranks = ranks
@@ -76,78 +113,28 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pieces, ids_of = regex.compile(self.split_pattern).findall, self._piece_ids.__getitem__
-        encoded = [b"".join(map(ids_of, pieces(text))) for text in texts.to_pylist()]
+        encoded = [b"".join(map(ids_of, pieces(text or ""))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return to_lists(pa.array(ids), running_count([len(row) // ids.itemsize for row in encoded]))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
-        ids, offsets = flatten(id_lists)
-        is_in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
-        return self._concatenate(pc.if_else(is_in_range, ids, None), offsets)
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two neighbouring encodings."""
-        from_left = from_right = 1
-        while True:
-            window = left[-from_left:] + right[:from_right]
-            middle = self._merged[b"".join(window)]
-            left_holds = from_left >= len(left) or middle[0] == window[0]
-            right_holds = from_right >= len(right) or middle[-1] == window[-1]
-            if left_holds and right_holds:
-                return left[:-from_left] + middle + right[from_right:]
-            from_left *= 1 if left_holds else 2
-            from_right *= 1 if right_holds else 2
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The encoding of any bytes, joined from those of its halves."""
-        if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
-        half = len(data) // 2
-        return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
+        return self._concatenate(*flatten(id_lists))
 
     @cached_property
     def _piece_ids(self) -> _Cache:
-        def packed_ids(piece: str) -> bytes:
-            data = piece.encode()
-            tokens = (data,) if data in self.ranks else self.reduce(data)
-            return array("i", [self.ranks[token] for token in tokens]).tobytes()
-
-        return _Cache(packed_ids)
-
-    @cached_property
-    def _merged(self) -> _Cache:
-        return _Cache(self._merge)
+        return _Cache(TreeEncoder(self.ranks).packed_ids)
 
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
-    def _merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window directly. Token boundaries are a linked list, and possible merges a heap."""
-        following, preceding = list(range(1, len(data) + 2)), list(range(-1, len(data)))
-        merges = []
-
-        def offer(start: int, seam: int) -> None:
-            end = following[seam]
-            if start >= 0 and end <= len(data) and (rank := self.ranks.get(data[start:end])) is not None:
-                heapq.heappush(merges, (rank, start, seam, end))
-
-        for start in range(len(data) - 1):
-            offer(start, start + 1)
-        while merges:
-            _, start, seam, end = heapq.heappop(merges)
-            if following[start] == seam and following[seam] == end:
-                following[start], following[seam], preceding[end] = end, None, start
-                offer(preceding[start], start)
-                offer(start, end)
-        return tuple(data[start:end] for start, end in enumerate(following[:-1]) if end)
-
     def _concatenate(self, ids: pa.Array, offsets: np.ndarray) -> pa.Array:
         """Each row's bytes, from those that the two halves of ``ids`` hold of it."""
         if len(ids) <= _LEAF_TOKENS:
-            return pc.binary_join(to_lists(self._tokens.take(ids), offsets), b"")
+            in_range = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+            return pc.binary_join(to_lists(self._tokens.take(in_range), offsets), b"")
         half = len(ids) // 2
         left = self._concatenate(ids[:half], np.minimum(offsets, half))
         right = self._concatenate(ids[half:], np.maximum(offsets - half, 0))
@@ -170,3 +157,42 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``: empty for a null list, null if an id is null or unknown."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     return rows.withColumn("decoded", arrow_call(lambda ids: shared.value.decode(ids), "binary", "token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass, giving only ``doc_id``, ``token_ids`` and ``decoded``.
+
+    This needs half as many Python workers as the two in a row, and hands on its results slice by slice.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch[rows] for rows in row_slices(batch["text"])):
+                ids = shared.value.encode(some["text"])
+                yield pa.record_batch({"doc_id": some["doc_id"], "token_ids": ids, "decoded": shared.value.decode(ids)})
+
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return texts.mapInArrow(there_and_back, "doc_id long, token_ids array<int>, decoded binary")
+
+
+def _merge(ranks: dict[bytes, int], shared_tokens: dict[bytes, bytes], data: bytes) -> Tokens:
+    """Encode a leaf or a window directly. Token boundaries are a linked list, and possible merges a heap.
+
+    The result is made of ``shared_tokens``, so that cached encodings hold no copies.
+    """
+    size, rank_of = len(data), ranks.get
+    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    merges = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+    heapq.heapify(merges)
+    while merges:
+        _, start, seam, end = heapq.heappop(merges)
+        if following[start] == seam and following[seam] == end:
+            following[start], following[seam], preceding[end] = end, None, start
+            before, after = preceding[start], following[end]
+            if before >= 0 and (rank := rank_of(data[before:end])) is not None:
+                heapq.heappush(merges, (rank, before, start, end))
+            if after <= size and (rank := rank_of(data[start:after])) is not None:
+                heapq.heappush(merges, (rank, start, end, after))
+    return tuple([shared_tokens[data[start:end]] for start, end in enumerate(following[:-1]) if end])

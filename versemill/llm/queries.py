@@ -65,8 +65,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the bytes that they decode to."""
-    vocabulary = default_vocabulary()
-    tokenized = bpe.decode_ids(bpe.encode_texts(spread(_texts(spark, data_dir)), vocabulary), vocabulary)
+    tokenized = bpe.round_trip(spread(_texts(spark, data_dir)), default_vocabulary())
     return tokenized.select("doc_id", *token_digests())
 
 
