@@ -50,9 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, only ``doc_id``, the token count, digests of the ids and of their decoding, and ``token_ids``."""
-    vocabulary = default_vocabulary()
-    tokenized = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
-    return tokenized.select("doc_id", *token_digests(), "token_ids")
+    return bpe.round_trip(docs, default_vocabulary()).select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
