@@ -73,9 +73,11 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """
 
     def shingle_hashes(all_words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(all_words, at, shingle_words))))
-        return F.when(F.size(all_words) > 0, hashes)
+        def shingle_hash(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", *(F.get(all_words, start + n) for n in range(shingle_words))))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(all_words) - shingle_words, F.lit(0)))
+        return F.when(F.size(all_words) > 0, F.transform(starts, shingle_hash))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
