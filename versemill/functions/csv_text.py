@@ -16,13 +16,14 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_fields(record: Column | str, *, keep_empty: bool = False) -> Column:
-    """The fields of one record, with their quoting undone.
+def split_fields(record: Column | str) -> Column:
+    """The fields of one record, with their quoting undone."""
+    return F.transform(_raw_fields(record), _unquote)
 
-    With ``keep_empty``, only ``""`` is an empty string, and a field of no characters is null.
-    """
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(fields, lambda field: F.when(field != "", _unquote(field)) if keep_empty else _unquote(field))
+
+def split_nullable_fields(record: Column | str) -> Column:
+    """Like ``split_fields``, but only ``""`` is an empty string, and a field of no characters is null."""
+    return F.transform(_raw_fields(record), lambda field: F.when(field != "", _unquote(field)))
 
 
 def named_field(name: str, *, keep_empty: bool = False) -> Column:
@@ -31,6 +32,10 @@ def named_field(name: str, *, keep_empty: bool = False) -> Column:
     return field if keep_empty else F.nullif(field, F.lit(""))
 
 
+def _raw_fields(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
