@@ -15,6 +15,7 @@ MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
 
 _DIGEST = ["digest_high", "digest_low"]
+_PROBES_PER_RANGE = 20
 
 
 def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -37,7 +38,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
 
     A bitmap is run-length coded: it lists the line numbers, from 0, at which dropped runs start and end.
     """
-    lines = _with_first_holder(_sorted_ranges(_line_digests(docs, min_length)))
+    lines = _with_first_holder(_line_digests(docs, min_length))
     dropped = lines.where((F.col("holders") >= min_documents) & (F.col("doc_id") != F.col("first_holder")))
     positions = dropped.groupBy(*KEY).agg(F.collect_set("position").alias("dropped"))
     positions = positions.withColumn("following", F.transform("dropped", lambda position: position + 1))
@@ -66,7 +67,7 @@ def _lines() -> Column:
 
 
 def _line_digests(docs: DataFrame, min_length: int) -> DataFrame:
-    """One row per long line. Stored, because range partitioning reads its input twice."""
+    """One row per long line. Stored, because probing and range partitioning each read it more than once."""
     lines = docs.select(*document_key(), _lines().alias("lines"))
     lines = lines.select(*KEY, F.posexplode(F.transform("lines", strip)).alias("position", "line"))
     keys = lines.where(F.length("line") >= min_length).withColumn("line", ascii_lower(F.col("line")))
@@ -74,29 +75,36 @@ def _line_digests(docs: DataFrame, min_length: int) -> DataFrame:
     return stored(keys.select(*digest, *KEY, "position"), "line-digests")
 
 
-def _sorted_ranges(digests: DataFrame) -> DataFrame:
-    """Ranges are cut between documents, not only between digests, so a very common line spreads over many."""
-    order = [*_DIGEST, F.desc("doc_id")]
-    in_order = digests.repartitionByRange(*order).sortWithinPartitions(*order, "position")
-    return stored(in_order.withColumn("range_id", F.spark_partition_id()), "line-ranges")
+def _common_lines(digests: DataFrame) -> DataFrame:
+    """The first document and the number of documents of each line that could fill a range by itself.
+
+    Such a line is all but certain to be hit by one of ``_PROBES_PER_RANGE`` probes per range, which also bound the
+    result. The probes only choose where a line is totalled; either way its totals cover every document.
+    """
+    probes = _PROBES_PER_RANGE * int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hit = digests.select(*_DIGEST).sample(min(probes / max(digests.count(), 1), 1.0), seed=0).limit(2 * probes)
+    common = digests.join(F.broadcast(stored(hit, "line-probes")), _DIGEST, "left_semi").groupBy(*_DIGEST)
+    totals = F.max("doc_id").alias("first_of_all"), F.count_distinct("doc_id").alias("all_holders")
+    return stored(common.agg(*totals), "common-lines")
 
 
-def _with_first_holder(lines: DataFrame) -> DataFrame:
+def _with_first_holder(digests: DataFrame) -> DataFrame:
     """Stream each run of equal digests for its first document and its number of documents.
 
-    Only the last run of a range can go on in the next one. Those runs, at most one per range, are totalled
-    separately and broadcast.
+    The window takes the ranges and their order as they are, so digests are shuffled and sorted once. The run of a
+    common line is cut between its documents, spreads over many ranges, and takes its totals from ``_common_lines``.
     """
-    run = Window.partitionBy("range_id", *_DIGEST).orderBy(F.desc("doc_id"), "position")
+    lines = digests.join(F.broadcast(_common_lines(digests)), _DIGEST, "left")
+    lines = lines.withColumn("part", F.when(F.col("all_holders").isNotNull(), F.col("doc_id")))
+    run_key, secondary = [*_DIGEST, "part"], [F.desc("doc_id"), "position"]
+    in_order = lines.repartitionByRange(*run_key).sortWithinPartitions(*run_key, *secondary)
+
+    run = Window.partitionBy(*run_key).orderBy(*secondary)
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_document = ~F.col("doc_id").eqNullSafe(F.lag("doc_id").over(run))
-    streamed = lines.withColumn("opens_document", opens_document).withColumns(
-        {"first_holder": F.first("doc_id").over(whole_run), "holders": F.count_if("opens_document").over(whole_run)}
-    )
-
-    last_digests = lines.groupBy("range_id").agg(F.max("digest_high").alias("digest_high"))
-    crossing = lines.join(F.broadcast(last_digests), "digest_high", "left_semi").groupBy(*_DIGEST)
-    crossing = crossing.agg(F.max("doc_id").alias("first_of_all"), F.count_distinct("doc_id").alias("all_holders"))
-    return streamed.join(F.broadcast(crossing), _DIGEST, "left").withColumns(
-        {"first_holder": F.coalesce("first_of_all", "first_holder"), "holders": F.coalesce("all_holders", "holders")}
+    return in_order.withColumn("opens_document", opens_document).withColumns(
+        {
+            "first_holder": F.coalesce("first_of_all", F.first("doc_id").over(whole_run)),
+            "holders": F.coalesce("all_holders", F.count_if("opens_document").over(whole_run)),
+        }
     )
