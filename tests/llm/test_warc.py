@@ -16,10 +16,12 @@ PAGES = "page_id long, url string, html string"
 
 
 def brute_force(pages):
-    for page_id, html in set((page_id, html or "") for page_id, html in pages):
-        largest = max((n for n, other in pages if (other or "") == html and n is not None), default=None)
-        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
-        yield page_id, len(html.encode()), digest, *(("response", None) if page_id == largest else ("revisit", largest))
+    responses = {}
+    for page_id, html in sorted(pages, key=lambda page: (page[0] is not None, page[0] or 0), reverse=True):
+        payload = (html or "").encode()
+        role = ("revisit", responses[payload]) if payload in responses else ("response", None)
+        responses.setdefault(payload, page_id)
+        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role
 
 
 def raw_record(kind, name, *concurrent, block=b"", more=""):
@@ -45,6 +47,13 @@ def test_awkward_pages(spark, tmp_path, as_if_large):
     same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), brute_force([(n, html) for n, _, html in pages]))
 
 
+def test_rows_without_an_id_of_their_own_are_each_a_capture(spark, tmp_path, as_if_large):
+    pages = [(9, "http://a", "same")] * 3 + [(9, "http://b", "same"), (1, "http://c", "same")]
+    pages += [(None, f"http://nobody/{n}", None) for n in range(5_000)]
+    spark.createDataFrame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), brute_force([(n, html) for n, _, html in pages]))
+
+
 def test_archives_hold_one_gzip_member_per_record_and_give_back_every_payload(spark, tmp_path):
     pages = [(n, f"http://site/{n}", prose(120_000, n)) for n in range(5)]
     pages += [(5, "http://site/5", pages[0][2]), (6, "http://site/6", "tiny"), (7, "http://site/7", "tiny")]

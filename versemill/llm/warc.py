@@ -35,10 +35,11 @@ def archive_pages(
     and the metadata name their response or revisit in ``WARC-Concurrent-To``, and the metadata holds the ``page-id``.
 
     A null id ranks below every other and is left out of the metadata. A null URL is written as ``about:blank``, and
-    spaces and control characters in a URL as ``%20``. Rows with the same id and payload, such as repeated rows, get the
-    same record ids and read back as one capture. Other columns are ignored, and an empty table gives no records.
+    spaces and control characters in a URL as ``%20``. Every row is a capture with record ids of its own, repeated rows
+    too: of rows with the same payload and the largest id, a hash of the URL chooses one response, which the others
+    revisit. Other columns are ignored, and an empty table gives no records.
     """
-    pages = pages.select(F.col("page_id").alias("doc_id"), text_or_empty("html").alias("text"), "url")
+    pages = _with_row_ids(pages.select(F.col("page_id").cast("long"), text_or_empty("html").alias("text"), "url"))
     pages = join_rare_findings(pages, _revisits(pages, min_revisit_bytes))
     pages = pages.withColumns({"digest": F.sha1("text"), "url": F.regexp_replace("url", r"[\x00-\x20]", "%20")})
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -111,21 +112,33 @@ def _companions(records: DataFrame, is_capture: Column) -> DataFrame:
     )
 
 
+def _with_row_ids(pages: DataFrame) -> DataFrame:
+    """Add a ``doc_id`` that no two rows share: the page's id if that will do, or else a serial number.
+
+    Serial numbers are stored, because a task that is run again might give others.
+    """
+    rows, ids = pages.agg(F.count("*"), F.count_distinct("page_id")).first()
+    if rows == ids:
+        return pages.withColumn("doc_id", F.col("page_id"))
+    return stored(pages.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-pages")
+
+
 def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """The key of each page that revisits another, and that page's id as ``original_id``."""
+    """The key of each row that revisits another, and that row's ``doc_id`` as ``original_id``."""
+    rank = F.struct("page_id", F.xxhash64("url").alias("url_hash"), "doc_id").alias("rank")
     payloads = pages.where(F.octet_length("text") >= min_revisit_bytes)
-    payloads = stored(payloads.select(*document_key(), F.unhex(F.sha2("text", 256)).alias("payload")), "payloads")
-    originals = payloads.groupBy("payload").agg(F.max("doc_id").alias("original_id"))
+    payloads = stored(payloads.select(*document_key(), rank, F.unhex(F.sha2("text", 256)).alias("payload")), "payloads")
+    originals = payloads.groupBy("payload").agg(F.max("rank")["doc_id"].alias("original_id"))
     revisits = salted_lookup(payloads, originals, ["payload"], KEY).where(F.col("doc_id") != F.col("original_id"))
-    return revisits.select(*KEY, "original_id").distinct()
+    return revisits.select(*KEY, "original_id")
 
 
 def _transaction(date: str) -> list[Column]:
     """The three records of a page."""
     uri, is_revisit = F.coalesce("url", F.lit("about:blank")), F.col("original_id").isNotNull()
 
-    def record_id(role: str, page_id: str = "doc_id") -> Column:
-        name = F.md5(F.concat_ws(" ", F.lit(role), F.col(page_id).cast("string"), "digest"))
+    def record_id(role: str, row_id: str = "doc_id") -> Column:
+        name = F.md5(F.concat_ws(" ", F.lit(role), F.col(row_id).cast("string"), "digest"))
         return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     def headers(role: str, record_type: Column, content_type: str) -> dict[str, Column]:
@@ -148,7 +161,7 @@ def _transaction(date: str) -> list[Column]:
     }
     status = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ")
     body = F.when(is_revisit, "").otherwise(F.col("text"))
-    page_id = F.coalesce(F.concat(F.lit("page-id: "), F.col("doc_id").cast("string"), F.lit("\r\n")), F.lit(""))
+    page_id = F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit(""))
     return [
         record(request, F.concat(F.lit("GET "), uri, F.lit(" HTTP/1.1\r\n\r\n"))),
         record(response, F.concat(status, F.octet_length("text").cast("string"), F.lit("\r\n\r\n"), body)),
