@@ -3,6 +3,7 @@
 import csv
 import io
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,27 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     assert_same_rows(read_corpus(spark, str(tmp_path), ["lyrics"]), list(enumerate(values)))
 
 
+def test_a_stray_quote_is_text_and_an_unclosed_one_is_set_aside(spark, tmp_path):
+    # Made-up records, the last one cut off on purpose.
+    content = 'title,lyrics\n12" single,"one\ntwo"\n"Heroes" live,three\nsay "hi,four\nlast,"cut\noff\n'
+    (path := tmp_path / "songs.csv").write_text(content)
+    songs = read_csv(spark, str(path), "title string, lyrics string", quarantine=str(tmp_path / "aside"))
+    assert_same_rows(songs, [('12" single', "one\ntwo"), ("Heroes live", "three"), ('say "hi', "four")])
+    rejects = spark.read.parquet(str(tmp_path / "aside" / "outcome=rejected")).select("record", "reason")
+    assert_same_rows(rejects, [('last,"cut\noff', "unclosed_quote")])
+
+
+def test_quotes_anywhere_are_read_as_by_the_standard_library_wherever_splits_fall(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "70")
+    # Made-up noise. Its last line ends outside quotes wherever it starts.
+    content = "".join(random.Random(0).choices(['"', '"', ",", "a", "\n", "\r\n"], k=4_000)) + '\na"\n'
+    expected = [record for record in csv.reader(io.StringIO(content, newline="")) if record]
+    (tmp_path / "noise.csv").write_bytes(content.encode())
+    scanned = scan_records(spark, str(tmp_path)).select("record_no", split_fields("record"))
+    assert sorted(map(tuple, scanned.collect())) == list(enumerate(expected))
+    assert apply_to(spark, lambda text: F.transform(split_records(text), split_fields), [content]) == [expected]
+
+
 @pytest.mark.parametrize(
     "given, ids",
     [(("7", "3.0"), (7, 3)), (("s1", "s2"), (0, 1)), *((("7", other), (0, 1)) for other in ("7", "", "3.5"))],

@@ -1,13 +1,16 @@
 """Split CSV text that is held in a column.
 
-The patterns are possessive, so they take linear time and constant stack on fields of any length.
+A quote opens a quoted value only at the start of a field; anywhere else, as in ``12" single``, it is an ordinary
+character. The patterns are possessive, so they take linear time and constant stack on fields of any length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?)++|"|\r(?!\n))++'
 _FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_UNCLOSED = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def split_records(content: Column | str) -> Column:
@@ -26,6 +29,11 @@ def split_nullable_fields(record: Column | str) -> Column:
     return F.transform(_raw_fields(record), lambda field: F.when(field != "", _unquote(field)))
 
 
+def ends_inside_quotes(start_of_record: Column) -> Column:
+    """Whether the last field of a text that starts a record has opened a quote and not closed it."""
+    return start_of_record.rlike(_UNCLOSED)
+
+
 def named_field(name: str, *, keep_empty: bool = False) -> Column:
     """The entry of ``fields`` that stands under a name in ``header``. Unless it is kept, an empty string is null."""
     field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
@@ -37,5 +45,7 @@ def _raw_fields(record: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Anything after the closing quote is kept as it stands."""
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, rf'(?s)\A"{_QUOTED_TEXT}"?(.*)', 1)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
