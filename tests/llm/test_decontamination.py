@@ -77,6 +77,13 @@ def test_thirteen_consecutive_words_of_an_item_are_a_partial_leak_and_twelve_are
     assert len(result) >= decontamination.TARGET_RECALL * 200
 
 
+def test_an_item_of_a_few_words_does_not_condemn_the_texts_that_happen_to_hold_it(spark):
+    items = benchmark(spark, [(1, "The"), (2, "none of the above"), (3, "who wrote the tenth letter")])
+    clean = [(1, f"the {prose(30, 1)}"), (2, f"{prose(5, 2)} none of the above")]
+    leaked = [(3, "Answer: none of the above."), (4, f"{prose(30, 4)} who wrote the tenth letter")]
+    same_rows(decontamination.drop_contaminated(documents(spark, clean + leaked), items).collect(), clean)
+
+
 def test_verification_equals_the_textbook_table():
     generator = np.random.default_rng(0)
     patterns, regions = generator.integers(3, size=(200, 7)), generator.integers(3, size=(200, 15))

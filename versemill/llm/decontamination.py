@@ -29,6 +29,8 @@ MAX_EDIT_RATE = 0.2
 TARGET_RECALL = 0.98
 # At the default edit rate, any 13 consecutive words of an item are close enough to one of its passages.
 PASSAGE_WORDS = 16
+# A shorter item, such as the answer "yes", stands in many clean texts by chance.
+MIN_TELLING_WORDS = 5
 # The index of a block of this much text has some 50 MB.
 BLOCK_BYTES = 1 << 21
 
@@ -60,6 +62,7 @@ def find_leaks(
     Overlapping passages of ``passage_words`` words of each item are searched for in the same way, unless that is none.
     A document that holds a passage but not the whole item gets a leak that ``is_partial``.
 
+    An item of fewer than ``MIN_TELLING_WORDS`` words counts only in a document of at most twice its length.
     Items that are null or have no words match nothing, repeated items count once, and a null ``item_id`` is reported.
     """
     if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1):
@@ -198,6 +201,8 @@ class _Index:
     def _verified(self, symbols: np.ndarray, offsets: np.ndarray, meetings: np.ndarray) -> Iterator[np.ndarray]:
         """The row and the fields of a leak, for the meetings near which the whole pattern really stands."""
         lengths = self.lengths[meetings[1]]
+        is_telling = (lengths >= MIN_TELLING_WORDS) | (np.diff(offsets)[meetings[0]] <= 2 * lengths)
+        meetings, lengths = meetings[:, is_telling], lengths[is_telling]
         for length in np.unique(lengths):
             around = np.arange(-length, 3 * length)
             for some in pieces(np.flatnonzero(lengths == length), max(_CELLS_AT_ONCE // len(around), 1)):
