@@ -25,13 +25,32 @@ def document_key(qualifier: str = "") -> list[Column]:
     return [doc_id.alias("doc_id"), F.xxhash64(text_or_empty(f"{qualifier}text")).alias("version")]
 
 
+def has_unique_ids(rows: DataFrame, column: str = "doc_id") -> bool:
+    """Whether every row has an id, and one of its own. Reads only that column."""
+    return rows.agg(F.count("*") == F.count_distinct(column)).first()[0]
+
+
+def shortest_key(docs: DataFrame) -> tuple[str, ...]:
+    """The ``KEY`` columns that it takes to tell these documents apart.
+
+    The id alone makes shuffled rows smaller, and lets the texts of a table that is bucketed by id stay where they are.
+    """
+    return KEY[:1] if has_unique_ids(docs) else KEY
+
+
+def key_in(columns: Sequence[str]) -> list[str]:
+    """The ``KEY`` columns among the given ones."""
+    return [name for name in KEY if name in columns]
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left", strategy: str = "shuffle_hash") -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``KEY``, to the documents.
+    """Add the columns of ``findings``, which has at most one row per ``KEY`` or ``shortest_key``, to the documents.
 
     By default the findings of each partition are hashed, so that its texts stream past them unsorted.
     """
     added = [name for name in findings.columns if name not in KEY]
-    same_key = [own == F.col(f"found.{name}") for own, name in zip(document_key("document."), KEY)]
+    own_key = document_key("document.") if "version" in findings.columns else [F.col("document.doc_id").cast("long")]
+    same_key = [own == F.col(f"found.{name}") for own, name in zip(own_key, KEY)]
     joined = docs.drop(*added).alias("document").join(findings.hint(strategy).alias("found"), same_key, how)
     return joined.select("document.*", *(f"found.{name}" for name in added))
 

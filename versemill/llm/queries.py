@@ -96,7 +96,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality. The labels of a quarter of the documents, marked ``held_out``, are not learned from."""
+    """Each document's quality. The labels of a quarter of the documents, marked ``held_out``, are not learned from.
+
+    A row without an id cannot have a label. It is scored like any other, and its ``held_out`` is null.
+    """
     docs = _texts(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = quality.fit_quality_model(docs, read(spark, data_dir, "labels").where(~held_out))

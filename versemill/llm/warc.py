@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versemill.llm.documents import KEY, document_key, join_rare_findings, text_or_empty
+from versemill.llm.documents import KEY, document_key, has_unique_ids, join_rare_findings, text_or_empty
 from versemill.llm.warc_files import MAX_FILE_BYTES, RECORDS, record, write_records
 from versemill.operators.joins import salted_lookup
 from versemill.runtime import stored
@@ -117,8 +117,7 @@ def _with_row_ids(pages: DataFrame) -> DataFrame:
 
     Serial numbers are stored, because a task that is run again might give others.
     """
-    rows, ids = pages.agg(F.count("*"), F.count_distinct("page_id")).first()
-    if rows == ids:
+    if has_unique_ids(pages, "page_id"):
         return pages.withColumn("doc_id", F.col("page_id"))
     return stored(pages.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-pages")
 
