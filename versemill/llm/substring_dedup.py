@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from versemill.functions.arrays import flatten, row_of_items
 from versemill.llm.batches import WindowHashes, exact_words, mix, row_slices, window_starts
-from versemill.llm.documents import KEY, document_key, join_findings, text_or_empty, with_fields
+from versemill.llm.documents import document_key, join_findings, key_in, shortest_key, text_or_empty, with_fields
 from versemill.llm.expressions import kept_items, let, words
 from versemill.runtime import ship_package
 
@@ -24,7 +24,7 @@ WINDOW_WORDS = 35
 SEED_WORDS = 9
 
 # ``known_repeats`` is 0 for an open candidate, or else how many consecutive ones from ``position`` on repeat for sure.
-_CANDIDATES = "digest long, parent_digest int, position int, known_repeats int, doc_id long, version long"
+_CANDIDATES = "digest long, parent_digest int, position int, known_repeats int"
 _MEMORY_BITS = 21
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -45,7 +45,10 @@ def dedup_substrings(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_wor
     opens_run = F.filter(starts, lambda start, at: ~(start - F.get(starts, at - 1) <= window_words).eqNullSafe(True))
     closes_run = F.filter(starts, lambda start, at: ~(F.get(starts, at + 1) - start <= window_words).eqNullSafe(True))
     flips = F.sort_array(F.concat(opens_run, F.transform(closes_run, lambda start: start + window_words)))
-    bitmaps = repeated_windows(docs, window_words, seed_words).select(*KEY, flips.alias("keep_bitmap"))
+    bitmaps = repeated_windows(docs, window_words, seed_words).withColumn("keep_bitmap", flips).drop("survivors")
+    if "version" not in bitmaps.columns:
+        # Drops no row. Spark adds this filter to the levels' joins, and reuses their shuffle only for an equal plan.
+        docs = docs.where(F.col("doc_id").isNotNull())
 
     def outcome(all_words: Column) -> Column:
         return let(
@@ -69,26 +72,28 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, seed_wor
     if min(window_words, seed_words) < 1:
         raise ValueError("window_words and seed_words must be at least 1")
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    texts, key = docs.select("doc_id", "text"), document_key()[: len(shortest_key(docs))]
     lengths = [min(seed_words, window_words)]
-    survivors = _count_level(texts.select(*document_key(), "text"), lengths, window_words)
+    survivors = _count_level(texts.select(*key, "text"), lengths, window_words)
     while lengths[-1] < window_words:
         lengths = [*lengths, min(2 * lengths[-1], window_words)]
-        remaining = join_findings(texts, survivors, "inner").select(*document_key(), "text", "survivors")
+        remaining = join_findings(texts, survivors, "inner").select(*key, "text", "survivors")
         survivors = _count_level(remaining, lengths, window_words)
     return survivors
 
 
 def _count_level(texts: DataFrame, lengths: Sequence[int], window_words: int) -> DataFrame:
     """Per document, where the repeated candidates of the last of ``lengths`` start."""
+    key = key_in(texts.columns)
+    schema = ", ".join([_CANDIDATES, *(f"{name} long" for name in key)])
     # Which occurrence becomes a witness depends on the order of the rows, and a task that is run again must agree.
-    in_order = texts.withColumn("text", text_or_empty()).sortWithinPartitions(*KEY)
-    candidates = in_order.mapInArrow(lambda batches: _task_candidates(batches, lengths, window_words), _CANDIDATES)
+    in_order = texts.withColumn("text", text_or_empty()).sortWithinPartitions(*key)
+    candidates = in_order.mapInArrow(lambda batches: _task_candidates(batches, lengths, window_words), schema)
     occurrences = F.count("*").over(Window.partitionBy("digest", "parent_digest"))
     repeats = F.greatest("known_repeats", (occurrences > 1).cast("int"))
     repeated = candidates.withColumn("repeats", repeats).where(F.col("repeats") > 0)
-    starts = repeated.select(*KEY, F.explode(F.sequence("position", F.col("position") + F.col("repeats") - 1)))
-    return starts.groupBy(*KEY).agg(F.sort_array(F.collect_set("col")).alias("survivors"))
+    starts = repeated.select(*key, F.explode(F.sequence("position", F.col("position") + F.col("repeats") - 1)))
+    return starts.groupBy(*key).agg(F.sort_array(F.collect_set("col")).alias("survivors"))
 
 
 def _task_candidates(
@@ -107,7 +112,7 @@ def _task_candidates(
             continues = np.zeros(len(rows), bool)
             continues[1:] = ~is_needed[1:] & ~is_needed[:-1] & (np.diff(rows) == 0) & (np.diff(positions) == 1)
             sent = np.flatnonzero(~continues)
-            keys = {name: some[name].to_numpy()[rows[sent]] for name in KEY}
+            keys = {name: some[name].to_numpy()[rows[sent]] for name in key_in(some.column_names)}
             yield pa.record_batch(
                 {
                     "digest": np.where(is_needed[sent], digests[sent].view(np.int64), sum(keys.values()) + rows[sent]),
