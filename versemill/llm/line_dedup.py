@@ -7,7 +7,7 @@ the first row of each run is the line that stays. What comes back is a compresse
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versemill.llm.documents import KEY, document_key, join_findings, text_or_empty, with_fields
+from versemill.llm.documents import document_key, join_findings, key_in, shortest_key, text_or_empty, with_fields
 from versemill.llm.expressions import ascii_lower, kept_items, let, strip
 from versemill.runtime import stored
 
@@ -40,10 +40,11 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
     """
     lines = _with_first_holder(_line_digests(docs, min_length))
     dropped = lines.where((F.col("holders") >= min_documents) & (F.col("doc_id") != F.col("first_holder")))
-    positions = dropped.groupBy(*KEY).agg(F.collect_set("position").alias("dropped"))
+    key = key_in(lines.columns)
+    positions = dropped.groupBy(*key).agg(F.collect_set("position").alias("dropped"))
     positions = positions.withColumn("following", F.transform("dropped", lambda position: position + 1))
     flips = F.concat(F.array_except("dropped", "following"), F.array_except("following", "dropped"))
-    return positions.select(*KEY, F.sort_array(flips).alias("keep_bitmap"))
+    return positions.select(*key, F.sort_array(flips).alias("keep_bitmap"))
 
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -68,11 +69,12 @@ def _lines() -> Column:
 
 def _line_digests(docs: DataFrame, min_length: int) -> DataFrame:
     """One row per long line. Stored, because probing and range partitioning each read it more than once."""
+    key = shortest_key(docs)
     lines = docs.select(*document_key(), _lines().alias("lines"))
-    lines = lines.select(*KEY, F.posexplode(F.transform("lines", strip)).alias("position", "line"))
-    keys = lines.where(F.length("line") >= min_length).withColumn("line", ascii_lower(F.col("line")))
+    lines = lines.select(*key, F.posexplode(F.transform("lines", strip)).alias("position", "line"))
+    long_lines = lines.where(F.length("line") >= min_length).withColumn("line", ascii_lower(F.col("line")))
     digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_DIGEST)]
-    return stored(keys.select(*digest, *KEY, "position"), "line-digests")
+    return stored(long_lines.select(*digest, *key, "position"), "line-digests")
 
 
 def _common_lines(digests: DataFrame) -> DataFrame:
