@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from versemill.functions.arrays import flatten, row_of_items
 from versemill.llm.batches import ranges
 from versemill.llm.components import LINKS, connected_components, condense
-from versemill.llm.documents import KEY, document_key, text_or_empty
+from versemill.llm.documents import KEY, document_key, has_unique_ids, join_rare_findings, text_or_empty
 from versemill.llm.expressions import ascii_lower, let, words
 from versemill.operators.joins import salted_lookup
 from versemill.runtime import ship_package, stored
@@ -58,8 +58,10 @@ def drop_near_duplicates(
     row decides, so that of repeated rows one stays.
     """
     members = _group_members(docs, shingle_words, max_distance)
-    firsts = members.where(F.col("given_id").eqNullSafe(F.col("component_id")))
-    firsts = firsts.groupBy("root", "doc_id").agg(F.min("version").alias("version")).select(*KEY)
+    is_first = F.col("given_id").eqNullSafe(F.col("component_id"))
+    if has_unique_ids(docs):
+        return join_rare_findings(docs, members.where(~is_first).select("doc_id"), "left_anti")
+    firsts = members.where(is_first).groupBy("root", "doc_id").agg(F.min("version").alias("version")).select(*KEY)
     rows = docs.select(*document_key(), F.struct("*").alias("document")).join(firsts.hint("shuffle_hash"), list(KEY))
     place = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("document").cast("string"))))
     return rows.withColumn("place", place).where(F.col("place") == 1).select("document.*")
