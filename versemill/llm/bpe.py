@@ -32,8 +32,9 @@ MAX_VOCABULARY_BYTES = 1 << 25
 
 _LEAF_BYTES = 6
 _LEAF_TOKENS = 1 << 16
-# Each of a worker's two caches holds at most this many encodings, of keys no longer than this.
-_CACHED_ENTRIES = 340_000
+# A worker remembers the encodings of at most so many whole pieces and so many windows, none longer than this.
+_CACHED_PIECES = 170_000
+_CACHED_WINDOWS = 340_000
 _CACHED_LENGTH = 32
 
 Tokens = tuple[bytes, ...]
@@ -42,13 +43,14 @@ Tokens = tuple[bytes, ...]
 class _Cache(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable) -> None:
+    def __init__(self, function: Callable, capacity: int) -> None:
         self._function = function
+        self._capacity = capacity
 
     def __missing__(self, key):
         value = self._function(key)
         if len(key) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_ENTRIES:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value
@@ -59,7 +61,7 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        self._merged = _Cache(partial(_merge, ranks, {token: token for token in ranks}))
+        self._merged = _Cache(partial(_merge, ranks, {token: token for token in ranks}), _CACHED_WINDOWS)
 
     def packed_ids(self, piece: str) -> bytes:
         """The ids of one piece of a text, as 32-bit numbers. A piece that is a token itself needs no merging."""
@@ -123,7 +125,7 @@ class Vocabulary:
 
     @cached_property
     def _piece_ids(self) -> _Cache:
-        return _Cache(TreeEncoder(self.ranks).packed_ids)
+        return _Cache(TreeEncoder(self.ranks).packed_ids, _CACHED_PIECES)
 
     @cached_property
     def _tokens(self) -> pa.Array:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versemill.functions.arrays import flatten, row_of_items
+from versemill.functions.arrays import flatten, pieces, row_of_items
 from versemill.llm.batches import ranges
 from versemill.llm.components import LINKS, connected_components, condense
 from versemill.llm.documents import KEY, document_key, has_unique_ids, join_rare_findings, text_or_empty
@@ -31,7 +31,8 @@ MAX_DISTANCE = 3
 TILE_SIZE = 1024
 
 _BITS = 64
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 18
+_VOTING_ROWS_AT_ONCE = 512
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -83,7 +84,8 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns("hashes").append_column("fingerprint", _majority_bits(batch["hashes"]))
+            for some in pieces(batch, _VOTING_ROWS_AT_ONCE):
+                yield some.drop_columns("hashes").append_column("fingerprint", _majority_bits(some["hashes"]))
 
     ship_package(docs.sparkSession)
     hashes = let(words(ascii_lower(text_or_empty())), shingle_hashes).alias("hashes")
