@@ -75,6 +75,33 @@ def test_the_number_of_tasks_grows_with_the_corpus(spark, examples, counts):
     assert int(tasks[1]) >= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_a_word_is_shuffled_once_per_task_however_many_shards_hold_it(spark, examples, counts, monkeypatch):
+    merge_shards, shuffled = skipgram._merge_shards, []
+    monkeypatch.setattr(skipgram, "_merge_shards", lambda rows, size: shuffled.append(rows) or merge_shards(rows, size))
+    cores = spark.sparkContext.defaultParallelism
+    fit_word_vectors(examples, SkipGram(size=2, shard_tokens=counts.total() // (10 * cores)))
+    assert shuffled[0].groupBy("word").count().agg(F.max("count")).first()[0] <= cores
+
+
+@pytest.mark.parametrize("held_bytes", [skipgram._HELD_BYTES, 20_000, 0], ids=["all words", "some words", "no words"])
+def test_averaging_in_tasks_equals_merging_single_shards_in_levels(examples, monkeypatch, held_bytes):
+    settings = SkipGram(size=6, shard_tokens=1_200)
+    monkeypatch.setattr(skipgram, "_HELD_BYTES", held_bytes)
+    in_tasks = sorted(fit_word_vectors(examples, settings).collect())
+    monkeypatch.setattr(skipgram, "_SHARDS_PER_TASK", 1)
+    monkeypatch.setattr(skipgram, "_MERGE_FAN_IN", 8)
+    singly = sorted(fit_word_vectors(examples, settings).collect())
+    assert [row[:2] for row in in_tasks] == [row[:2] for row in singly]
+    np.testing.assert_allclose([row.vector for row in in_tasks], [row.vector for row in singly], atol=1e-6)
+
+
+def test_shards_stay_whole_across_arrow_batches(examples, configure):
+    settings = SkipGram(size=4, shard_tokens=1_200)
+    in_one_batch = sorted(fit_word_vectors(examples, settings).collect())
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert sorted(fit_word_vectors(examples, settings).collect()) == in_one_batch
+
+
 def test_the_matrix_steps_equal_a_loop_over_neighbours_and_noise_words():
     random = np.random.default_rng(0)
     settings = SkipGram(size=3, window=3, negatives=2)
