@@ -1,9 +1,11 @@
 """What training holds on disk while it runs, and what it leaves behind."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from tests.toy_corpus import PREPARATION, RECIPE, SETTINGS, toy_songs
@@ -65,3 +67,14 @@ def test_words_that_all_blocks_use_are_not_sent_to_each(spark, configure, monkey
     embedded = sorted(WordVectors(table, 2).embed(songs, words, ["id"]).collect())
     assert embedded == [(number, 3, [(number + 3) / 4, 0.75]) for number in range(100, 400)]
     assert sorted(sent) == list(range(100, 400))
+
+
+def test_classifiers_share_one_copy_of_the_song_vectors_without_shuffling_it(spark, examples, monkeypatch, capsys):
+    fit = NaiveBayes.fit
+    monkeypatch.setattr(NaiveBayes, "fit", lambda estimator, rows: rows.explain() or fit(estimator, rows))
+    before, bayes = checkpoints(spark), replace(SETTINGS, estimator=NaiveBayes(modelType="gaussian"))
+    models = training.fit_models(examples, PREPARATION, [SETTINGS, bayes])
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan and len(checkpoints(spark) - before) == 1
+    for model in models:
+        assert model.score_examples(examples).where("prediction = label").count() > 0.9 * examples.count()
