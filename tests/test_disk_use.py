@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.toy_corpus import PREPARATION, RECIPE, SETTINGS, toy_songs
 from versemill import runtime
+from versemill.jobs import training as jobs
 from versemill.operators import embedding, training
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
 
@@ -24,6 +25,22 @@ def examples(songs):
     return RECIPE.examples(songs)
 
 
+@pytest.fixture
+def vectors_held(monkeypatch):
+    """For each fit of classifiers, how many of the word-vector tables learned so far are on disk at its end."""
+    fit_classifiers, folders, held = training.fit_classifiers, [], []
+
+    def record(examples, preparation, vectors, grid):
+        scan = vectors.rows._jdf.logicalPlan().collectLeaves().head()
+        folders.append((vectors, Path(urlparse(scan.rdd().getCheckpointFile().get()).path)))
+        models = fit_classifiers(examples, preparation, vectors, grid)
+        held.append(sum(folder.exists() for _, folder in folders))
+        return models
+
+    monkeypatch.setattr(training, "fit_classifiers", record)
+    return held
+
+
 def checkpoints(spark):
     runtime.shared_folder(spark)
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
@@ -78,3 +95,9 @@ def test_classifiers_share_one_copy_of_the_song_vectors_without_shuffling_it(spa
     assert "Scan" in plan and "Exchange" not in plan and len(checkpoints(spark) - before) == 1
     for model in models:
         assert model.score_examples(examples).where("prediction = label").count() > 0.9 * examples.count()
+
+
+def test_cross_validation_holds_the_vectors_of_one_fold_at_a_time(spark, songs, tmp_path, vectors_held):
+    result = jobs.train_and_evaluate(spark, songs, str(tmp_path), RECIPE)
+    assert vectors_held == [1, 1, 1]
+    assert result.predictions.count() == songs.dropna(subset="lyrics").count()
