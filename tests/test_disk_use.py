@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.toy_corpus import PREPARATION, RECIPE, SETTINGS, toy_songs
 from versemill import runtime
+from versemill.jobs import experiments
 from versemill.jobs import training as jobs
 from versemill.operators import embedding, training
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
@@ -101,3 +102,8 @@ def test_cross_validation_holds_the_vectors_of_one_fold_at_a_time(spark, songs,
     result = jobs.train_and_evaluate(spark, songs, str(tmp_path), RECIPE)
     assert vectors_held == [1, 1, 1]
     assert result.predictions.count() == songs.dropna(subset="lyrics").count()
+
+
+def test_compared_corpora_are_fitted_in_turn(spark, songs, tmp_path, vectors_held):
+    experiments.compare_corpora(spark, songs, songs.where("row_id % 5 = 0"), str(tmp_path), RECIPE)
+    assert vectors_held == [1, 2]
