@@ -1,13 +1,17 @@
 """Neighbours and clusters, against brute force."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plans_of_all_steps, run_sql
 from versemill.functions.arrays import from_matrix, unit_length
 from versemill.operators import feature_space as operators
 from versemill.operators import neighbours
+from versemill.operators.embedding import WordVectors
 from versemill.plans import feature_space
 from versemill.plans.feature_space_sql import SONG_VECTORS_SQL
 
@@ -75,6 +79,21 @@ def test_similar_songs(spark, any_dir):
     assert_good_neighbours(feature_space.similar_songs(spark, any_dir), *song_directions(any_dir))
 
 
+def test_song_vectors_are_never_broadcast(spark, odd_dir, monkeypatch):
+    plans = plans_of_all_steps(monkeypatch, lambda: feature_space.similar_songs(spark, odd_dir), "formatted")
+    assert any("FlatMapCoGroupsInArrow" in plan for plan in plans)
+    assert not re.search(r"\) BroadcastExchange\nInput \[\d+\]: .*(vector|cells?)#", "\n".join(plans))
+
+
+def test_compact_songs_unpack_to_their_mean_vectors(spark, either_lookup):
+    table = spark.createDataFrame([("a", [3.0, 1.0]), ("b", [-3.0, -1.0])], "word string, vector array<float>")
+    word_lists = [["a", "b", "a", "other"], [], None, ["a", "b"], ["other"], ["b"] * 70_000]
+    songs = spark.createDataFrame(list(enumerate(word_lists)), "id int, words array<string>").coalesce(1)
+    compact, unpack = WordVectors(table, 2).embed_compactly(songs, F.col("words"), ["id"])
+    rows = compact.toArrow().sort_by("id")
+    assert rows["id"].to_pylist() == [0, 5] and unpack(rows["features"]).tolist() == [[0.75, 0.25], [-3, -1]]
+
+
 def test_the_exact_search_breaks_ties_alike_across_tiles(spark):
     found = neighbours.exact_neighbours(as_points(spark, cloud(300)), size=10, count=4, tile_points=40)
     assert_same_rows(found, true_neighbours(np.arange(300), unit_length(cloud(300)), 4))
