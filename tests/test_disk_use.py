@@ -8,12 +8,13 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
-from tests.toy_corpus import PREPARATION, RECIPE, SETTINGS, toy_songs
+from tests.toy_corpus import PREPARATION, RECIPE, SETTINGS, toy_songs, verse
 from versemill import runtime
-from versemill.jobs import experiments
+from versemill.jobs import answers, experiments
 from versemill.jobs import training as jobs
 from versemill.operators import embedding, training
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
+from versemill.streaming.retraining import Retrainer
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,11 @@ def test_cross_validation_holds_the_vectors_of_one_fold_at_a_time(spark, songs,
 def test_compared_corpora_are_fitted_in_turn(spark, songs, tmp_path, vectors_held):
     experiments.compare_corpora(spark, songs, songs.where("row_id % 5 = 0"), str(tmp_path), RECIPE)
     assert vectors_held == [1, 2]
+
+
+def test_a_published_model_leaves_no_second_copy_of_its_vectors(spark, songs, tmp_path):
+    trainer = Retrainer(spark, f"{tmp_path}/trainer", songs, f"{tmp_path}/models", PREPARATION, SETTINGS)
+    before = checkpoints(spark)
+    trainer.publish_base_model()
+    assert checkpoints(spark) <= before
+    assert answers.classify_text(spark, verse("rain"), f"{tmp_path}/models")[0] == "blues"
