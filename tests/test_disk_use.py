@@ -14,6 +14,7 @@ from versemill.jobs import answers, experiments
 from versemill.jobs import training as jobs
 from versemill.operators import embedding, training
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
+from versemill.operators.skipgram import SkipGram
 from versemill.streaming.retraining import Retrainer
 
 
@@ -116,3 +117,9 @@ def test_a_published_model_leaves_no_second_copy_of_its_vectors(spark, songs, tm
     trainer.publish_base_model()
     assert checkpoints(spark) <= before
     assert answers.classify_text(spark, verse("rain"), f"{tmp_path}/models")[0] == "blues"
+
+
+def test_tuning_holds_one_fold_of_vectors_for_each_size(spark, songs, tmp_path, vectors_held):
+    grid = [SETTINGS, replace(SETTINGS, vectors=SkipGram(size=6))]
+    scores = experiments.tune(spark, songs, str(tmp_path), replace(RECIPE, grid=grid))
+    assert vectors_held == [1, 2, 1, 2, 1] and len(scores.collect()) == 4
