@@ -123,3 +123,8 @@ def test_tuning_holds_one_fold_of_vectors_for_each_size(spark, songs, tmp_path,
     grid = [SETTINGS, replace(SETTINGS, vectors=SkipGram(size=6))]
     scores = experiments.tune(spark, songs, str(tmp_path), replace(RECIPE, grid=grid))
     assert vectors_held == [1, 2, 1, 2, 1] and len(scores.collect()) == 4
+
+
+def test_a_first_start_keeps_no_vectors_of_its_folds(spark, songs, tmp_path, vectors_held):
+    actions = [jobs.load_or_train(spark, songs, str(tmp_path), RECIPE)[1] for _ in range(2)]
+    assert actions == ["trained", "loaded"] and vectors_held == [1, 1, 1]
