@@ -15,6 +15,7 @@ from versemill.jobs import training as jobs
 from versemill.operators import embedding, training
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
 from versemill.operators.skipgram import SkipGram
+from versemill.sources.tables import table_path
 from versemill.streaming.retraining import Retrainer
 
 
@@ -128,3 +129,9 @@ def test_tuning_holds_one_fold_of_vectors_for_each_size(spark, songs, tmp_path,
 def test_a_first_start_keeps_no_vectors_of_its_folds(spark, songs, tmp_path, vectors_held):
     actions = [jobs.load_or_train(spark, songs, str(tmp_path), RECIPE)[1] for _ in range(2)]
     assert actions == ["trained", "loaded"] and vectors_held == [1, 1, 1]
+
+
+def test_a_run_from_raw_sources_keeps_no_vectors_of_its_folds(spark, odd_dir, tmp_path, vectors_held):
+    sources = (table_path(odd_dir, name) for name in ("search_pages", "lyrics_lookup", "base_songs", "genre_requests"))
+    run = answers.build_train_and_answer(spark, *sources, str(tmp_path), RECIPE)
+    assert vectors_held == [1, 1, 1] and run.answers.where("predicted_genre is not null").count() > 0
