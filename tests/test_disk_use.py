@@ -5,7 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from tests.toy_corpus import PREPARATION, RECIPE, SETTINGS, toy_songs, verse
@@ -55,6 +55,10 @@ def shuffle_files(spark):
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+def files_on_disk(spark):
+    return shuffle_files(spark) | {part for folder in checkpoints(spark) for part in folder.glob("part-*")}
+
+
 def test_scratch_removes_only_what_it_made(spark):
     kept = runtime.materialize(spark.range(10))
     before, shuffled = checkpoints(spark), shuffle_files(spark)
@@ -135,3 +139,34 @@ def test_a_run_from_raw_sources_keeps_no_vectors_of_its_folds(spark, odd_dir, tm
     sources = (table_path(odd_dir, name) for name in ("search_pages", "lyrics_lookup", "base_songs", "genre_requests"))
     run = answers.build_train_and_answer(spark, *sources, str(tmp_path), RECIPE)
     assert vectors_held == [1, 1, 1] and run.answers.where("predicted_genre is not null").count() > 0
+
+
+def test_penalties_are_compared_without_song_vectors_on_disk(spark, examples, either_lookup, monkeypatch):
+    size, words = 500, examples.select(F.explode("stems").alias("word")).where("word LIKE 'la%'").distinct()
+    vector = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda place: F.hash("word", place).cast("float"))
+    vectors = WordVectors(runtime.materialize(words.withColumn("vector", vector)), size)
+    fit, before, written = LogisticRegression.fit, files_on_disk(spark), []
+
+    def record_bytes(*arguments):
+        written.append(sum(path.stat().st_size for path in files_on_disk(spark) - before if path.exists()))
+        return fit(*arguments)
+
+    monkeypatch.setattr(LogisticRegression, "fit", record_bytes)
+    loose, tight = training.fit_classifiers(examples, PREPARATION, vectors, [SETTINGS, replace(SETTINGS, reg_param=9)])
+    assert len(written) == 2 and max(written) < examples.count() * size * 4 / 2
+    assert abs(tight.classifier.coefficients).sum() < abs(loose.classifier.coefficients).sum()
+
+
+def test_a_scratch_cache_frees_its_shuffles_and_survives_the_loss_of_its_blocks(spark):
+    def cached():
+        return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, shuffled = cached(), shuffle_files(spark)
+    with runtime.Scratch() as scratch:
+        rows = scratch.cache(spark.range(100).repartition(3))
+        first_read = rows.collect()
+        assert sorted(first_read) == spark.range(100).collect() and shuffle_files(spark) <= shuffled
+        [held] = cached().keys() - before.keys()
+        spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(held, True)
+        assert rows.collect() == first_read
+    assert held not in cached()
