@@ -170,3 +170,35 @@ def test_a_scratch_cache_frees_its_shuffles_and_survives_the_loss_of_its_blocks(
         spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(held, True)
         assert rows.collect() == first_read
     assert held not in cached()
+
+
+def test_vectors_that_are_broadcast_are_not_shuffled_as_well(spark, configure, monkeypatch):
+    word, vector = F.col("id").cast("string"), F.array(F.col("id"), F.lit(1)).cast("array<float>")
+    table = spark.range(1000).select(word.alias("word"), vector.alias("vector"))
+    songs, words = spark.range(100, 400, numPartitions=6), F.array(F.lit("0"), word)
+    salted_lookup, shuffled = embedding.salted_lookup, []
+
+    def record_words(rows, table, *arguments, **options):
+        shuffled.extend(int(row.word) for row in table.collect())
+        return salted_lookup(rows, table, *arguments, **options)
+
+    monkeypatch.setattr(embedding, "salted_lookup", record_words)
+    configure(BROADCAST_LIMIT_SETTING, "1000")
+    embedded = sorted(WordVectors(table, 2).embed(songs, words, ["id"]).collect())
+    assert embedded == [(number, 2, [number / 2, 1.0]) for number in range(100, 400)]
+    assert sorted(shuffled) == list(range(1, 1000))
+
+
+def test_a_first_start_leaves_no_copy_of_the_corpus(spark, songs, tmp_path, monkeypatch):
+    cross_validate, before, shuffled, held = jobs.cross_validate, checkpoints(spark), shuffle_files(spark), []
+
+    def record_files(*arguments):
+        held.append((checkpoints(spark) - before, shuffle_files(spark) - shuffled))
+        return cross_validate(*arguments)
+
+    monkeypatch.setattr(jobs, "cross_validate", record_files)
+    monkeypatch.setattr(jobs, "labelled_songs", lambda _, corpus: corpus.repartition(3))
+    model, _ = jobs.load_or_train(spark, songs, str(tmp_path), RECIPE)
+    [([stems], shuffled_lyrics)] = held
+    assert not stems.exists() and not shuffled_lyrics
+    assert RECIPE.measure(songs, model) > 0.9
