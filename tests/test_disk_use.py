@@ -15,6 +15,7 @@ from versemill.jobs import training as jobs
 from versemill.operators import embedding, training
 from versemill.operators.embedding import BROADCAST_LIMIT_SETTING, WordVectors
 from versemill.operators.skipgram import SkipGram
+from versemill.sources.csv_files import write_csv
 from versemill.sources.tables import table_path
 from versemill.streaming.retraining import Retrainer
 
@@ -202,3 +203,27 @@ def test_a_first_start_leaves_no_copy_of_the_corpus(spark, songs, tmp_path, monk
     [([stems], shuffled_lyrics)] = held
     assert not stems.exists() and not shuffled_lyrics
     assert RECIPE.measure(songs, model) > 0.9
+
+
+def test_scratch_removes_only_the_tables_it_stored(spark):
+    kept = runtime.stored(spark.range(10), "numbers")
+    with runtime.Scratch() as scratch:
+        copy = scratch.store(kept, "numbers")
+        parts = [Path(urlparse(part).path) for part in copy.inputFiles()]
+        assert len(copy.collect()) == 10
+    assert parts and not any(part.exists() for part in parts) and len(kept.collect()) == 10
+
+
+def test_training_files_are_held_only_as_checked_records_and_numbered_songs(spark, tmp_path):
+    def held():
+        return shuffle_files(spark) | set(Path(urlparse(runtime.shared_folder(spark)).path).rglob("part-*"))
+
+    # Lyrics made up for the test from digests, so that no copy of them compresses.
+    words = F.transform(F.sequence(F.lit(1), F.lit(50)), lambda n: F.base64(F.unhex(F.sha1(F.concat_ws(":", "id", n)))))
+    corpus = spark.range(2_000).select(F.lit("pop").alias("genre"), F.array_join(words, " ").alias("lyrics"))
+    write_csv(corpus, str(tmp_path))
+    one_copy, before = sum(part.stat().st_size for part in tmp_path.glob("part-*")), held()
+    numbered = jobs.labelled_songs(spark, str(tmp_path))
+    assert sum(path.stat().st_size for path in held() - before if path.exists()) < 2.5 * one_copy
+    assert sorted(numbered.drop("row_id").collect()) == sorted(corpus.collect())
+    assert sorted(row.row_id for row in numbered.collect()) == list(range(2_000))
